@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import single_line_payload, utf8_repaired
@@ -152,7 +152,43 @@ def land_text(df: DataFrame, path: str, folders: list[str], line: str = "line",
      .write.mode(mode).partitionBy(*folders).text(path))
 
 
-def read_landed_text(spark, path: str, folders: list[str]) -> DataFrame:
+def read_landed_text(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
     """Read landed text back with folder values as strings (no type inference)."""
     ddl = "value string, " + ", ".join(f"{f} string" for f in folders)
     return spark.read.schema(ddl).text(path)
+
+
+def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1024, mode: str = "errorifexists",
+                   extra_folders: list[str] | None = None) -> None:
+    """Land keyed quote records (``extract_partition_keys`` output, one row per record).
+
+    Records with a non-empty symbol land as lines under
+    ``data/date=…/time=…/symbol=…/``, one object per buffer; the others land
+    intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``.
+    """
+    extra = extra_folders or []
+    has_key = F.col("symbol").isNotNull() & (F.length("symbol") > 0)
+    good = keyed.where(has_key).select(
+        "seq", "arrival_ts", "symbol", "data", *extra, (F.octet_length("data") + 1).alias("size"))
+    placed = buffer_objects(good, ["symbol"] + extra, 60, max_bytes)
+    lines = placed.select(
+        payload_line(F.col("data")).alias("line"),
+        *minute_folders(F.col("object_ts")), "symbol", "object_no", *extra)
+    folders = ["date", "time", "symbol"] + extra
+    (lines.repartition("date", "time", "symbol", "object_no").select("line", *folders)
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
+    errors = keyed.where(~has_key).select("seq", "arrival_ts", "data", "error", *extra,
+                                          *minute_folders(F.col("arrival_ts")))
+    (errors.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "time", *extra).parquet(f"{target}/errors"))
+
+
+def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
+    """Landed symbol delivery read back: kind, date, time, symbol and payload text."""
+    data = read_landed_text(spark, f"{target}/data", ["date", "time", "symbol"]).select(
+        F.lit("data").alias("kind"), "date", "time", "symbol", F.col("value").alias("payload"))
+    errors = spark.read.parquet(f"{target}/errors").select(
+        F.lit("error").alias("kind"), F.col("date").cast("string").alias("date"),
+        F.format_string("%04d", F.col("time").cast("int")).alias("time"),
+        F.lit(None).cast("string").alias("symbol"), F.col("data").cast("string").alias("payload"))
+    return data.unionByName(errors)

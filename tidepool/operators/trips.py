@@ -9,7 +9,7 @@ with a zone. A missing required key or an unreadable time rejects the record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import is_json_object, json_fields, variant_text, with_kinds
@@ -111,3 +111,34 @@ def bucket_folders(trips: DataFrame) -> DataFrame:
         "year": F.format_string("%04d", F.year(pickup)),
         "month": F.format_string("%02d", F.month(pickup)),
     })
+
+
+BUCKET_FOLDERS = ["pickup_location", "year", "month"]
+BUCKET_COLUMNS = ["seq", "arrival_ts", *TRIP_FIELDS, *BUCKET_FOLDERS]
+QUARANTINE_COLUMNS = ["seq", "shard_id", "partition_key", "arrival_ts", "data", "reason"]
+
+
+def bucket_schema() -> str:
+    """DDL of the landed trip buckets, folder values as strings."""
+    cols = ["seq bigint", "arrival_ts timestamp"] + [f"{n} {t}" for n, t in TRIP_FIELD_TYPES]
+    return ", ".join(cols + [f"{f} string" for f in BUCKET_FOLDERS])
+
+
+def quarantine_of(decoded: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`trips.decode_trips` in quarantine form."""
+    return decoded.where(~F.col("valid")).select(
+        "seq", "shard_id", "partition_key", "arrival_ts", "data", F.col("error").alias("reason"))
+
+
+def write_buckets(valid: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write valid trips as Parquet under pickup_location=LLL/year=YYYY/month=MM/.
+
+    Rows are clustered on the folders first, so each bucket gets few files.
+    """
+    (bucket_folders(valid).repartition(*BUCKET_FOLDERS).select(*BUCKET_COLUMNS)
+     .write.mode(mode).partitionBy(*BUCKET_FOLDERS).parquet(path))
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """Landed trip buckets, folder values read as zero-padded strings."""
+    return spark.read.schema(bucket_schema()).parquet(path).select(*BUCKET_COLUMNS)

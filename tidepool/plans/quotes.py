@@ -83,46 +83,10 @@ def deliver_quotes_by_minute(spark: SparkSession, data_dir: str, out: str | None
     return back.select("date", "time", F.col("value").alias("line"))
 
 
-def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1024, mode: str = "errorifexists",
-                   extra_folders: list[str] | None = None) -> None:
-    """Land keyed quote records (``extract_partition_keys`` output, one row per record).
-
-    Records with a non-empty symbol land as lines under
-    ``data/date=…/time=…/symbol=…/``, one object per buffer; the others land
-    intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``.
-    """
-    extra = extra_folders or []
-    has_key = F.col("symbol").isNotNull() & (F.length("symbol") > 0)
-    good = keyed.where(has_key).select(
-        "seq", "arrival_ts", "symbol", "data", *extra, (F.octet_length("data") + 1).alias("size"))
-    placed = delivery.buffer_objects(good, ["symbol"] + extra, 60, max_bytes)
-    lines = placed.select(
-        delivery.payload_line(F.col("data")).alias("line"),
-        *delivery.minute_folders(F.col("object_ts")), "symbol", "object_no", *extra)
-    folders = ["date", "time", "symbol"] + extra
-    (lines.repartition("date", "time", "symbol", "object_no").select("line", *folders)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
-    errors = keyed.where(~has_key).select("seq", "arrival_ts", "data", "error", *extra,
-                                          *delivery.minute_folders(F.col("arrival_ts")))
-    (errors.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "time", *extra).parquet(f"{target}/errors"))
-
-
-def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
-    """Landed symbol delivery read back: kind, date, time, symbol and payload text."""
-    data = delivery.read_landed_text(spark, f"{target}/data", ["date", "time", "symbol"]).select(
-        F.lit("data").alias("kind"), "date", "time", "symbol", F.col("value").alias("payload"))
-    errors = spark.read.parquet(f"{target}/errors").select(
-        F.lit("error").alias("kind"), F.col("date").cast("string").alias("date"),
-        F.format_string("%04d", F.col("time").cast("int")).alias("time"),
-        F.lit(None).cast("string").alias("symbol"), F.col("data").cast("string").alias("payload"))
-    return data.unionByName(errors)
-
-
 def deliver_quotes_by_symbol(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land quote records under date, minute and payload symbol folders; keyless records under errors/."""
     target = out or job_dir(spark, "quotes-by-symbol")
     keyed = one_per_seq(quotes.extract_partition_keys(quote_records(spark, data_dir))
                         .select("seq", "arrival_ts", "symbol", "error", "data"))
-    land_by_symbol(keyed, target)
-    return read_symbol_delivery(spark, target)
+    delivery.land_by_symbol(keyed, target)
+    return delivery.read_symbol_delivery(spark, target)

@@ -6,20 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import trips
+from tidepool.operators.trips import BUCKET_FOLDERS, quarantine_of, read_buckets, write_buckets
 from tidepool.operators.records import keep_valid, one_per_seq
 from tidepool.runtime import job_dir, read_table, use_utc
-from tidepool.schemas import ENVELOPE_COLUMNS, TRIP_FIELD_TYPES, TRIP_FIELDS
-
-BUCKET_FOLDERS = ["pickup_location", "year", "month"]
-BUCKET_COLUMNS = ["seq", "arrival_ts", *TRIP_FIELDS, *BUCKET_FOLDERS]
-QUARANTINE_COLUMNS = ["seq", "shard_id", "partition_key", "arrival_ts", "data", "reason"]
-
-
-def bucket_schema() -> str:
-    """DDL of the landed trip buckets, folder values as strings."""
-    cols = ["seq bigint", "arrival_ts timestamp"] + [f"{n} {t}" for n, t in TRIP_FIELD_TYPES]
-    return ", ".join(cols + [f"{f} string" for f in BUCKET_FOLDERS])
-
+from tidepool.schemas import ENVELOPE_COLUMNS, TRIP_FIELDS
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -37,31 +27,11 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_seq(quarantine_of(trips.decode_trips(trip_records(spark, data_dir))))
 
 
-def quarantine_of(decoded: DataFrame) -> DataFrame:
-    """Rejected rows of :func:`trips.decode_trips` in quarantine form."""
-    return decoded.where(~F.col("valid")).select(
-        "seq", "shard_id", "partition_key", "arrival_ts", "data", F.col("error").alias("reason"))
-
-
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = trips.decode_trips(trip_records(spark, data_dir))
     return one_per_seq(keep_valid(decoded, "trip-decoding").select("seq", "arrival_ts", *TRIP_FIELDS))
 
 
-def write_buckets(valid: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write valid trips as Parquet under pickup_location=LLL/year=YYYY/month=MM/.
-
-    Rows are clustered on the folders first, so each bucket gets few files.
-    """
-    (trips.bucket_folders(valid).repartition(*BUCKET_FOLDERS).select(*BUCKET_COLUMNS)
-     .write.mode(mode).partitionBy(*BUCKET_FOLDERS).parquet(path))
-
-
-def read_buckets(spark: SparkSession, path: str) -> DataFrame:
-    """Landed trip buckets, folder values read as zero-padded strings."""
-    return spark.read.schema(bucket_schema()).parquet(path).select(*BUCKET_COLUMNS)
-
-
 def trip_etl_to_buckets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode trips, quarantine rejects and write valid trips under location/year/month buckets.
 
