@@ -19,8 +19,8 @@ from tidepool.operators import delivery, popularity, quotes, trades, windows
 from tidepool.operators.records import keep_valid
 from tidepool.functions.text import two_decimals
 from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, quarantine_of
-from tidepool.schemas import TRIP_FIELDS
-from tidepool.streaming.sources import read_record_stream, replay_from
+from tidepool.schemas import ENVELOPE, TRIP_FIELDS
+from tidepool.streaming.sources import after_marks, latest_marks, read_record_stream, replay_from
 
 DEDUP_HORIZON = "7 days"
 
@@ -247,3 +247,16 @@ def to_custom_sink(
     records = distinct_records(read_record_stream(spark, source), dedup_horizon)
     valid = keep_valid(decode_trips(records), "trip-decoding").select("seq", "arrival_ts", *TRIP_FIELDS)
     return run(valid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+
+
+def replay_latest(spark: SparkSession, source: str, out: str, checkpoint: str, marks: str) -> StreamingQuery:
+    """Read only records added to each shard after the job first started.
+
+    At first start the highest ``seq`` present per shard is saved at ``marks``;
+    every run streams the records above their shard's mark, so a stop and
+    restart neither loses nor repeats records.
+    """
+    present = spark.read.schema(ENVELOPE).parquet(source)
+    start = latest_marks(spark, present, marks)
+    stream = after_marks(read_record_stream(spark, source), start)
+    return run(_file_sink(stream, out, checkpoint))
