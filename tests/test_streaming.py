@@ -112,3 +112,18 @@ def test_rolling_text_respects_record_limit(spark, tiny, scratch):
 
 def test_stream_path_names_one_table():
     assert stream_path("/data/", "trade_records") == "/data/trade_records.parquet*"
+
+
+def test_wall_clock_sliding_min_closes_windows(spark, tiny):
+    got = streams.processing_time_sliding_min(spark, tiny).collect()
+    tickers = {r.ticker for r in trade_plans.extract_prices(spark, tiny).where("valid").collect()}
+    assert got and {r.ticker for r in got} == tickers
+    assert all((r.window_end - r.window_start).total_seconds() == 10 for r in got)
+
+
+def test_wall_clock_sessions_close_after_gap(spark, tiny):
+    got = streams.processing_time_sessions(spark, tiny, gap="2 seconds", linger=6.0).collect()
+    valid = trade_plans.valid_trades(spark, tiny, strict=True)
+    counts = {r.tickerSymbol: r["count"] for r in valid.groupBy("tickerSymbol").count().collect()}
+    assert {r.ticker: r.trade_count for r in got} == counts
+    assert all(r.line.count("$") >= r.trade_count for r in got)

@@ -149,3 +149,23 @@ def write_rolling_text(spark: SparkSession, data_dir: str, max_records: int = 10
     sessions = trade_plans.session_concat(spark, data_dir)
     jobs.write_rolling_text(sessions, out, F.col("session_start"), max_records, line="payload")
     return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def processing_time_sliding_min(spark: SparkSession, data_dir: str, size: str = "10 seconds",
+                                slide: str = "5 seconds") -> DataFrame:
+    """Sliding minimum trade price per ticker on the wall clock; runs until its windows have closed."""
+    from tidepool.streaming import wallclock
+
+    out, ck = _dirs(spark, "clock-sliding-min")
+    wallclock.sliding_min_job(spark, stream_path(data_dir, "trade_records"), out, ck, size, slide)
+    return spark.read.schema(wallclock.SLIDING_OUT).parquet(out)
+
+
+def processing_time_sessions(spark: SparkSession, data_dir: str, gap: str = "10 minutes",
+                             linger: float = 5.0) -> DataFrame:
+    """Trade sessions on the wall clock: sessions that closed while the job ran (``linger`` seconds after input)."""
+    from tidepool.streaming import wallclock
+
+    out, ck = _dirs(spark, "clock-sessions")
+    wallclock.sessions_job(spark, stream_path(data_dir, "trade_records"), out, ck, gap, linger)
+    return spark.read.schema(wallclock.SESSION_OUT).parquet(out)
