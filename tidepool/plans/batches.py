@@ -58,3 +58,28 @@ def deliver_batches_by_hour(spark: SparkSession, data_dir: str, out: str | None
     nulls = [F.lit(None).cast("string").alias(c) for c in ["year", "month", "day", "hour"]]
     errors = spark.read.text(f"{target}/errors").select(F.lit("error").alias("kind"), *nulls, F.col("value").alias("line"))
     return data.unionByName(errors)
+
+
+# Reference SQL (DuckDB, tables as views) for jobs whose result SQL states exactly.
+BATCH_AUDIT_SQL = """
+SELECT invocationId AS invocation_id,
+       CAST(len(records) AS BIGINT) AS records_in,
+       CAST(len(list_filter(records, lambda r: octet_length(TRY(from_base64(r.data))) > 0)) AS BIGINT) AS records_out,
+       CAST(len(list_filter(records, lambda r: TRY(from_base64(r.data)) IS NULL)) AS BIGINT) AS failed
+FROM quote_batches
+"""
+
+UNPACKED_RECORDS_SQL = """
+WITH exploded AS (
+  SELECT invocationId AS invocation_id, unnest(generate_series(0, len(records) - 1)) AS position,
+         unnest(records) AS r
+  FROM quote_batches
+  WHERE len(records) > 0
+)
+SELECT invocation_id, CAST(position AS INTEGER) AS position, r.recordId AS record_id,
+       make_timestamptz(r.approximateArrivalTimestamp * 1000) AS arrival_ts,
+       r.kinesisRecordMetadata.partitionKey AS partition_key, r.kinesisRecordMetadata.shardId AS shard_name,
+       r.kinesisRecordMetadata.sequenceNumber AS sequence_number,
+       TRY(from_base64(r.data)) AS data, TRY(from_base64(r.data)) IS NOT NULL AS decoded
+FROM exploded
+"""

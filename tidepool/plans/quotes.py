@@ -90,3 +90,25 @@ def deliver_quotes_by_symbol(spark: SparkSession, data_dir: str, out: str | None
                         .select("seq", "arrival_ts", "symbol", "error", "data"))
     delivery.land_by_symbol(keyed, target)
     return delivery.read_symbol_delivery(spark, target)
+
+
+# Reference SQL (DuckDB, tables as views): closed-form 10 s / 5 s sliding minimum over quote payloads.
+QUOTE_SLIDING_MIN_SQL = """
+WITH texts AS (
+  SELECT TRY(decode(data)) AS t, arrival_ts FROM quote_records
+), counted AS (
+  SELECT json_extract_string(t, '$.TICKER_SYMBOL') AS symbol, CAST(json_extract(t, '$.PRICE') AS DOUBLE) AS price,
+         arrival_ts
+  FROM texts
+  WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+    AND json_type(t, '$.TICKER_SYMBOL') = 'VARCHAR'
+    AND json_type(t, '$.PRICE') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+), placed AS (
+  SELECT symbol, price, (epoch_us(arrival_ts) // 5000000 - i) * 5000000 AS start_us
+  FROM counted, (VALUES (0), (1)) AS v(i)
+)
+SELECT symbol, make_timestamptz(start_us) AS window_start, make_timestamptz(start_us + 10000000) AS window_end,
+       min(price) AS min_price, printf('%.2f', min(price)) AS price_text
+FROM placed
+GROUP BY symbol, start_us
+"""

@@ -144,3 +144,32 @@ def shard_load_check(spark: SparkSession, data_dir: str, stream: str = "trade_re
     env = read_table(spark, data_dir, stream)
     records = one_per_seq(env.select("shard_id", "seq", "arrival_ts", F.octet_length("data").alias("size")))
     return shards.shard_load(records, "size")
+
+
+# Reference SQL (DuckDB, tables as views) for jobs whose result SQL states exactly.
+SHARD_LOAD_SQL = """
+WITH records AS (
+  SELECT DISTINCT seq, shard_id, arrival_ts, octet_length(data) AS size FROM trade_records
+)
+SELECT shard_id, date_trunc('second', arrival_ts) AS second_start, count(*) AS records,
+       CAST(sum(size) AS BIGINT) AS bytes, count(*) > 1000 OR sum(size) > 1048576 AS over_limit
+FROM records
+GROUP BY shard_id, date_trunc('second', arrival_ts)
+"""
+
+TRADE_DESCRIPTIONS_SQL = """
+SELECT id,
+       'ID ' || coalesce(CAST(id AS VARCHAR), 'null') || ': ' || coalesce(tradeType, 'null') || ' '
+       || coalesce(CAST(quantity AS VARCHAR), 'null') || ' shares of ' || coalesce(tickerSymbol, 'null')
+       || ' for $' || coalesce(printf('%.2f', price), 'null') AS description
+FROM trade_log
+"""
+
+SHARD_ASSIGNMENT_SQL = """
+SELECT id, tickerSymbol AS partition_key,
+       CASE WHEN tickerSymbol IS NULL OR length(tickerSymbol) = 0 OR length(tickerSymbol) > 256 THEN NULL
+            ELSE CAST(((('0x' || substr(md5(tickerSymbol), 1, 16))::UHUGEINT * 2
+                        + ((('0x' || substr(md5(tickerSymbol), 17, 16))::UHUGEINT * 2) >> 64)) >> 64) AS INTEGER)
+       END AS shard_id
+FROM trade_log
+"""
