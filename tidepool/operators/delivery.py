@@ -55,13 +55,15 @@ def identity_transform(payload: Column) -> Column:
 def transform_records(records: DataFrame, fn: Callable[[Column], Column] = identity_transform) -> DataFrame:
     """Apply a per-record transform to unpacked records (see :func:`unpack_batches`).
 
-    A record id delivered in several batches (a retried call) is one record.
+    A record id delivered in several batches (a retried call) is one record:
+    copies are merged on (record id, payload) by a hash aggregate.
     Records with an empty payload produce nothing; records whose data was not
     base64 give ``ProcessingFailed`` with NULL data; all others give ``Ok`` and
     ``fn(data)``. Keeps record_id, result, data, arrival_ts and data_base64.
     """
-    one = records.dropDuplicates(["record_id"])
-    live = one.where(~(F.col("decoded") & (F.octet_length("data") == 0)))
+    one = records.groupBy("record_id", "data_base64").agg(F.min("arrival_ts").alias("arrival_ts"))
+    decoded = one.withColumn("data", _b64(F.col("data_base64"))).withColumn("decoded", F.col("data").isNotNull())
+    live = decoded.where(~(F.col("decoded") & (F.octet_length("data") == 0)))
     return live.select(
         "record_id",
         F.when(F.col("decoded"), F.lit(OK)).otherwise(F.lit(PROCESSING_FAILED)).alias("result"),
@@ -105,37 +107,29 @@ def hour_folders(ts: Column) -> list[Column]:
 
 def buffer_objects(
     records: DataFrame, keys: list[str], seconds: int = 60, max_bytes: int = 64 * 1024 * 1024,
-    size: str = "size", chunk_seconds: int = 1,
+    size: str = "size",
 ) -> DataFrame:
     """Cut records into delivery objects: per ``keys`` and epoch-aligned bucket of
     ``seconds``, records in (arrival_ts, seq) order go to object
     ``floor(bytes before the record / max_bytes)``.
 
-    ``size`` holds each record's byte size (payload plus delimiter). The running
-    byte count is a distributed prefix sum: totals per short chunk of the bucket
-    are summed over the (few) earlier chunks, then each row adds the bytes
-    before it inside its own chunk, so no bucket is sorted in one task. Adds
-    bucket_start, object_no and object_ts (the earliest arrival of the object).
+    ``size`` holds each record's byte size (payload plus delimiter). A bucket is
+    the delivery buffer itself (one key for at most ``seconds``), so one task
+    per bucket computes the running byte count; the object's earliest arrival
+    comes from a second window on the same partitioning, so the input is read
+    and shuffled once. Adds bucket_start, object_no and object_ts.
     """
     bucket_us = seconds * 1_000_000
-    chunk_us = min(chunk_seconds * 1_000_000, bucket_us)
-    t = F.unix_micros("arrival_ts")
-    staged = records.withColumn("_bucket", F.floor(t / F.lit(bucket_us))).withColumn("_chunk", F.floor(t / F.lit(chunk_us)))
+    staged = records.withColumn("_bucket", F.floor(F.unix_micros("arrival_ts") / F.lit(bucket_us)))
     part = keys + ["_bucket"]
-    chunk_totals = staged.groupBy(*part, "_chunk").agg(F.sum(size).alias("_chunk_bytes"))
-    before = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_totals.select(*part, "_chunk", F.coalesce(F.sum("_chunk_bytes").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*part, "_chunk").orderBy("arrival_ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        staged.withColumn("_before", F.coalesce(F.sum(size).over(inside), F.lit(0)))
-        .join(offsets, part + ["_chunk"])
-        .withColumn("object_no", F.floor((F.col("_offset") + F.col("_before")) / F.lit(max_bytes)).cast("int"))
-    )
-    firsts = placed.groupBy(*part, "object_no").agg(F.min("arrival_ts").alias("object_ts"))
+    before = Window.partitionBy(*part).orderBy("arrival_ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    placed = staged.withColumn(
+        "object_no", F.floor(F.coalesce(F.sum(size).over(before), F.lit(0)) / F.lit(max_bytes)).cast("int"))
+    per_object = Window.partitionBy(*part, "object_no")
     return (
-        placed.join(firsts, part + ["object_no"])
+        placed.withColumn("object_ts", F.min("arrival_ts").over(per_object))
         .withColumn("bucket_start", F.timestamp_micros(F.col("_bucket") * F.lit(bucket_us)))
-        .drop("_bucket", "_chunk", "_offset", "_before")
+        .drop("_bucket")
     )
 
 

@@ -12,18 +12,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _two_64() -> Column:
+    return F.lit(str(2**64)).cast("decimal(38,0)")
+
+
+def _two_63() -> Column:
+    return F.lit(str(2**63)).cast("decimal(38,0)")
+
+
+def arrival_position(ts: Column, seq: Column) -> Column:
+    """One decimal that orders records exactly by (arrival time, seq).
+
+    ``micros * 2^64 + (seq + 2^63)``; a plain ``max`` of it stays a hash
+    aggregate (a ``max`` over a struct would force a sort-based one). Exact for
+    arrival times before the year 2141.
+    """
+    return F.unix_micros(ts).cast("decimal(38,0)") * _two_64() + (seq.cast("decimal(38,0)") + _two_63())
+
+
+def position_time(pos: Column) -> Column:
+    return F.timestamp_micros(F.floor(pos / _two_64()).cast("bigint"))
+
+
+def position_seq(pos: Column) -> Column:
+    return (F.pmod(pos, _two_64()) - _two_63()).cast("bigint")
+
+
 def trade_counts(trades: DataFrame, scope: list[str], side: str = "tradeType", key: str = "tickerSymbol") -> DataFrame:
     """Trades (not shares) per scope, side and ticker, with the latest (arrival_ts, seq).
 
     ``trades`` must hold one row per record. Partial aggregation combines each
     hot ticker map-side before the shuffle.
     """
-    last = F.max(F.struct(F.col("arrival_ts"), F.col("seq")))
+    last = F.max(arrival_position(F.col("arrival_ts"), F.col("seq")))
     return (
         trades.groupBy(*scope, side, key)
         .agg(F.count(F.lit(1)).alias("trades"), last.alias("_last"))
         .select(*scope, side, key, "trades",
-                F.col("_last.arrival_ts").alias("last_arrival_ts"), F.col("_last.seq").alias("last_seq"))
+                position_time(F.col("_last")).alias("last_arrival_ts"), position_seq(F.col("_last")).alias("last_seq"))
     )
 
 
