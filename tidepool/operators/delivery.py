@@ -186,3 +186,49 @@ def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
         F.format_string("%04d", F.col("time").cast("int")).alias("time"),
         F.lit(None).cast("string").alias("symbol"), F.col("data").cast("string").alias("payload"))
     return data.unionByName(errors)
+
+
+def transform_records_with_python(records: DataFrame, fn) -> DataFrame:
+    """Apply a Python callable ``fn(bytes) -> bytes`` to each delivered record, in Arrow batches.
+
+    For transforms that built-in expressions cannot state. A record whose
+    call raises becomes ``ProcessingFailed`` (its original base64 text is kept
+    for the error prefix); an empty result emits nothing, like an empty payload.
+    """
+    one = records.groupBy("record_id", "data_base64").agg(F.min("arrival_ts").alias("arrival_ts"))
+    decoded = one.withColumn("data", _b64(F.col("data_base64")))
+    live = decoded.where(F.col("data").isNull() | (F.octet_length("data") > 0))
+
+    def run_batches(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            results, payloads = [], []
+            for raw in pdf["data"]:
+                if raw is None:
+                    results.append(PROCESSING_FAILED)
+                    payloads.append(None)
+                    continue
+                try:
+                    out = fn(bytes(raw))
+                    results.append(OK if out else "Dropped")
+                    payloads.append(out if out else None)
+                except Exception:
+                    results.append(PROCESSING_FAILED)
+                    payloads.append(None)
+            yield pd.DataFrame({"record_id": pdf["record_id"], "result": results, "data": payloads,
+                                "arrival_ts": pdf["arrival_ts"], "data_base64": pdf["data_base64"]})
+
+    out = live.select("record_id", "data", "arrival_ts", "data_base64").mapInPandas(
+        run_batches, "record_id string, result string, data binary, arrival_ts timestamp, data_base64 string")
+    return out.where(F.col("result") != "Dropped")
+
+
+def write_with(df: DataFrame, partition_writer) -> None:
+    """Hand each partition's rows to ``partition_writer(rows)`` on the executors.
+
+    The writer opens one client per partition (for example to a search
+    cluster), so connections scale with tasks, not rows, and nothing passes
+    through the driver.
+    """
+    df.foreachPartition(partition_writer)

@@ -36,3 +36,25 @@ def keep_valid(df: DataFrame, name: str, flag: str = "valid") -> DataFrame:
         F.count_if(~F.col(flag)).alias("rejected"),
     )
     return counted.where(F.col(flag))
+
+
+def passthrough_union(raw: DataFrame, derived: DataFrame, value: str = "data") -> DataFrame:
+    """Forward raw records and derived results together: UNION ALL with a ``kind`` column.
+
+    Both inputs carry ``value`` (bytes or text); the result has ``kind``
+    (``raw`` or ``result``) followed by the columns of both, missing ones NULL.
+    """
+    return (raw.withColumn("kind", F.lit("raw"))
+            .unionByName(derived.withColumn("kind", F.lit("result")), allowMissingColumns=True))
+
+
+def as_envelopes(df: DataFrame, data: str = "data", key: str | None = None, default_key: str = "0") -> DataFrame:
+    """Shape rows as stream envelopes: partition key (a column or ``default_key``), data bytes, arrival now."""
+    payload = F.col(data)
+    if dict(df.dtypes).get(data) == "string":
+        payload = F.encode(payload, "UTF-8")
+    return df.select(
+        (F.col(key) if key else F.lit(default_key)).alias("partition_key"),
+        F.lit(0).alias("shard_id"), F.lit(None).cast("bigint").alias("seq"),
+        F.current_timestamp().alias("arrival_ts"), payload.alias("data"),
+    )

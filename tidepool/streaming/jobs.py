@@ -46,6 +46,24 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", p
     return w
 
 
+def write_record_stream(df: DataFrame, target: str, checkpoint: str | None = None,
+                        partition_by: list[str] | None = None):
+    """Write envelopes to a file-backed record stream (a folder other jobs read as a stream).
+
+    A batch DataFrame is appended; a streaming one runs to the end of its
+    input on ``checkpoint``. Any failure fails the job.
+    """
+    if not df.isStreaming:
+        w = df.write.mode("append")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(target)
+        return None
+    if checkpoint is None:
+        raise ValueError("a streaming write needs a checkpoint folder")
+    return run(_file_sink(df, target, checkpoint, partition_by=partition_by))
+
+
 def copy_stream(spark: SparkSession, source: str, out: str, checkpoint: str, at: str | None = None) -> StreamingQuery:
     """Read every shard from the start (or from instant ``at``) and append the envelopes to ``out``."""
     stream = read_record_stream(spark, source)

@@ -64,7 +64,8 @@ def after_marks(df: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def assign_event_time(df: DataFrame, mode: str = "arrival", column: str | None = None, delay: str = "0 seconds") -> DataFrame:
-    """Add ``ts``, the time windows use: ``arrival_ts`` (default) or a named column.
+    """Add ``ts``, the time windows use: ``arrival_ts`` (default), a named column,
+    or ``processing`` (the time the micro-batch or query runs).
 
     ``delay`` is the lateness allowance: downstream, a window closes once its
     end is at or before the largest ``ts`` seen minus ``delay``. Parameters are
@@ -74,6 +75,9 @@ def assign_event_time(df: DataFrame, mode: str = "arrival", column: str | None =
 
     if interval_micros(delay) < 0:
         raise ValueError("delay must not be negative")
+    if mode == "processing":
+        out = df.withColumn("ts", F.current_timestamp())
+        return out.withWatermark("ts", delay) if out.isStreaming else out
     if mode == "arrival":
         source = "arrival_ts"
     elif mode == "column":
@@ -81,8 +85,29 @@ def assign_event_time(df: DataFrame, mode: str = "arrival", column: str | None =
             raise ValueError(f"unknown event-time column {column!r}")
         source = column
     else:
-        raise ValueError(f"unknown event-time mode {mode!r}; use 'arrival' or 'column'")
+        raise ValueError(f"unknown event-time mode {mode!r}; use 'arrival', 'column' or 'processing'")
     out = df.withColumn("ts", F.col(source).cast("timestamp"))
     if out.isStreaming:
         out = out.withWatermark("ts", delay)
     return out
+
+
+def start_at(df: DataFrame, position: str = "TRIM_HORIZON", at: str | None = None,
+             marks: DataFrame | None = None) -> DataFrame:
+    """Apply a start position to an envelope stream or table.
+
+    ``TRIM_HORIZON`` reads everything; ``AT_TIMESTAMP`` needs ``at``
+    (``yyyy-MM-dd'T'HH:mm:ss.SSSXXX``); ``LATEST`` needs the saved start
+    ``marks`` of :func:`latest_marks`.
+    """
+    if position == "TRIM_HORIZON":
+        return df
+    if position == "AT_TIMESTAMP":
+        if at is None:
+            raise ValueError("parameter 'at' is required for AT_TIMESTAMP")
+        return replay_from(df, at)
+    if position == "LATEST":
+        if marks is None:
+            raise ValueError("LATEST needs the start marks saved at first start")
+        return after_marks(df, marks)
+    raise ValueError(f"unknown start position {position!r}")
