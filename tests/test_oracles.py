@@ -11,6 +11,7 @@ from tidepool.plans import batches, quotes, trades
 
 CASES = [
     ("shard_load_check", trades.shard_load_check, trades.SHARD_LOAD_SQL),
+    ("hot_partition_keys", trades.hot_partition_keys, trades.HOT_PARTITION_KEYS_SQL),
     ("describe_trades", trades.describe_trades, trades.TRADE_DESCRIPTIONS_SQL),
     ("assign_shards", trades.assign_shards, trades.SHARD_ASSIGNMENT_SQL),
     ("transform_audit", batches.transform_audit, batches.BATCH_AUDIT_SQL),

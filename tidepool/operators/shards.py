@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.hashing import md5_shard, usable_partition_key
@@ -60,3 +60,22 @@ def shard_load(records: DataFrame, size: str = "size") -> DataFrame:
             (F.col("records") > RECORDS_PER_SECOND_LIMIT) | (F.col("bytes") > BYTES_PER_SECOND_LIMIT),
         )
     )
+
+
+def hot_keys(records: DataFrame, threshold: float = 1 / 3, size: str = "size") -> DataFrame:
+    """Partition keys that carry at least ``threshold`` of a shard's records in a minute of arrival.
+
+    ``records`` holds one row per record with ``shard_id``, ``partition_key``,
+    ``arrival_ts`` and the payload size in ``size``. Counts are aggregated per
+    key first (map-side), so the shard totals come from a window over the small
+    per-key table. Returns shard_id, minute_start, partition_key, records, bytes,
+    shard_records and share, for keys at or above the threshold.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+    minute = F.timestamp_seconds(F.floor(F.unix_micros("arrival_ts") / F.lit(60_000_000)) * 60)
+    per_key = records.groupBy("shard_id", minute.alias("minute_start"), "partition_key").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(size).cast("bigint").alias("bytes"))
+    total = F.sum("records").over(Window.partitionBy("shard_id", "minute_start"))
+    shared = per_key.withColumn("shard_records", total).withColumn("share", F.col("records") / F.col("shard_records"))
+    return shared.where(F.col("share") >= F.lit(threshold))

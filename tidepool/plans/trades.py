@@ -146,6 +146,20 @@ def shard_load_check(spark: SparkSession, data_dir: str, stream: str = "trade_re
     return shards.shard_load(records, "size")
 
 
+def hot_partition_keys(spark: SparkSession, data_dir: str, stream: str = "trade_records",
+                       threshold: float = 1 / 3) -> DataFrame:
+    """Per shard and minute of arrival, partition keys carrying at least ``threshold`` of the shard's records.
+
+    Explains shards that break their write limits: one hot key cannot be
+    spread over shards, since all its records hash to the same shard.
+    """
+    use_utc(spark)
+    env = read_table(spark, data_dir, stream)
+    records = one_per_seq(env.select("shard_id", "partition_key", "seq", "arrival_ts",
+                                     F.octet_length("data").alias("size")))
+    return shards.hot_keys(records, threshold)
+
+
 # Reference SQL (DuckDB, tables as views) for jobs whose result SQL states exactly.
 SHARD_LOAD_SQL = """
 WITH records AS (
@@ -173,3 +187,18 @@ SELECT id, tickerSymbol AS partition_key,
        END AS shard_id
 FROM trade_log
 """
+
+HOT_PARTITION_KEYS_SQL = """
+WITH records AS (
+  SELECT DISTINCT shard_id, partition_key, seq, arrival_ts, octet_length(data) AS size FROM trade_records
+), per_key AS (
+  SELECT shard_id, date_trunc('minute', arrival_ts) AS minute_start, partition_key, count(*) AS records,
+         CAST(sum(size) AS BIGINT) AS bytes
+  FROM records GROUP BY ALL
+), shared AS (
+  SELECT *, sum(records) OVER (PARTITION BY shard_id, minute_start) AS shard_records FROM per_key
+)
+SELECT shard_id, minute_start, partition_key, records, bytes, CAST(shard_records AS BIGINT) AS shard_records,
+       records / shard_records AS share
+FROM shared WHERE records / shard_records >= 1.0 / 3
+"""
