@@ -127,3 +127,12 @@ def test_wall_clock_sessions_close_after_gap(spark, tiny):
     counts = {r.tickerSymbol: r["count"] for r in valid.groupBy("tickerSymbol").count().collect()}
     assert {r.ticker: r.trade_count for r in got} == counts
     assert all(r.line.count("$") >= r.trade_count for r in got)
+
+
+def test_stream_symbol_delivery_equals_batch(spark, tiny):
+    from tidepool.plans import quotes
+    got = streams.stream_deliver_by_symbol(spark, tiny)
+    want = quotes.deliver_quotes_by_symbol(spark, tiny)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    errors = want.where("kind = 'error'")
+    assert errors.where(F.col("symbol").isNotNull()).count() == 0 and errors.count() > 0

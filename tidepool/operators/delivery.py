@@ -137,12 +137,13 @@ def land_text(df: DataFrame, path: str, folders: list[str], line: str = "line",
               spread_by: list[str] | None = None) -> None:
     """Write ``line`` as UTF-8 text objects under ``folders`` (``name=value`` levels).
 
-    Rows are first clustered on ``spread_by`` (default: the folders), so each
-    buffer is written by one task into one object instead of one object per
-    input partition.
+    Rows are rebalanced on ``spread_by`` (default: the folders): adaptive
+    execution gathers each folder's rows into few tasks, so a buffer lands as
+    one object, while a folder larger than the advisory partition size (64 MB
+    by default, the delivery object cap) is split over several tasks and objects.
     """
     keys = spread_by or folders
-    (df.repartition(*[F.col(k) for k in keys]).select(line, *folders)
+    (df.hint("rebalance", *keys).select(line, *folders)
      .write.mode(mode).partitionBy(*folders).text(path))
 
 
@@ -169,7 +170,7 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
         payload_line(F.col("data")).alias("line"),
         *minute_folders(F.col("object_ts")), "symbol", "object_no", *extra)
     folders = ["date", "time", "symbol"] + extra
-    (lines.repartition("date", "time", "symbol", "object_no").select("line", *folders)
+    (lines.hint("rebalance", "date", "time", "symbol", "object_no").select("line", *folders)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
     errors = keyed.where(~has_key).select("seq", "arrival_ts", "data", "error", *extra,
                                           *minute_folders(F.col("arrival_ts")))
@@ -184,7 +185,7 @@ def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
     errors = spark.read.parquet(f"{target}/errors").select(
         F.lit("error").alias("kind"), F.col("date").cast("string").alias("date"),
         F.format_string("%04d", F.col("time").cast("int")).alias("time"),
-        F.lit(None).cast("string").alias("symbol"), F.col("data").cast("string").alias("payload"))
+        F.lit(None).cast("string").alias("symbol"), utf8_repaired(F.col("data")).alias("payload"))
     return data.unionByName(errors)
 
 

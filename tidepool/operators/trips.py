@@ -133,9 +133,10 @@ def quarantine_of(decoded: DataFrame) -> DataFrame:
 def write_buckets(valid: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write valid trips as Parquet under pickup_location=LLL/year=YYYY/month=MM/.
 
-    Rows are clustered on the folders first, so each bucket gets few files.
+    Rows are rebalanced on the folders first, so each bucket gets few files and
+    a hot bucket (one location may hold a large share of pickups) is split.
     """
-    (bucket_folders(valid).repartition(*BUCKET_FOLDERS).select(*BUCKET_COLUMNS)
+    (bucket_folders(valid).hint("rebalance", *BUCKET_FOLDERS).select(*BUCKET_COLUMNS)
      .write.mode(mode).partitionBy(*BUCKET_FOLDERS).parquet(path))
 
 
