@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Each job with expected-result SQL returns the same rows as that SQL run by DuckDB."""
 
 import datetime as dt
 import math

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import reference_models as ref
+from tests import brute_force as ref
 from tests.helpers import envelopes
 from tidepool.functions.hashing import md5_shard
 from tidepool.operators import trades, windows

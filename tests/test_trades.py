@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_models as ref
+from tests import brute_force as ref
 from tests.helpers import at, envelopes, trade
 from tidepool.functions.hashing import md5_shard
 from tidepool.operators import popularity, trades, windows

@@ -1,6 +1,6 @@
 import json
 
-from tests import reference_models as ref
+from tests import brute_force as ref
 from tidepool.operators import validation
 from tidepool.plans import api
 

@@ -60,7 +60,7 @@ def deliver_batches_by_hour(spark: SparkSession, data_dir: str, out: str | None
     return data.unionByName(errors)
 
 
-# Reference SQL (DuckDB, tables as views) for jobs whose result SQL states exactly.
+# Expected-result SQL (DuckDB, tables as views) for jobs whose output SQL can state exactly.
 BATCH_AUDIT_SQL = """
 SELECT invocationId AS invocation_id,
        CAST(len(records) AS BIGINT) AS records_in,

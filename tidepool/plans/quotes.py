@@ -92,7 +92,7 @@ def deliver_quotes_by_symbol(spark: SparkSession, data_dir: str, out: str | None
     return delivery.read_symbol_delivery(spark, target)
 
 
-# Reference SQL (DuckDB, tables as views): closed-form 10 s / 5 s sliding minimum over quote payloads.
+# Expected-result SQL (DuckDB, tables as views): closed-form 10 s / 5 s sliding minimum over quote payloads.
 QUOTE_SLIDING_MIN_SQL = """
 WITH texts AS (
   SELECT TRY(decode(data)) AS t, arrival_ts FROM quote_records

@@ -160,7 +160,7 @@ def hot_partition_keys(spark: SparkSession, data_dir: str, stream: str = "trade_
     return shards.hot_keys(records, threshold)
 
 
-# Reference SQL (DuckDB, tables as views) for jobs whose result SQL states exactly.
+# Expected-result SQL (DuckDB, tables as views) for jobs whose output SQL can state exactly.
 SHARD_LOAD_SQL = """
 WITH records AS (
   SELECT DISTINCT seq, shard_id, arrival_ts, octet_length(data) AS size FROM trade_records
