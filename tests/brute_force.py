@@ -1,4 +1,4 @@
-"""Plain-Python models of the record rules, used as brute-force references in tests."""
+"""Plain-Python models of the record rules, used as brute-force checks in tests."""
 
 from __future__ import annotations
 

@@ -38,7 +38,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, small, name, job, sql):
+def test_job_equals_expected_sql(spark, small, name, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

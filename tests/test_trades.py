@@ -45,7 +45,7 @@ def test_lenient_and_strict_rules(spark):
     assert lenient[12].valid and lenient[12].quantity == -4 and not strict[12].valid
 
 
-def test_decoding_matches_reference_model(spark, tiny):
+def test_decoding_matches_brute_force_model(spark, tiny):
     rows = spark.read.parquet(f"{tiny}/trade_records.parquet").select("seq", "data").collect()
     expected = {r.seq: (ref.decode_trade(bytes(r.data)), ref.decode_trade(bytes(r.data), strict=True)) for r in rows}
     got_l = {r.seq: r for r in plans.ingest_trades_lenient(spark, tiny).collect()}

@@ -19,7 +19,7 @@ def test_examples(spark):
     assert got["4"].valid is None and got["5"].violations is None
 
 
-def test_matches_reference_validator(spark, small):
+def test_matches_brute_force_validator(spark, small):
     models = {r.model_name: json.loads(r.schema_json) for r in spark.read.parquet(f"{small}/json_models.parquet").collect()}
     requests = spark.read.parquet(f"{small}/api_requests.parquet").collect()
     got = {r.request_id: r for r in api.validate_api_requests(spark, small).collect()}
