@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tidepool.plans import batches, quotes, trades
+from tidepool.plans import avro, batches, quotes, streams, trades
 
 CASES = [
     ("shard_load_check", trades.shard_load_check, trades.SHARD_LOAD_SQL),
@@ -17,6 +17,11 @@ CASES = [
     ("transform_audit", batches.transform_audit, batches.BATCH_AUDIT_SQL),
     ("unpack_delivery_batches", batches.unpack_delivery_batches, batches.UNPACKED_RECORDS_SQL),
     ("sliding_min_quotes", quotes.sliding_min_quotes, quotes.QUOTE_SLIDING_MIN_SQL),
+    ("read_record_stream", streams.read_record_stream, streams.RECORD_STREAM_SQL),
+    ("replay_at_timestamp", streams.replay_at_timestamp, streams.REPLAY_AT_SQL),
+    ("stream_sliding_min_quotes", streams.stream_sliding_min_quotes, streams.CLOSED_QUOTE_WINDOWS_SQL),
+    ("read_avro_quotes", avro.read_avro_quotes, avro.AVRO_QUOTES_SQL),
+    ("sliding_min_quotes_avro", avro.sliding_min_quotes_avro, avro.AVRO_PRICE_RECORDS_SQL),
 ]
 TABLES = ["trade_records", "trade_log", "quote_records", "quote_batches"]
 

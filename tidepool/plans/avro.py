@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import quotes, windows
 from tidepool.operators.records import one_per_seq
-from tidepool.plans.quotes import conform_prices, quote_records
+from tidepool.plans.quotes import QUOTE_SLIDING_MIN_SQL, conform_prices, quote_records
 from tidepool.runtime import job_dir
 from tidepool.sources.avro import read_avro, write_avro
 
@@ -76,3 +76,25 @@ def sliding_min_quotes_avro(
     finally:
         conformed.unpersist()
     return read_avro(spark, f"{root}/prices", PRICE_AVRO).select("symbol", "window_start", "price")
+
+
+# Expected-result SQL (DuckDB, tables as views): the stored quote records and the written price records.
+AVRO_QUOTES_SQL = """
+WITH texts AS (
+  SELECT DISTINCT seq, TRY(decode(data)) AS t FROM quote_records
+)
+SELECT seq,
+       CASE WHEN json_type(t, '$.CHANGE') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+            THEN CAST(json_extract(t, '$.CHANGE') AS DOUBLE) END AS CHANGE,
+       CAST(json_extract(t, '$.PRICE') AS DOUBLE) AS PRICE,
+       json_extract_string(t, '$.TICKER_SYMBOL') AS TICKER_SYMBOL,
+       CASE WHEN json_type(t, '$.SECTOR') = 'VARCHAR' THEN json_extract_string(t, '$.SECTOR') END AS SECTOR
+FROM texts
+WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+  AND json_type(t, '$.TICKER_SYMBOL') = 'VARCHAR'
+  AND json_type(t, '$.PRICE') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+"""
+
+AVRO_PRICE_RECORDS_SQL = f"""
+SELECT symbol, window_start, price_text AS price FROM ({QUOTE_SLIDING_MIN_SQL}) AS windows
+"""

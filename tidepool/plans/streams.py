@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import utf8_repaired
 from tidepool.operators import delivery, trips
+from tidepool.plans import quotes as quote_plans
 from tidepool.plans import trades as trade_plans
 from tidepool.runtime import job_dir, read_table, use_utc
 from tidepool.schemas import ENVELOPE_COLUMNS
@@ -169,3 +170,19 @@ def processing_time_sessions(spark: SparkSession, data_dir: str, gap: str = "10
     out, ck = _dirs(spark, "clock-sessions")
     wallclock.sessions_job(spark, stream_path(data_dir, "trade_records"), out, ck, gap, linger)
     return spark.read.schema(wallclock.SESSION_OUT).parquet(out)
+
+
+# Expected-result SQL (DuckDB, tables as views) for the default parameters.
+RECORD_STREAM_SQL = """
+SELECT partition_key, shard_id, seq, arrival_ts, data FROM trade_records
+"""
+
+REPLAY_AT_SQL = """
+SELECT partition_key, shard_id, seq, arrival_ts, data FROM trade_records
+WHERE arrival_ts >= TIMESTAMPTZ '2024-03-06 20:00:00+00'
+"""
+
+CLOSED_QUOTE_WINDOWS_SQL = f"""
+SELECT * FROM ({quote_plans.QUOTE_SLIDING_MIN_SQL}) AS windows
+WHERE window_end <= (SELECT max(arrival_ts) FROM quote_records)
+"""
