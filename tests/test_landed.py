@@ -33,3 +33,18 @@ def test_expire_reports_and_removes(spark, tiny):
         assert os.path.isdir(folder) != r.expired
     remaining = spark.table("landing_test.lq_retention").select("year", "month", "day", "hour").distinct().count()
     assert remaining == sum(1 for r in report if not r.expired)
+
+
+def test_folder_scan_prunes_without_catalog(spark, tiny, scratch):
+    from tidepool.sources.landed import scan_landed_folder
+    landed.land_quote_objects(spark, tiny, scratch)
+    df = scan_landed_folder(spark, f"{scratch}/data", "2024-03-04 00", "2024-03-05 23")
+    assert "PartitionFilters: [" in df._jdf.queryExecution().executedPlan().toString()
+    assert df.count() > 0 and df.where(F.length("hour") != 2).count() == 0
+
+
+def test_split_valid_partitions_rows(spark):
+    from tidepool.operators.records import split_valid
+    df = spark.createDataFrame([(1, True), (2, False), (3, True)], "seq long, valid boolean")
+    good, bad = split_valid(df)
+    assert sorted(r.seq for r in good.collect()) == [1, 3] and [r.seq for r in bad.collect()] == [2]

@@ -58,3 +58,11 @@ def as_envelopes(df: DataFrame, data: str = "data", key: str | None = None, defa
         F.lit(0).alias("shard_id"), F.lit(None).cast("bigint").alias("seq"),
         F.current_timestamp().alias("arrival_ts"), payload.alias("data"),
     )
+
+
+def split_valid(df: DataFrame, flag: str = "valid") -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows) of a decoded DataFrame, for routing failures to their own sink.
+
+    Both sides come from one decoded plan; persist it first when both are written.
+    """
+    return df.where(F.col(flag)), df.where(~F.col(flag))

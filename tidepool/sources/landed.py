@@ -84,3 +84,18 @@ def scan_hours(spark: SparkSession, table: str, from_hour: str, to_hour: str) ->
     """
     lines = spark.table(table).where((hour_key() >= F.lit(from_hour)) & (hour_key() <= F.lit(to_hour)))
     return quote_lines(lines).select("change", "price", "ticker_symbol", "sector", *HOUR_FOLDERS)
+
+
+def scan_landed_folder(spark: SparkSession, path: str, from_hour: str | None = None,
+                       to_hour: str | None = None) -> DataFrame:
+    """Landed quotes read straight from ``year=/month=/day=/hour=`` folders, without a catalog table.
+
+    Folder values are read as strings (no type inference); an hour range
+    (``yyyy-MM-dd HH``, inclusive) prunes the folders before any file is listed.
+    """
+    lines = spark.read.schema("value string, year string, month string, day string, hour string").text(path)
+    if from_hour is not None:
+        lines = lines.where(hour_key() >= F.lit(from_hour))
+    if to_hour is not None:
+        lines = lines.where(hour_key() <= F.lit(to_hour))
+    return quote_lines(lines).select("change", "price", "ticker_symbol", "sector", *HOUR_FOLDERS)
