@@ -136,3 +136,31 @@ def test_stream_symbol_delivery_equals_batch(spark, tiny):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     errors = want.where("kind = 'error'")
     assert errors.where(F.col("symbol").isNotNull()).count() == 0 and errors.count() > 0
+
+
+def test_sessions_over_file_per_batch_stream(spark, tiny, scratch):
+    src = f"{scratch}/input"
+    rows = read_table(spark, tiny, "trade_records")
+    cuts = ["2024-03-05 12:00:00", "2024-03-06 18:00:00", "2024-03-08 00:00:00"]
+    bounds = [None] + cuts + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = rows
+        if lo:
+            part = part.where(F.col("arrival_ts") >= F.lit(lo).cast("timestamp"))
+        if hi:
+            part = part.where(F.col("arrival_ts") < F.lit(hi).cast("timestamp"))
+        part.coalesce(1).write.mode("append").parquet(src)
+    jobs.sessions_to_text(spark, src, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    got = streams.read_sessions(spark, f"{scratch}/out")
+    want = trade_plans.session_concat(spark, tiny).where(F.col("session_end") <= F.lit(_max_arrival(spark, tiny)))
+    assert got.exceptAll(want.withColumnRenamed("payload", "line")).count() == 0
+    assert got.count() == want.count()
+
+
+def test_session_duration_cap_splits_sessions(spark, tiny, scratch):
+    jobs.sessions_to_text(spark, stream_path(tiny, "trade_records"), f"{scratch}/out", f"{scratch}/ck",
+                          max_duration="1 hour")
+    got = streams.read_sessions(spark, f"{scratch}/out")
+    assert got.where((F.unix_timestamp("session_end") - F.unix_timestamp("session_start")) > 3600 + 600).count() == 0
+    total = got.agg(F.sum("trade_count")).first()[0]
+    assert total > 0

@@ -23,10 +23,28 @@ from tidepool.schemas import ENVELOPE, TRIP_FIELDS
 from tidepool.streaming.sources import after_marks, latest_marks, read_record_stream, replay_from
 
 DEDUP_HORIZON = "7 days"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a state store.
+
+    De-duplication and session state grow with the number of open keys; RocksDB
+    keeps them on local disk with incremental (changelog) checkpoints instead of
+    on the executor heap. The provider is recorded in each checkpoint, so a
+    restarted query keeps the one it started with.
+    """
+    if spark.conf.get(_PROVIDER, None) is None:
+        spark.conf.set(_PROVIDER, _ROCKSDB)
+        if spark.conf.get(_CHANGELOG, None) is None:
+            spark.conf.set(_CHANGELOG, "true")
 
 
 def run(writer: DataStreamWriter, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a query; with ``available_now`` (default) process all arrived input and wait for it to stop."""
+    prefer_rocksdb_state(SparkSession.active())
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -117,16 +135,28 @@ def popularity_reports(
     return run(_file_sink(reports, out, checkpoint))
 
 
-def session_lines(stream: DataFrame, gap: str, delay: str) -> DataFrame:
-    """Closed inactivity sessions of strictly decoded trades from an envelope stream."""
+def session_lines(stream: DataFrame, gap: str, delay: str, max_duration: str | None = None) -> DataFrame:
+    """Closed inactivity sessions of strictly decoded trades from an envelope stream.
+
+    Open sessions keep their pieces in the state store until they close. With
+    ``max_duration`` (off by default) sessions are also cut at epoch-aligned
+    boundaries of that length, which bounds the state of a ticker that is
+    never idle for ``gap``.
+    """
     if windows.interval_micros(gap) <= 0:
         raise ValueError("session gap must be positive")
     records = distinct_records(stream, delay)
     valid = keep_valid(trades.decode_trades(records, strict=True), "strict-trade-decoding")
     piece = F.concat(F.lit("$"), trades.trade_json(
         F.col("tickerSymbol"), F.col("tradeType"), F.col("price"), F.col("quantity"), F.col("id")))
+    keys = [F.col("tickerSymbol").alias("ticker")]
+    if max_duration is not None:
+        span = windows.interval_micros(max_duration)
+        if span <= 0:
+            raise ValueError("max_duration must be positive")
+        keys.append(F.floor(F.unix_micros("arrival_ts") / F.lit(span)).alias("_span"))
     sessions = (
-        valid.groupBy(F.col("tickerSymbol").alias("ticker"), F.session_window("arrival_ts", gap).alias("s"))
+        valid.groupBy(*keys, F.session_window("arrival_ts", gap).alias("s"))
         .agg(F.count(F.lit(1)).alias("trade_count"),
              F.sort_array(F.collect_list(F.struct("arrival_ts", "seq", piece.alias("piece")))).alias("_pieces"))
     )
@@ -157,13 +187,14 @@ def write_rolling_text(lines: DataFrame, path: str, hour: Column, max_records: i
 def sessions_to_text(
     spark: SparkSession, source: str, out: str, checkpoint: str, gap: str = "10 minutes",
     delay: str = "0 seconds", max_records: int | None = None, max_files_per_trigger: int | None = None,
+    max_duration: str | None = None,
 ) -> StreamingQuery:
     """Write each closed trade session as one UTF-8 line under hourly folders of ``out/lines``.
 
     The sessions themselves (ticker, bounds, count, line) go to ``out/sessions``;
     both are replaced per micro-batch id, so a replayed batch writes nothing twice.
     """
-    sessions = session_lines(read_record_stream(spark, source, max_files_per_trigger), gap, delay)
+    sessions = session_lines(read_record_stream(spark, source, max_files_per_trigger), gap, delay, max_duration)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import trades, windows
 from tidepool.operators.records import keep_valid
-from tidepool.streaming.jobs import DEDUP_HORIZON, distinct_records
+from tidepool.streaming.jobs import DEDUP_HORIZON, distinct_records, prefer_rocksdb_state
 from tidepool.streaming.sources import read_record_stream
 
 SLIDING_OUT = "ticker string, window_start timestamp, window_end timestamp, min_price double, line string"
@@ -104,6 +104,7 @@ def run_for(writer, seconds: float, timeout: float = 3600.0) -> StreamingQuery:
     Processing-time timeouts keep the query running batches without data, so
     completion is read from the query status rather than waited for.
     """
+    prefer_rocksdb_state(SparkSession.active())
     q = writer.trigger(processingTime="1 second").start()
     try:
         give_up = time.time() + timeout
