@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import trips
-from tidepool.operators.trips import BUCKET_FOLDERS, quarantine_of, read_buckets, write_buckets
 from tidepool.operators.records import keep_valid, one_per_seq
+from tidepool.operators.trips import quarantine_of, read_buckets, write_buckets
 from tidepool.runtime import job_dir, read_table, use_utc
 from tidepool.schemas import ENVELOPE_COLUMNS, TRIP_FIELDS
 
+
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "trip_records").select(*ENVELOPE_COLUMNS)
