@@ -144,8 +144,8 @@ def index_with_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "action", "body")
 
 
-def write_rolling_text(spark: SparkSession, data_dir: str, max_records: int = 1000) -> DataFrame:
-    """Session payload lines written under hourly folders with at most ``max_records`` per file, read back."""
+def write_rolling_text(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
+    """Session payload lines written under hourly folders (at most ``max_records`` per file if set), read back."""
     out, _ = _dirs(spark, "rolling-text")
     sessions = trade_plans.session_concat(spark, data_dir)
     jobs.write_rolling_text(sessions, out, F.col("session_start"), max_records, line="payload")
