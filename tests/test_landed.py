@@ -48,3 +48,17 @@ def test_split_valid_partitions_rows(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, True)], "seq long, valid boolean")
     good, bad = split_valid(df)
     assert sorted(r.seq for r in good.collect()) == [1, 3] and [r.seq for r in bad.collect()] == [2]
+
+
+def test_refuses_to_replace_a_foreign_table(spark, tiny):
+    import pytest
+    spark.sql("CREATE DATABASE IF NOT EXISTS landing_test")
+    spark.sql("CREATE TABLE IF NOT EXISTS landing_test.someone_elses (x INT) USING parquet")
+    with pytest.raises(ValueError):
+        landed.landed_quotes_table(spark, tiny, database="landing_test", table="someone_elses")
+    assert spark.catalog.tableExists("landing_test.someone_elses")
+
+
+def test_rerun_replaces_own_registration(spark, tiny):
+    first = landed.landed_quotes_table(spark, tiny, database="landing_test", table="lq_twice").count()
+    assert landed.landed_quotes_table(spark, tiny, database="landing_test", table="lq_twice").count() == first

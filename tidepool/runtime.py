@@ -80,35 +80,6 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a saved parameter) through Hadoop."""
-    p, fs = hadoop_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by :func:`write_text_file`, or None."""
-    p, fs = hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))

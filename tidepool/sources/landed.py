@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import json_fields, kind_of, variant_schema, variant_text
+from tidepool.runtime import shared_dir
 from tidepool.schemas import QUOTE_FIELDS
 
 HOUR_FOLDERS = ["year", "month", "day", "hour"]
@@ -34,7 +35,8 @@ def register_landed_table(spark: SparkSession, database: str, table: str, locati
     """
     qualified = f"{_ident(database)}.{_ident(table)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        _drop_own_registration(spark, qualified)
     spark.sql(
         f"CREATE TABLE {qualified} (value STRING, year STRING, month STRING, day STRING, hour STRING) "
         f"USING text PARTITIONED BY (year, month, day, hour) LOCATION '{location}'"
@@ -43,6 +45,20 @@ def register_landed_table(spark: SparkSession, database: str, table: str, locati
     return qualified
 
 
+def _drop_own_registration(spark: SparkSession, qualified: str) -> None:
+    """Unregister an earlier landed table of this library; refuse any other table of that name.
+
+    Only an external table located under this library's folder in the shared
+    checkpoint folder is dropped; dropping an external table keeps its files.
+    """
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    own_root = f"{shared_dir(spark)}/tidepool/"
+    location = (details.get("Location") or "").replace("file://", "").replace("file:", "")
+    if details.get("Type") != "EXTERNAL" or own_root.replace("file://", "").replace("file:", "") not in location:
+        raise ValueError(f"table {qualified} exists and was not registered by a landed-quote job; choose another name")
+    spark.sql(f"DROP TABLE {qualified}")
+
+
 def quote_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Quote fields of landed lines: change, price, ticker_symbol, sector.
 
