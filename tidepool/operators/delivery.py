@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import single_line_payload, utf8_repaired
+from tidepool.operators.records import split_valid
 
 OK = "Ok"
 PROCESSING_FAILED = "ProcessingFailed"
@@ -162,8 +163,9 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``.
     """
     extra = extra_folders or []
-    has_key = F.col("symbol").isNotNull() & (F.length("symbol") > 0)
-    good = keyed.where(has_key).select(
+    has_key = F.coalesce(F.col("symbol").isNotNull() & (F.length("symbol") > 0), F.lit(False))
+    with_key, without_key = split_valid(keyed.withColumn("_has_key", has_key), "partition-keys", "_has_key")
+    good = with_key.select(
         "seq", "arrival_ts", "symbol", "data", *extra, (F.octet_length("data") + 1).alias("size"))
     placed = buffer_objects(good, ["symbol"] + extra, 60, max_bytes)
     lines = placed.select(
@@ -172,7 +174,7 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     folders = ["date", "time", "symbol"] + extra
     (lines.hint("rebalance", "date", "time", "symbol", "object_no").select("line", *folders)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
-    errors = keyed.where(~has_key).select("seq", "arrival_ts", "data", "error", *extra,
+    errors = without_key.select("seq", "arrival_ts", "data", "error", *extra,
                                           *minute_folders(F.col("arrival_ts")))
     (errors.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "time", *extra).parquet(f"{target}/errors"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.json import is_json_object, json_fields, variant_kind, variant_text
 from tidepool.functions.text import utf8_or_null
+from tidepool.operators.records import keep_valid
 from tidepool.schemas import QUOTE_FIELDS
 
 
@@ -50,7 +51,7 @@ def quote_prices(df: DataFrame, data: str = "data") -> DataFrame:
     """Records with a string ``TICKER_SYMBOL`` and a numeric ``PRICE``: adds symbol and price."""
     p = parse_quotes(df, data)
     counted = F.col("_obj") & (F.col("_sym_kind") == "string") & (F.col("_price_kind") == "number")
-    return p.where(counted).select(
+    return keep_valid(p.withColumn("_counted", counted), "quote-prices", "_counted").select(
         *df.columns,
         variant_text(F.col("_quote.TICKER_SYMBOL")).alias("symbol"),
         F.try_variant_get(F.col("_quote.PRICE"), "$", "double").alias("price"),

@@ -22,20 +22,26 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def keep_valid(df: DataFrame, name: str, flag: str = "valid") -> DataFrame:
-    """Keep rows whose ``flag`` is true, counting kept and rejected rows.
+def split_valid(df: DataFrame, name: str = "validity", flag: str = "valid") -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``flag`` is true, the other rows), counting both.
 
     The counts are published as observed metrics named ``<name>-<id>``
-    (``kept``, ``rejected``) on each action or micro-batch. Observing also
-    stops the optimizer from pushing the filter below the decoding
-    projection, which would evaluate the decoder twice per row.
+    (``kept``, ``rejected``). Observing also stops the optimizer from pushing
+    either filter below the decoding projection that computes ``flag``, which
+    would inline and evaluate the decoder twice per row (and before any spread
+    of the scan). Both sides come from one plan; persist it when both are written.
     """
     counted = df.observe(
         f"{name}-{uuid.uuid4().hex[:8]}",
         F.count_if(F.col(flag)).alias("kept"),
         F.count_if(~F.col(flag)).alias("rejected"),
     )
-    return counted.where(F.col(flag))
+    return counted.where(F.col(flag)), counted.where(~F.col(flag))
+
+
+def keep_valid(df: DataFrame, name: str, flag: str = "valid") -> DataFrame:
+    """Rows whose ``flag`` is true, with kept and rejected counts observed (see :func:`split_valid`)."""
+    return split_valid(df, name, flag)[0]
 
 
 def passthrough_union(raw: DataFrame, derived: DataFrame, value: str = "data") -> DataFrame:
@@ -59,10 +65,3 @@ def as_envelopes(df: DataFrame, data: str = "data", key: str | None = None, defa
         F.current_timestamp().alias("arrival_ts"), payload.alias("data"),
     )
 
-
-def split_valid(df: DataFrame, flag: str = "valid") -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a decoded DataFrame, for routing failures to their own sink.
-
-    Both sides come from one decoded plan; persist it first when both are written.
-    """
-    return df.where(F.col(flag)), df.where(~F.col(flag))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.json import is_json_object, json_fields, variant_text, with_kinds
 from tidepool.functions.text import compact_json_text, utf8_or_null
 from tidepool.functions.times import iso_instant
+from tidepool.operators.records import split_valid
 from tidepool.runtime import spread
 from tidepool.schemas import TRIP_EXPORT_FIELDS, TRIP_FIELD_TYPES, TRIP_FIELDS, TRIP_REQUIRED
 
@@ -126,7 +127,7 @@ def bucket_schema() -> str:
 
 def quarantine_of(decoded: DataFrame) -> DataFrame:
     """Rejected rows of :func:`trips.decode_trips` in quarantine form."""
-    return decoded.where(~F.col("valid")).select(
+    return split_valid(decoded, "trip-decoding")[1].select(
         "seq", "shard_id", "partition_key", "arrival_ts", "data", F.col("error").alias("reason"))
 
 

@@ -88,7 +88,11 @@ def deliver_quotes_by_symbol(spark: SparkSession, data_dir: str, out: str | None
     target = out or job_dir(spark, "quotes-by-symbol")
     keyed = one_per_seq(quotes.extract_partition_keys(quote_records(spark, data_dir))
                         .select("seq", "arrival_ts", "symbol", "error", "data"))
-    delivery.land_by_symbol(keyed, target)
+    keyed.persist()
+    try:
+        delivery.land_by_symbol(keyed, target)
+    finally:
+        keyed.unpersist()
     return delivery.read_symbol_delivery(spark, target)
 
 

@@ -278,7 +278,8 @@ def trip_etl(
         records = distinct_records(read_record_stream(spark, source), dedup_horizon)
         return decode_trips(records)
 
-    good = bucket_folders(decoded().where("valid").select("seq", "arrival_ts", *TRIP_FIELDS)).select(*BUCKET_COLUMNS)
+    valid = keep_valid(decoded(), "trip-decoding").select("seq", "arrival_ts", *TRIP_FIELDS)
+    good = bucket_folders(valid).select(*BUCKET_COLUMNS)
     q1 = run(_file_sink(good, f"{out}/buckets", f"{checkpoint}/buckets", partition_by=BUCKET_FOLDERS))
     q2 = run(_file_sink(quarantine_of(decoded()), f"{out}/quarantine", f"{checkpoint}/quarantine"))
     return [q1, q2]
