@@ -103,3 +103,15 @@ def test_transform_audit_law(spark, tiny):
     empties = records.where(F.col("decoded") & (F.octet_length("data") == 0)).groupBy("invocation_id").count()
     joined = audit.join(empties, "invocation_id", "left").fillna(0, ["count"])
     assert joined.where(F.col("records_out") + F.col("failed") + F.col("count") != F.col("records_in")).count() == 0
+
+
+def test_sample_batch_lands_under_its_arrival_hour(spark, scratch):
+    text = "Hello, this is a test 123."
+    df = _batches(spark, [("49571", 1495072949453, None, base64.b64encode(text.encode()).decode())])
+    results = delivery.transform_records(delivery.unpack_batches(df))
+    lines = results.select(delivery.payload_line(F.col("data")).alias("line"),
+                           *delivery.hour_folders(F.col("arrival_ts")))
+    delivery.land_text(lines, f"{scratch}/data", ["year", "month", "day", "hour"])
+    assert os.path.isdir(f"{scratch}/data/year=2017/month=05/day=18/hour=02")
+    (r,) = delivery.read_landed_text(spark, f"{scratch}/data", ["year", "month", "day", "hour"]).collect()
+    assert r.value == text and (r.year, r.month, r.day, r.hour) == ("2017", "05", "18", "02")

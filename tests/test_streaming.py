@@ -164,3 +164,14 @@ def test_session_duration_cap_splits_sessions(spark, tiny, scratch):
     assert got.where((F.unix_timestamp("session_end") - F.unix_timestamp("session_start")) > 3600 + 600).count() == 0
     total = got.agg(F.sum("trade_count")).first()[0]
     assert total > 0
+
+
+def test_rerun_without_new_input_writes_nothing(spark, tiny, scratch):
+    src, out, ck = stream_path(tiny, "trade_records"), f"{scratch}/out", f"{scratch}/ck"
+    jobs.sessions_to_text(spark, src, out, ck)
+    first = sorted(os.listdir(f"{out}/sessions"))
+    count = streams.read_sessions(spark, out).count()
+    q = jobs.sessions_to_text(spark, src, out, ck)
+    assert sorted(os.listdir(f"{out}/sessions")) == first
+    assert streams.read_sessions(spark, out).count() == count
+    assert all(p["numInputRows"] == 0 for p in q.recentProgress)
