@@ -89,3 +89,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     share = min(1.0, max_rows / max(rows, 1), max_chars / max(chars or 0, 1))
     picked = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
     return [(r.text, r.label) for r in picked.orderBy("key", "text").select("text", "label").toLocalIterator()]
+
+
+def sent_if_small(df: DataFrame, most: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows; larger tables are left to be shuffled."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
