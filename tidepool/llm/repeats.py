@@ -33,7 +33,7 @@ from tidepool.runtime import read_table
 
 BLOCK = 1 << 18  # bytes worked on at once
 LONGEST = 1024  # windows of one segment at most
-PART = 1024  # different segments of one bucket that are refined together
+PART = 8192  # different segments of one bucket that are refined together
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
