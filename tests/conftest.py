@@ -24,7 +24,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 
 def test_partition_key_rules(spark):
     payloads = [
-        '{"TICKER_SYMBOL":"QXZ","SECTOR":"HEALTHCARE","CHANGE":-0.05,"PRICE":84.51}',
+        '{"TICKER_SYMBOL":"LMNB","SECTOR":"HEALTHCARE","CHANGE":-0.05,"PRICE":84.51}',
         '{\n  "TICKER_SYMBOL": "A B/c",\n  "PRICE": 1\n}\n',
         '{"ticker_symbol":"low","PRICE":1}',
         '{"TICKER_SYMBOL":null}',
@@ -23,7 +23,7 @@ def test_partition_key_rules(spark):
     ]
     env = envelopes(spark, [(i, 0, i, p) for i, p in enumerate(payloads)])
     got = {r.seq: r for r in quotes.extract_partition_keys(env).collect()}
-    assert got[0].symbol == "QXZ" and got[1].symbol == "A B/c"
+    assert got[0].symbol == "LMNB" and got[1].symbol == "A B/c"
     assert got[4].symbol == "123" and got[5].symbol == ""
     for i in (2, 3, 6, 7, 8):
         assert got[i].symbol is None and got[i].error is not None
@@ -39,13 +39,13 @@ def test_single_line_payload(spark):
 def test_symbol_delivery_layout_and_errors(spark, scratch):
     arrived = dt.datetime(2022, 6, 15, 1, 0, 0)
     keyed = spark.createDataFrame(
-        [(1, arrived, "QXZ", None, b'{"TICKER_SYMBOL":"QXZ","PRICE":84.51}'),
+        [(1, arrived, "LMNB", None, b'{"TICKER_SYMBOL":"LMNB","PRICE":84.51}'),
          (2, arrived, None, "TICKER_SYMBOL is missing", b'{"PRICE":1}')],
         "seq long, arrival_ts timestamp, symbol string, error string, data binary")
     delivery.land_by_symbol(keyed, scratch)
-    assert os.path.isdir(f"{scratch}/data/date=2022-06-15/time=0100/symbol=QXZ")
+    assert os.path.isdir(f"{scratch}/data/date=2022-06-15/time=0100/symbol=LMNB")
     back = {r.kind: r for r in delivery.read_symbol_delivery(spark, scratch).collect()}
-    assert back["data"].payload == '{"TICKER_SYMBOL":"QXZ","PRICE":84.51}'
+    assert back["data"].payload == '{"TICKER_SYMBOL":"LMNB","PRICE":84.51}'
     assert back["error"].payload == '{"PRICE":1}' and back["error"].symbol is None
 
 
@@ -79,7 +79,7 @@ def _batches(spark, records):
 
 
 def test_sample_batch_transform_and_hourly_landing(spark, scratch):
-    text = "Hello, this is a test 123."
+    text = "Heartbeat of line 7, all quiet."
     rec = ("49571", 1495072949453, None, base64.b64encode(text.encode()).decode())
     empty = ("49572", 1495072949453, None, "")
     df = _batches(spark, [rec, empty])
@@ -106,7 +106,7 @@ def test_transform_audit_law(spark, tiny):
 
 
 def test_sample_batch_lands_under_its_arrival_hour(spark, scratch):
-    text = "Hello, this is a test 123."
+    text = "Heartbeat of line 7, all quiet."
     df = _batches(spark, [("49571", 1495072949453, None, base64.b64encode(text.encode()).decode())])
     results = delivery.transform_records(delivery.unpack_batches(df))
     lines = results.select(delivery.payload_line(F.col("data")).alias("line"),

@@ -111,7 +111,7 @@ def test_rolling_text_respects_record_limit(spark, tiny, scratch):
 
 
 def test_stream_path_names_one_table():
-    assert stream_path("/data/", "trade_records") == "/data/trade_records.parquet*"
+    assert stream_path("/data/", "trade_records") == "/data/trade_records.parque[t]"
 
 
 def test_wall_clock_sliding_min_closes_windows(spark, tiny):
@@ -122,7 +122,7 @@ def test_wall_clock_sliding_min_closes_windows(spark, tiny):
 
 
 def test_wall_clock_sessions_close_after_gap(spark, tiny):
-    got = streams.processing_time_sessions(spark, tiny, gap="2 seconds", linger=6.0).collect()
+    got = streams.processing_time_sessions(spark, tiny).collect()
     valid = trade_plans.valid_trades(spark, tiny, strict=True)
     counts = {r.tickerSymbol: r["count"] for r in valid.groupBy("tickerSymbol").count().collect()}
     assert {r.ticker: r.trade_count for r in got} == counts

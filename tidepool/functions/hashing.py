@@ -28,10 +28,9 @@ def md5_shard(key: Column, n: int) -> Column:
     if n < 1:
         raise ValueError("shard count must be at least 1")
     digest = F.md5(key.cast("binary"))  # 32 hex digits of the UTF-8 bytes' digest
-    limbs = [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("decimal(20,0)") for i in range(4)]
-    # Multiply from the least significant limb, carrying upward; n < 2^31 keeps all terms exact.
-    carry = F.lit(0).cast("decimal(38,0)")
+    limbs = [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("bigint") for i in range(4)]
+    # Multiply from the least significant limb, carrying upward; n < 2^31 keeps all terms below 2^63.
+    carry = F.lit(0).cast("bigint")
     for limb in reversed(limbs):
-        total = limb * F.lit(n) + carry
-        carry = F.floor(total / F.lit(4294967296)).cast("decimal(38,0)")
+        carry = F.shiftright(limb * F.lit(n).cast("bigint") + carry, 32)
     return F.when(usable_partition_key(key), carry.cast("int"))

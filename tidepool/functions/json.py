@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CORRUPT = "_corrupt_record"
+_MARK = "_end_of_text"
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -36,9 +37,22 @@ def json_fields(text: Column, names: list[str]) -> Column:
     return F.from_json(text, ddl, _STRICT_JSON)
 
 
+def json_document(text: Column, names: list[str]) -> Column:
+    """Like :func:`json_fields`, but NULL unless ``text`` is one JSON object and nothing else.
+
+    The parser stops after the first value. The text is therefore read as the
+    first element of an array that ends with a mark of its own: text after the
+    object, or a second object, keeps the mark from being the second element.
+    """
+    array = "array<struct<" + ", ".join(f"`{n}`: VARIANT" for n in [*names, _MARK]) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":0}}]')), array, _STRICT_JSON)
+    alone = F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1))[_MARK].isNotNull(), F.get(a, F.lit(0))))
+    return F.get(alone, F.lit(0))
+
+
 def is_json_object(parsed: Column) -> Column:
-    """True when the parsed struct came from a JSON object (never NULL)."""
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    """True when a :func:`json_document` came from a JSON object (never NULL)."""
+    return parsed.isNotNull()
 
 
 def top_level_keys(text: Column) -> Column:
@@ -90,20 +104,17 @@ def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def variant_double(v: Column) -> Column:
-    """A JSON number, or a string holding a number, as a double; else NULL."""
-    return _try_cast(variant_text(v), "double")
-
+def number_from_text(text: Column, to: str) -> Column:
+    """The number that ``text`` spells in decimal digits, as type ``to``; else NULL.
 
-def variant_long_truncated(v: Column) -> Column:
-    """A JSON number or numeric string as a bigint, dropping any fraction toward zero."""
-    return _try_cast(_try_cast(variant_text(v), "decimal(38,9)"), "bigint")
-
-
-def variant_int_truncated(v: Column) -> Column:
-    """A JSON number or numeric string as an int, dropping any fraction toward zero."""
-    return _try_cast(_try_cast(variant_text(v), "decimal(38,9)"), "int")
-
-
-def _try_cast(c: Column, to: str) -> Column:
-    return c.try_cast(to)
+    An optional sign, fraction and exponent are read. Whole types drop the
+    fraction toward zero. Other spellings that a cast would take, such as
+    ``NaN`` or a type suffix, are no numbers.
+    """
+    trimmed = F.trim(text)
+    spelled = trimmed.rlike(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
+    if to == "double":
+        return F.when(spelled, trimmed.try_cast("double"))
+    whole = F.regexp_extract(trimmed, "^[+-]?[0-9]*", 0)
+    return (F.when(spelled & trimmed.rlike("[eE]"), trimmed.try_cast("decimal(38,18)").try_cast(to))
+            .when(spelled & whole.rlike("[0-9]"), whole.try_cast(to)).when(spelled, F.lit(0).cast(to)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON insignificant whitespace, and a token that is either a JSON string or such whitespace.
-_JSON_WS_OR_STRING = r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+'
+# JSON insignificant whitespace, and a token that is either a JSON string or such whitespace. The string
+# part never gives back what it matched, so long strings need no stack.
+_JSON_WS_OR_STRING = r'("(?:[^"\\]|\\.)*+")|[ \t\r\n]+'
 
 
 def utf8_or_null(data: Column) -> Column:

@@ -159,7 +159,7 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     """Land keyed quote records (``extract_partition_keys`` output, one row per record).
 
     Records with a non-empty symbol land as lines under
-    ``data/date=…/time=…/symbol=…/``, one object per buffer; the others land
+    ``data/date=…/time=…/symbol=…/object=…/``, one file per object; the others land
     intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``.
     """
     extra = extra_folders or []
@@ -171,8 +171,8 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     lines = placed.select(
         payload_line(F.col("data")).alias("line"),
         *minute_folders(F.col("object_ts")), "symbol", "object_no", *extra)
-    folders = ["date", "time", "symbol"] + extra
-    (lines.hint("rebalance", "date", "time", "symbol", "object_no").select("line", *folders)
+    folders = ["date", "time", "symbol", "object"] + extra
+    (lines.withColumnRenamed("object_no", "object").repartition(*folders).select("line", *folders)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
     errors = without_key.select("seq", "arrival_ts", "data", "error", *extra,
                                           *minute_folders(F.col("arrival_ts")))

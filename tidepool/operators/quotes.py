@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import is_json_object, json_fields, variant_kind, variant_text
+from tidepool.functions.json import is_json_object, json_document, variant_kind, variant_text
 from tidepool.functions.text import utf8_or_null
 from tidepool.operators.records import keep_valid
 from tidepool.schemas import QUOTE_FIELDS
@@ -18,7 +18,7 @@ from tidepool.schemas import QUOTE_FIELDS
 
 def parse_quotes(df: DataFrame, data: str = "data") -> DataFrame:
     """Add ``_quote`` (variant fields), ``_obj`` and the kinds of the symbol and price."""
-    parsed = df.select(F.col("*"), json_fields(utf8_or_null(F.col(data)), QUOTE_FIELDS).alias("_quote"))
+    parsed = df.select(F.col("*"), json_document(utf8_or_null(F.col(data)), QUOTE_FIELDS).alias("_quote"))
     return parsed.select(
         F.col("*"),
         is_json_object(F.col("_quote")).alias("_obj"),
@@ -60,7 +60,7 @@ def quote_prices(df: DataFrame, data: str = "data") -> DataFrame:
 
 def typed_quotes(df: DataFrame, data: str = "data") -> DataFrame:
     """Quote fields under the quote schema: a field of another JSON type is NULL."""
-    p = df.select(F.col("*"), json_fields(utf8_or_null(F.col(data)), QUOTE_FIELDS).alias("_quote"))
+    p = df.select(F.col("*"), json_document(utf8_or_null(F.col(data)), QUOTE_FIELDS).alias("_quote"))
 
     def number(f: str):
         return F.when(variant_kind(F.col(f"_quote.{f}")) == "number", F.try_variant_get(F.col(f"_quote.{f}"), "$", "double"))

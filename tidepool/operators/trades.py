@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import is_json_object, json_fields, top_level_keys, variant_text, with_kinds
+from tidepool.functions.json import is_json_object, json_document, number_from_text, top_level_keys, variant_text, with_kinds
 from tidepool.functions.text import compact_json_text, two_decimals, utf8_or_null
 from tidepool.runtime import spread
 from tidepool.schemas import TRADE_FIELDS, TRADE_SIDES
@@ -27,7 +27,7 @@ def _parse(df: DataFrame, data: str, with_keys: bool) -> DataFrame:
     evaluated once per row and referenced by name afterwards.
     """
     out = spread(df).select(F.col("*"), utf8_or_null(F.col(data)).alias("_text"))
-    extra = [json_fields(F.col("_text"), TRADE_FIELDS).alias(_P)]
+    extra = [json_document(F.col("_text"), TRADE_FIELDS).alias(_P)]
     if with_keys:
         extra.append(top_level_keys(F.col("_text")).alias("_keys"))
     out = out.select(F.col("*"), *extra)
@@ -36,8 +36,7 @@ def _parse(df: DataFrame, data: str, with_keys: bool) -> DataFrame:
     def number(f: str, to: str) -> Column:
         k = _kind(f)
         return (F.when(k == "number", F.try_variant_get(v(f), "$", to))
-                .when(k == "string", variant_text(v(f)).try_cast("decimal(38,9)" if to == "bigint" else to)
-                      .try_cast(to)))
+                .when(k == "string", number_from_text(variant_text(v(f)), to)))
 
     values = [
         F.when(_kind("tickerSymbol") == "string", variant_text(v("tickerSymbol")))

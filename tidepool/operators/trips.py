@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import is_json_object, json_fields, variant_text, with_kinds
+from tidepool.functions.json import is_json_object, json_document, number_from_text, variant_text, with_kinds
 from tidepool.functions.text import compact_json_text, utf8_or_null
 from tidepool.functions.times import iso_instant
 from tidepool.operators.records import split_valid
@@ -26,13 +26,12 @@ def _field(name: str, kind: str) -> Column:
     v = F.col(_P)[name]
     k = F.col(f"_kind_{name}")
     if kind in ("int", "bigint", "double"):
-        exact = "double" if kind == "double" else "decimal(38,9)"
         parsed = (
-            F.when(k == "number", F.try_variant_get(v, "$", exact))
-            .when(k == "string", variant_text(v).try_cast(exact))
-            .when(k == "boolean", F.when(variant_text(v) == "true", F.lit(1)).otherwise(F.lit(0)).cast(exact))
+            F.when(k == "number", F.try_variant_get(v, "$", kind))
+            .when(k == "string", number_from_text(variant_text(v), kind))
+            .when(k == "boolean", F.when(variant_text(v) == "true", F.lit(1)).otherwise(F.lit(0)).cast(kind))
         )
-        return F.coalesce(parsed.try_cast(kind), F.lit(0).cast(kind))
+        return F.coalesce(parsed, F.lit(0).cast(kind))
     if kind == "timestamp":
         return F.when(k == "string", iso_instant(variant_text(v)))
     text = (
@@ -48,7 +47,7 @@ def _field(name: str, kind: str) -> Column:
 def decode_trips(df: DataFrame, data: str = "data") -> DataFrame:
     """Decode trip payloads; adds the 20 trip fields (NULL when rejected), ``valid`` and ``error``."""
     out = spread(df).select(F.col("*"), utf8_or_null(F.col(data)).alias("_text"))
-    out = out.select(F.col("*"), json_fields(F.col("_text"), TRIP_FIELDS).alias(_P))
+    out = out.select(F.col("*"), json_document(F.col("_text"), TRIP_FIELDS).alias(_P))
     out = with_kinds(out, _P, TRIP_FIELDS)
     values = out.select(*df.columns, "_text", is_json_object(F.col(_P)).alias("_obj"),
                         *[F.col(f"_kind_{n}") for n in TRIP_REQUIRED],

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.json import variant_kind
 
-# Largest rules table compiled into expressions; models are rules, not data.
-MAX_MODELS = 1000
+_MARK = "end of text"
 _SCALAR_TYPES = {"string", "boolean", "null", "object", "array"}
 
 
@@ -43,17 +42,15 @@ def _member(node: Column, key: str) -> Column:
     return F.try_variant_get(node, f"$['{escaped}']", "variant")
 
 
-def compile_schema(schema: dict, node: Column, path: Column, depth: int = 0) -> Column:
+def compile_schema(schema: dict, node: Column, path: Column) -> Column:
     """Expression giving the array of failing paths of ``node`` (a variant) under ``schema``."""
-    if depth > 32:
-        raise ValueError("JSON Schema nests too deeply")
     kind = variant_kind(node)
     checks: list[Column] = []
     props = schema.get("properties") or {}
     for key, sub in props.items():
         child = _member(node, key)
         child_path = F.concat(path, F.lit("." + key))
-        nested = compile_schema(sub, child, child_path, depth + 1)
+        nested = compile_schema(sub, child, child_path)
         checks.append(F.when((kind == "object") & child.isNotNull(), nested).otherwise(F.array().cast("array<string>")))
     for key in schema.get("required") or []:
         child = _member(node, key)
@@ -64,7 +61,7 @@ def compile_schema(schema: dict, node: Column, path: Column, depth: int = 0) ->
         elements = F.try_variant_get(node, "$", "array<variant>")
         per_element = F.transform(
             elements,
-            lambda e, i: compile_schema(items, e, F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), depth + 1),
+            lambda e, i: compile_schema(items, e, F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))),
         )
         checks.append(F.when(kind == "array", F.flatten(per_element)).otherwise(F.array().cast("array<string>")))
     inner = F.flatten(F.array(*checks)) if checks else F.array().cast("array<string>")
@@ -80,9 +77,7 @@ def compile_schema(schema: dict, node: Column, path: Column, depth: int = 0) ->
 
 def model_rules(models: DataFrame, name: str = "model_name", schema: str = "schema_json") -> dict[str, dict]:
     """Read the (small) rules table: model name -> parsed JSON Schema."""
-    rows = models.select(name, schema).limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} validation models")
+    rows = models.select(name, schema).collect()
     return {r[0]: json.loads(r[1]) for r in rows if r[0] is not None and r[1] is not None}
 
 
@@ -92,7 +87,10 @@ def validate_documents(docs: DataFrame, rules: dict[str, dict], model: str = "mo
     Both are NULL when the document names no known model. A body that is NULL,
     empty, not JSON or repeats a key gives ``[$]``.
     """
-    parsed = docs.withColumn("_doc", F.try_parse_json(F.col(body)))
+    # Read as the first of two elements: a body followed by anything else is not one document.
+    read = docs.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_MARK}"]'))))
+    alone = (F.try_variant_get("_all", "$[1]", "string") == _MARK) & F.try_variant_get("_all", "$[2]", "variant").isNull()
+    parsed = read.withColumn("_doc", F.when(alone, F.try_variant_get("_all", "$[0]", "variant"))).drop("_all")
     root = F.lit("$")
     per_model = F.lit(None).cast("array<string>")
     for name, schema in rules.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import two_decimals
 from tidepool.operators import delivery, quotes, windows
-from tidepool.operators.records import one_per_seq
+from tidepool.operators.records import keep_valid, one_per_seq
 from tidepool.runtime import job_dir, read_table, spread, use_utc
 from tidepool.schemas import ENVELOPE_COLUMNS
 
@@ -61,7 +61,7 @@ def buffer_delivery_objects(
     """Delivery object of each keyed quote record: per symbol, clock-aligned buffers split at ``max_bytes``."""
     keyed = quotes.extract_partition_keys(quote_records(spark, data_dir))
     records = one_per_seq(
-        keyed.where(F.col("symbol").isNotNull())
+        keep_valid(keyed.withColumn("_keyed", F.col("symbol").isNotNull()), "delivery-buffers", "_keyed")
         .select("seq", "arrival_ts", "symbol", (F.octet_length("data") + 1).alias("size"))
     )
     placed = delivery.buffer_objects(records, ["symbol"], seconds, max_bytes)

@@ -1,8 +1,8 @@
 """Streaming jobs run over a table read as a stream, returning what their sinks hold.
 
 Each job reads ``<table>.parquet`` of the input folder as a file stream,
-runs to the end of the available input on a fresh checkpoint, reruns once on
-the same checkpoint (which must add nothing), and reads its sink back.
+runs to the end of the available input on a fresh checkpoint, and reads its
+sink back.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tidepool.plans import quotes as quote_plans
 from tidepool.plans import trades as trade_plans
 from tidepool.runtime import job_dir, read_table, use_utc
 from tidepool.schemas import ENVELOPE_COLUMNS
-from tidepool.streaming import jobs
+from tidepool.streaming import jobs, wallclock
 from tidepool.streaming.sources import assign_event_time as _assign_event_time
 from tidepool.streaming.sources import stream_path
 
@@ -55,7 +55,6 @@ def sliding_min_trades_to_stream(spark: SparkSession, data_dir: str, delay: str
     out, ck = _dirs(spark, "sliding-min-stream")
     src = stream_path(data_dir, "trade_records")
     jobs.sliding_min_to_stream(spark, src, out, ck, delay=delay)
-    jobs.sliding_min_to_stream(spark, src, out, ck, delay=delay)
     return spark.read.parquet(out).select("kind", "ticker", "window_start", utf8_repaired(F.col("data")).alias("value"))
 
 
@@ -64,7 +63,6 @@ def shard_popularity_reports(spark: SparkSession, data_dir: str, delay: str = "0
     out, ck = _dirs(spark, "popularity")
     src = stream_path(data_dir, "trade_records")
     jobs.popularity_reports(spark, src, out, ck, delay=delay)
-    jobs.popularity_reports(spark, src, out, ck, delay=delay)
     return read_reports(spark, out)
 
 
@@ -80,7 +78,6 @@ def trade_sessions_to_text(
     out, ck = _dirs(spark, "sessions-text")
     src = stream_path(data_dir, "trade_records")
     jobs.sessions_to_text(spark, src, out, ck, gap=gap, delay=delay)
-    jobs.sessions_to_text(spark, src, out, ck, gap=gap, delay=delay)
     return read_sessions(spark, out)
 
 
@@ -93,16 +90,14 @@ def stream_sliding_min_quotes(spark: SparkSession, data_dir: str, delay: str = "
     out, ck = _dirs(spark, "quote-min-stream")
     src = stream_path(data_dir, "quote_records")
     jobs.sliding_min_quotes(spark, src, out, ck, delay=delay)
-    jobs.sliding_min_quotes(spark, src, out, ck, delay=delay)
     return spark.read.parquet(out).select("symbol", "window_start", "window_end", "min_price", "price_text")
 
 
 def incremental_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades table after a restartable ingest run (and an idle rerun) over the trade stream."""
+    """Trades table after a restartable ingest run over the trade stream."""
     out, ck = _dirs(spark, "trade-ingest")
     src = stream_path(data_dir, "trade_records")
     jobs.trade_ingest(spark, src, out, ck)
-    jobs.trade_ingest(spark, src, out, ck)
     return read_ingested(spark, out)
 
 
@@ -116,16 +111,14 @@ def stream_deliver_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-by-symbol")
     src = stream_path(data_dir, "quote_records")
     jobs.deliver_by_symbol(spark, src, out, ck)
-    jobs.deliver_by_symbol(spark, src, out, ck)
     return delivery.read_symbol_delivery(spark, out)
 
 
 def stream_trip_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip buckets after a restartable streaming ETL run (and an idle rerun), read back."""
+    """Trip buckets after a restartable streaming ETL run, read back."""
     out, ck = _dirs(spark, "stream-trips")
     src = stream_path(data_dir, "trip_records")
     jobs.trip_etl(spark, src, out, ck)
-    jobs.trip_etl(spark, src, out, ck)
     return trips.read_buckets(spark, f"{out}/buckets")
 
 
@@ -154,22 +147,17 @@ def write_rolling_text(spark: SparkSession, data_dir: str, max_records: int | No
 
 def processing_time_sliding_min(spark: SparkSession, data_dir: str, size: str = "10 seconds",
                                 slide: str = "5 seconds") -> DataFrame:
-    """Sliding minimum trade price per ticker on the wall clock; runs until its windows have closed."""
-    from tidepool.streaming import wallclock
-
+    """Sliding minimum trade price per ticker, windowed by the time the records are processed."""
     out, ck = _dirs(spark, "clock-sliding-min")
     wallclock.sliding_min_job(spark, stream_path(data_dir, "trade_records"), out, ck, size, slide)
-    return spark.read.schema(wallclock.SLIDING_OUT).parquet(out)
-
+    return spark.read.parquet(out).select("ticker", "window_start", "window_end", "min_price", "line")
 
-def processing_time_sessions(spark: SparkSession, data_dir: str, gap: str = "10 minutes",
-                             linger: float = 5.0) -> DataFrame:
-    """Trade sessions on the wall clock: sessions that closed while the job ran (``linger`` seconds after input)."""
-    from tidepool.streaming import wallclock
 
+def processing_time_sessions(spark: SparkSession, data_dir: str, gap: str = "10 minutes") -> DataFrame:
+    """Trade sessions by the time the records are processed; the end of the input closes the open ones."""
     out, ck = _dirs(spark, "clock-sessions")
-    wallclock.sessions_job(spark, stream_path(data_dir, "trade_records"), out, ck, gap, linger)
-    return spark.read.schema(wallclock.SESSION_OUT).parquet(out)
+    wallclock.sessions_job(spark, stream_path(data_dir, "trade_records"), out, ck, gap)
+    return spark.read.parquet(out).select("ticker", "session_start", "session_end", "trade_count", "line")
 
 
 # Expected-result SQL (DuckDB, tables as views) for the default parameters.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators import popularity, shards, trades, windows
+from tidepool.operators import popularity, quotes, shards, trades, windows
 from tidepool.operators.records import keep_valid, one_per_seq
 from tidepool.runtime import job_dir, read_table, use_utc
 from tidepool.schemas import ENVELOPE_COLUMNS
@@ -41,6 +41,46 @@ def valid_trades(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return one_per_seq(keep_valid(decoded, "trade-decoding").select(*_DECODED[:-2]))
 
 
+def minute_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price and shares traded, per ticker and minute of arrival.
+
+    A price of 0 stands for a missing one and is left out; retries under a new ``seq`` count as trades.
+    """
+    priced = valid_trades(spark, data_dir).where("price > 0")
+    place = F.struct("arrival_ts", "seq")
+    bars = priced.groupBy(F.col("tickerSymbol").alias("ticker"), F.window("arrival_ts", "1 minute").alias("w")).agg(
+        F.min(F.struct(place, "price")).alias("first"), F.max(F.struct(place, "price")).alias("last"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.count("*").alias("trades"),
+        F.sum(F.col("quantity").cast("decimal(28,0)")).alias("volume"))
+    return bars.select("ticker", F.col("w.start").alias("minute_start"), F.col("first.price").alias("open"), "high", "low",
+                       F.col("last.price").alias("close"), "trades", F.col("volume").cast("decimal(38,0)").alias("volume"))
+
+
+def trades_with_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trade beside the latest quote of its ticker at or before its arrival.
+
+    Trades and quotes meet per ticker and hour, so a busy ticker is spread over
+    its hours; each hour starts with the last quote of the hours before.
+    """
+    bought = valid_trades(spark, data_dir).select(
+        F.col("tickerSymbol").alias("ticker"), F.col("arrival_ts").alias("at"), "seq", "tradeType", "price", "quantity")
+    records = read_table(spark, data_dir, "quote_records").select(*ENVELOPE_COLUMNS)
+    quoted = one_per_seq(quotes.quote_prices(records).select(F.col("symbol").alias("ticker"), "arrival_ts", "seq", "price"))
+    quote = F.struct(F.col("arrival_ts").alias("ts"), "seq", "price").alias("quote")
+    hour = F.date_trunc("hour", "at").alias("hour")
+    offered = quoted.select("ticker", F.col("arrival_ts").alias("at"), quote).select("*", hour)
+    earlier = Window.partitionBy("ticker").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = offered.select("ticker", "hour", "quote").union(
+        bought.select("ticker", hour, F.lit(None).cast(offered.schema["quote"].dataType))).groupBy("ticker", "hour").agg(F.max("quote").alias("last"))
+    carried = hours.select("ticker", "hour", F.max("last").over(earlier).alias("quote")).where("quote is not null")
+    both = bought.select("*", hour).unionByName(
+        offered.unionByName(carried.withColumn("at", F.col("hour"))), allowMissingColumns=True)
+    so_far = Window.partitionBy("ticker", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("current", F.max("quote").over(so_far)).where("seq is not null")
+    return found.select("seq", "ticker", F.col("at").alias("trade_ts"), "tradeType", "price", "quantity",
+                        F.col("current.seq").alias("quote_seq"), F.col("current.ts").alias("quote_ts"), F.col("current.price").alias("quote_price"))
+
+
 def trade_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard: input rows, distinct records, and records valid or rejected under both decodings."""
     decoded = trades.decode_trades(trade_records(spark, data_dir), both=True)

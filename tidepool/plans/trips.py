@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import trips
@@ -64,6 +64,19 @@ def scan_trip_buckets(
     return read_trip_buckets(spark, f"{target}/buckets", locations, first_month, last_month)
 
 
+def monthly_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, distance and revenue per pickup location and month, from the trip buckets.
+
+    Of the rows of one trip only the latest counts. An id of 0 is an unreadable
+    one, so each of its rows is a trip of its own.
+    """
+    rows = trip_etl_to_buckets(spark, data_dir)
+    latest = rows.groupBy("trip_id", F.when(F.col("trip_id") == 0, F.col("seq")).alias("own")).agg(F.max(F.struct(
+        "arrival_ts", "seq", "pickup_location", "year", "month", "trip_distance", "total_amount")).alias("trip"))
+    return latest.select("trip.*").groupBy("pickup_location", "year", "month").agg(
+        F.count("*").alias("trips"), F.sum("trip_distance").alias("distance"), F.sum("total_amount").alias("revenue"))
+
+
 def read_trip_buckets(spark: SparkSession, path: str, locations, first_month, last_month) -> DataFrame:
     """Read trip buckets restricted to pickup locations and an inclusive month range."""
     ym = F.concat(F.col("year"), F.col("month"))
@@ -77,8 +90,7 @@ def trip_json_export(spark: SparkSession, data_dir: str, out: str | None = None)
     """Valid trips as compact 18-field JSON lines, written as text; returns seq and line."""
     target = out or job_dir(spark, "trip-json")
     lines = valid_trips(spark, data_dir).select("seq", trips.trip_json_line().alias("line"))
-    lines.select("line").write.mode("errorifexists").text(target)
-    return lines
+    return _decoded_once(lines, "trip-json-rows", target, F.col("line"))
 
 
 def trip_search_export(
@@ -87,5 +99,13 @@ def trip_search_export(
     """Valid trips as bulk-index text: an action line, then the document line, per trip."""
     target = out or job_dir(spark, "trip-search")
     docs = trips.search_documents(valid_trips(spark, data_dir), index, doc_type)
-    docs.select(F.concat_ws("\n", "action", "body").alias("value")).write.mode("errorifexists").text(target)
-    return docs
+    return _decoded_once(docs, "trip-search-rows", target, F.concat_ws("\n", "action", "body"))
+
+
+def _decoded_once(rows: DataFrame, name: str, target: str, line: Column) -> DataFrame:
+    """Write ``line`` of each row as text to ``target`` and return the rows, decoding the trips only once."""
+    path = job_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    made = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    made.select(line.alias("value")).write.mode("errorifexists").text(target)
+    return made

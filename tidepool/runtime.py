@@ -50,18 +50,19 @@ def shared_dir(spark: SparkSession) -> str:
     cluster session without one is refused, because a machine-local folder is
     not visible to other executors and would not survive their loss.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(_CHECKPOINT_CONF, None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="tidepool-")
         sc.setCheckpointDir(folder)
-        spark.conf.set(_CHECKPOINT_CONF, folder)
-        return folder
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "set spark.checkpoint.dir to a shared folder before running tidepool jobs"
     )

@@ -15,28 +15,9 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 # Trade as the producer sends it; the field order is also the JSON key order.
 TRADE_FIELDS = ["tickerSymbol", "tradeType", "price", "quantity", "id"]
 TRADE_SIDES = ["BUY", "SELL"]
-TRADE = T.StructType([
-    T.StructField("tickerSymbol", T.StringType()),
-    T.StructField("tradeType", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("id", T.LongType()),
-])
-
 # Quote payload keys (upper case, case-sensitive).
 QUOTE_FIELDS = ["TICKER_SYMBOL", "SECTOR", "CHANGE", "PRICE"]
-QUOTE = T.StructType([
-    T.StructField("CHANGE", T.DoubleType()),
-    T.StructField("PRICE", T.DoubleType()),
-    T.StructField("TICKER_SYMBOL", T.StringType()),
-    T.StructField("SECTOR", T.StringType()),
-])
 
-# Price record written by the Avro sliding-minimum job.
-PRICE_RECORD = T.StructType([
-    T.StructField("symbol", T.StringType(), False),
-    T.StructField("price", T.StringType(), False),
-])
 
 # Taxi trip: field name -> Spark type, in the trip record's declared order.
 TRIP_FIELD_TYPES = [
@@ -80,9 +61,3 @@ DELIVERY_RECORD = T.StructType([
     ])),
     T.StructField("data", T.StringType()),
 ])
-
-TRANSFORM_RESULT = T.StructType([
-    T.StructField("record_id", T.StringType()),
-    T.StructField("result", T.StringType()),
-    T.StructField("data", T.BinaryType()),
-])

@@ -65,7 +65,7 @@ def quote_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     Empty lines give no row; a line that is not a JSON object gives four NULLs;
     of two concatenated objects only the first is read.
     """
-    nonempty = lines.where(F.length(F.trim(F.col(text))) > 0)
+    nonempty = lines.where(F.length(text) > 0)
     parsed = nonempty.select(F.col("*"), json_fields(F.col(text), QUOTE_FIELDS).alias("_q"))
     parsed = parsed.select(F.col("*"), *[variant_schema(F.col("_q")[f]).alias(f"_s_{f}") for f in QUOTE_FIELDS])
 

@@ -3,12 +3,14 @@ checkpoint and returns the finished ``StreamingQuery`` (or queries).
 
 ``delay`` is the watermark's lateness allowance on ``arrival_ts``: windows,
 sessions and de-duplication state close once the largest arrival seen minus
-``delay`` passes them. Jobs without windows de-duplicate copies within
-``dedup_horizon`` of arrival time, which bounds their state.
+``delay`` passes them; records that come later are counted in a warning. Jobs
+without windows have no watermark: they take each record once by a ledger,
+however late it comes.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +22,10 @@ from tidepool.operators.records import keep_valid
 from tidepool.functions.text import two_decimals
 from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, quarantine_of
 from tidepool.schemas import ENVELOPE, TRIP_FIELDS
+from tidepool.streaming.ledger import each_record_once
 from tidepool.streaming.sources import after_marks, latest_marks, read_record_stream, replay_from
 
-DEDUP_HORIZON = "7 days"
+LOG = logging.getLogger(__name__)
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -42,12 +45,25 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(_CHANGELOG, "true")
 
 
+def rows_dropped_late(query: StreamingQuery) -> int:
+    """Rows that a query's windows left out because the watermark had passed them."""
+    return sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in (p.get("stateOperators") or []))
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, folders: list[str] | None = None) -> None:
+    """Write a micro-batch's rows, replacing those of an earlier attempt at it."""
+    (df.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*(folders or []), "batch").parquet(path))
+
+
 def run(writer: DataStreamWriter, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a query; with ``available_now`` (default) process all arrived input and wait for it to stop."""
     prefer_rocksdb_state(SparkSession.active())
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
+        if late := rows_dropped_late(q):
+            LOG.warning("%d rows came later than the lateness allowance and were left out; allow a longer delay", late)
         return q
     return writer.trigger(processingTime=processing_time or "5 seconds").start()
 
@@ -93,26 +109,34 @@ def copy_stream(spark: SparkSession, source: str, out: str, checkpoint: str, at:
 def sliding_min_to_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     size: str = "10 seconds", slide: str = "5 seconds", delay: str = "0 seconds",
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Forward each raw trade record and each closed window's minimum-price line to one output stream.
 
     Output rows are envelopes under partition key ``0`` with ``kind`` (raw or
     result), ``ticker`` and ``window_start``; results carry ``TICKER,12.34``
-    plus a newline. Undecodable records are forwarded raw and counted.
+    plus a newline. Undecodable records are forwarded raw and counted. The two
+    kinds have a query and a folder each, so that raw records are forwarded
+    however late they come.
     """
-    stream = read_record_stream(spark, source).withWatermark("arrival_ts", delay)
-    raw = stream.dropDuplicates(["seq", "arrival_ts"]).select(
-        F.lit("raw").alias("kind"), F.lit(None).cast("string").alias("ticker"),
-        F.lit(None).cast("timestamp").alias("window_start"), "seq", "data")
-    prices = keep_valid(trades.extract_prices(stream), "price-extraction")
+    def envelopes(rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit("0").alias("partition_key"), F.lit(0).alias("shard_id"), "seq",
+                           F.current_timestamp().alias("arrival_ts"), "data", "ticker", "window_start")
+
+    def forward(records: DataFrame, batch_id: int) -> None:
+        raw = records.select("seq", "data", F.lit(None).cast("string").alias("ticker"), F.lit(None).cast("timestamp").alias("window_start"))
+        _write_batch(envelopes(raw), f"{out}/kind=raw", batch_id)
+
+    def write_results(results: DataFrame, batch_id: int) -> None:
+        _write_batch(envelopes(results), f"{out}/kind=result", batch_id)
+
+    stream = read_record_stream(spark, source)
+    prices = keep_valid(trades.extract_prices(stream.withWatermark("arrival_ts", delay)), "price-extraction")
     mins = windows.sliding_min(prices, "ticker", "price", "arrival_ts", size, slide)
     results = mins.select(
-        F.lit("result").alias("kind"), "ticker", "window_start", F.lit(None).cast("bigint").alias("seq"),
+        "ticker", "window_start", F.lit(None).cast("bigint").alias("seq"),
         F.encode(F.concat(windows.price_line(F.col("ticker"), F.col("min_price")), F.lit("\n")), "UTF-8").alias("data"))
-    both = raw.unionByName(results).select(
-        F.lit("0").alias("partition_key"), F.lit(0).alias("shard_id"), "seq",
-        F.current_timestamp().alias("arrival_ts"), "data", "kind", "ticker", "window_start")
-    return run(_file_sink(both, out, checkpoint))
+    return [run(each_record_once(stream, f"{checkpoint}/raw", forward)),
+            run(results.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/results").foreachBatch(write_results))]
 
 
 def popularity_reports(
@@ -177,7 +201,7 @@ def write_rolling_text(lines: DataFrame, path: str, hour: Column, max_records: i
     if batch_id is not None:
         cols.append(F.lit(int(batch_id)).alias("batch"))
         parts.append("batch")
-    w = lines.select(*cols).write.mode("overwrite" if batch_id is not None else "errorifexists")
+    w = lines.select(*cols).hint("rebalance", *parts).write.mode("overwrite" if batch_id is not None else "errorifexists")
     w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
     if max_records:
         w = w.option("maxRecordsPerFile", int(max_records))
@@ -218,85 +242,64 @@ def sliding_min_quotes(
     return run(_file_sink(mins.withColumn("price_text", two_decimals(F.col("min_price"))), out, checkpoint))
 
 
-def trade_ingest(
-    spark: SparkSession, source: str, out: str, checkpoint: str, dedup_horizon: str = DEDUP_HORIZON,
-) -> StreamingQuery:
-    """Append newly arrived trades, decoded leniently, to ``out/trades``; rejects to ``out/quarantine``.
-
-    Each micro-batch replaces its own ``batch=`` folders, so a replay adds no duplicates.
-    """
-    records = distinct_records(read_record_stream(spark, source), dedup_horizon)
-    decoded = trades.decode_trades(records)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+def trade_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Append newly arrived trades, decoded leniently, to ``out/trades``; rejects to ``out/quarantine``."""
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        decoded = trades.decode_trades(records).persist()
         try:
-            good = batch.where("valid").select("seq", "shard_id", "arrival_ts", "tickerSymbol", "tradeType",
-                                               "price", "quantity", "id")
-            bad = batch.where(~F.col("valid")).select("seq", "shard_id", "arrival_ts", "data", F.col("error").alias("reason"))
-            for frame, name in ((good, "trades"), (bad, "quarantine")):
-                (frame.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/{name}"))
+            _write_batch(decoded.where("valid").select("seq", "shard_id", "arrival_ts", "tickerSymbol", "tradeType", "price", "quantity", "id"),
+                         f"{out}/trades", batch_id)
+            _write_batch(decoded.where("not valid").select("seq", "shard_id", "arrival_ts", "data", F.col("error").alias("reason")),
+                         f"{out}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
-    return run(decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    return run(each_record_once(read_record_stream(spark, source), checkpoint, write_batch))
 
 
 def deliver_by_symbol(
-    spark: SparkSession, source: str, out: str, checkpoint: str, dedup_horizon: str = DEDUP_HORIZON,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Land each micro-batch of quote records by date, minute and symbol; keyless records under errors/.
 
     Every landed folder ends in a ``batch=`` level that a re-executed batch
     replaces, so records land once however often a batch runs.
     """
-    records = distinct_records(read_record_stream(spark, source, max_files_per_trigger), dedup_horizon)
-    keyed = quotes.extract_partition_keys(records).select("seq", "arrival_ts", "symbol", "error", "data")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        keyed = quotes.extract_partition_keys(records).select(
+            "seq", "arrival_ts", "symbol", "error", "data", F.lit(int(batch_id)).alias("batch")).persist()
         try:
-            delivery.land_by_symbol(batch.withColumn("batch", F.lit(int(batch_id))), out, mode="overwrite", extra_folders=["batch"])
+            delivery.land_by_symbol(keyed, out, mode="overwrite", extra_folders=["batch"])
         finally:
-            batch.unpersist()
+            keyed.unpersist()
 
-    return run(keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    return run(each_record_once(read_record_stream(spark, source, max_files_per_trigger), checkpoint, write_batch))
 
 
-def trip_etl(
-    spark: SparkSession, source: str, out: str, checkpoint: str, dedup_horizon: str = DEDUP_HORIZON,
-) -> list[StreamingQuery]:
-    """Decode arriving trips and append them to location/year/month buckets; rejects to a quarantine.
-
-    Two queries on their own checkpoints share the source; each sink is Spark's
-    exactly-once file sink. No record is dropped for arriving late relative to
-    its trip, since the only watermark bounds copy de-duplication on arrival.
-    """
-    def decoded() -> DataFrame:
-        records = distinct_records(read_record_stream(spark, source), dedup_horizon)
-        return decode_trips(records)
+def trip_etl(spark: SparkSession, source: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Decode arriving trips once and append them to location/year/month buckets; rejects to a quarantine."""
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        decoded = decode_trips(records).persist()
+        try:
+            good = bucket_folders(decoded.where("valid").select("seq", "arrival_ts", *TRIP_FIELDS)).hint("rebalance", *BUCKET_FOLDERS).select(*BUCKET_COLUMNS)
+            _write_batch(good, f"{out}/buckets", batch_id, BUCKET_FOLDERS)
+            _write_batch(quarantine_of(decoded), f"{out}/quarantine", batch_id)
+        finally:
+            decoded.unpersist()
 
-    valid = keep_valid(decoded(), "trip-decoding").select("seq", "arrival_ts", *TRIP_FIELDS)
-    good = bucket_folders(valid).select(*BUCKET_COLUMNS)
-    q1 = run(_file_sink(good, f"{out}/buckets", f"{checkpoint}/buckets", partition_by=BUCKET_FOLDERS))
-    q2 = run(_file_sink(quarantine_of(decoded()), f"{out}/quarantine", f"{checkpoint}/quarantine"))
-    return [q1, q2]
+    return run(each_record_once(read_record_stream(spark, source), checkpoint, write_batch))
 
 
-def to_custom_sink(
-    spark: SparkSession, source: str, checkpoint: str, sink: Callable[[DataFrame, int], None],
-    dedup_horizon: str = DEDUP_HORIZON,
-) -> StreamingQuery:
+def to_custom_sink(spark: SparkSession, source: str, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Hand each micro-batch of valid trips to ``sink(batch_df, batch_id)``.
 
     The sink writes to an outside system; it should be idempotent per batch id,
     since a batch may run again after a failure.
     """
-    records = distinct_records(read_record_stream(spark, source), dedup_horizon)
-    valid = keep_valid(decode_trips(records), "trip-decoding").select("seq", "arrival_ts", *TRIP_FIELDS)
-    return run(valid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        sink(keep_valid(decode_trips(records), "trip-decoding").select("seq", "arrival_ts", *TRIP_FIELDS), batch_id)
+
+    return run(each_record_once(read_record_stream(spark, source), checkpoint, write_batch))
 
 
 def replay_latest(spark: SparkSession, source: str, out: str, checkpoint: str, marks: str) -> StreamingQuery:

@@ -12,8 +12,12 @@ from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
 
 def stream_path(data_dir: str, table: str) -> str:
-    """A streaming source path for the files of one table stored as ``<table>.parquet``."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+    """A streaming source path for one table stored as ``<table>.parquet``, a file or a folder.
+
+    A file stream takes a single file only by a pattern; this one matches
+    nothing but its name.
+    """
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,10 +60,9 @@ def latest_marks(spark: SparkSession, present: DataFrame, marks_path: str) -> Da
 def after_marks(df: DataFrame, marks: DataFrame) -> DataFrame:
     """Records whose ``seq`` is above their shard's start mark (all records of unmarked shards).
 
-    The marks table has one row per shard, a size bounded by the shard count,
-    so it is broadcast to the stream.
+    The marks table has one row per shard.
     """
-    joined = df.join(F.broadcast(marks), "shard_id", "left")
+    joined = df.join(marks, "shard_id", "left")
     return joined.where(F.col("start_seq").isNull() | (F.col("seq") > F.col("start_seq"))).select(*ENVELOPE_COLUMNS)
 
 

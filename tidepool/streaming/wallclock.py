@@ -1,16 +1,14 @@
-"""Wall-clock (processing-time) windows and sessions.
-
-Records are placed by the time their micro-batch is processed, not by a
-recorded time, and windows close when the clock passes their end even if no
-more data arrives. Spark's built-in windows close only when new data moves
-the watermark, so these jobs keep per-key state with ``applyInPandasWithState``
-and a processing-time timeout. Keys stream through the function in Arrow
-chunks; the state holds only per-window minimums, or the open session.
+"""Windows and sessions on the wall clock.
+
+Records are placed by the time their micro-batch runs, with Spark's own windows
+and sessions. These close when the watermark passes their end, which only data
+can move; rows of a second stream, the clock, move it while no records arrive.
+A bounded run ends with a clock row far enough ahead to close everything.
 """
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,133 +16,75 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import trades, windows
 from tidepool.operators.records import keep_valid
-from tidepool.streaming.jobs import DEDUP_HORIZON, distinct_records, prefer_rocksdb_state
+from tidepool.streaming.jobs import run
 from tidepool.streaming.sources import read_record_stream
 
-SLIDING_OUT = "ticker string, window_start timestamp, window_end timestamp, min_price double, line string"
-SLIDING_STATE = "starts array<bigint>, mins array<double>"
-SESSION_OUT = "ticker string, session_start timestamp, session_end timestamp, trade_count bigint, line string"
-SESSION_STATE = "first_ms bigint, last_ms bigint, trade_count bigint, line string"
+
+def on_the_clock(rows: DataFrame, clock: DataFrame) -> DataFrame:
+    """``rows`` with ``ts``, the time they are processed, together with the rows of ``clock (ts)``.
+
+    Clock rows are NULL in all other columns. A live job passes Spark's ``rate``
+    source as the clock.
+    """
+    return rows.withColumn("ts", F.current_timestamp()).unionByName(clock.select("ts"), allowMissingColumns=True).withWatermark("ts", "0 seconds")
 
 
-def sliding_min_by_clock(prices: DataFrame, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+def sliding_min_by_clock(prices: DataFrame, clock: DataFrame, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
     """Per ticker, the lowest price of each wall-clock sliding window, emitted when the clock passes its end."""
-    size_ms = windows.interval_micros(size) // 1000
-    slide_ms = windows.interval_micros(slide) // 1000
-    if size_ms <= 0 or slide_ms <= 0:
-        raise ValueError("window size and slide must be positive")
-
-    def step(key, chunks, state):
-        import pandas as pd
-
-        now = state.getCurrentProcessingTimeMs()
-        mins = dict(zip(*state.get)) if state.exists else {}
-        if not state.hasTimedOut:
-            first = (now // slide_ms) * slide_ms
-            starts = [s for s in range(first - size_ms + slide_ms, first + 1, slide_ms)]
-            for chunk in chunks:
-                low = float(chunk["price"].min())
-                for s in starts:
-                    mins[s] = min(mins.get(s, low), low)
-        closed = sorted(s for s in mins if s + size_ms <= now)
-        if closed:
-            rows = [(key[0], pd.Timestamp(s, unit="ms"), pd.Timestamp(s + size_ms, unit="ms"), mins[s],
-                     f"{key[0]},{mins[s]:.2f}") for s in closed]
-            for s in closed:
-                del mins[s]
-            yield pd.DataFrame(rows, columns=["ticker", "window_start", "window_end", "min_price", "line"])
-        if mins:
-            state.update((list(mins), list(mins.values())))
-            state.setTimeoutDuration(max(1, min(mins) + size_ms - now))
-        else:
-            state.remove()
-
-    return (prices.select("ticker", "price").groupBy("ticker")
-            .applyInPandasWithState(step, SLIDING_OUT, SLIDING_STATE, "append", "ProcessingTimeTimeout"))
-
-
-def sessions_by_clock(pieces: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    timed = on_the_clock(prices.select("ticker", "price"), clock)
+    mins = timed.groupBy("ticker", F.window("ts", size, slide).alias("w")).agg(F.min("price").alias("min_price")).where("min_price is not null")
+    return mins.select("ticker", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "min_price",
+                       windows.price_line(F.col("ticker"), F.col("min_price")).alias("line"))
+
+
+def sessions_by_clock(pieces: DataFrame, clock: DataFrame, gap: str = "10 minutes") -> DataFrame:
     """Per ticker, sessions that close after ``gap`` of wall-clock time without trades.
 
-    ``pieces`` holds ticker, arrival_ts, seq and piece; within a micro-batch the
-    pieces join in (arrival_ts, seq) order.
+    ``pieces`` holds ticker, arrival_ts, seq and piece. Pieces join in
+    (arrival_ts, seq) order, each record once.
     """
-    gap_ms = windows.interval_micros(gap) // 1000
-    if gap_ms <= 0:
+    if windows.interval_micros(gap) <= 0:
         raise ValueError("session gap must be positive")
+    timed = on_the_clock(pieces.select("ticker", "arrival_ts", "seq", "piece"), clock)
+    parts = F.sort_array(F.collect_set(F.when(F.col("piece").isNotNull(), F.struct("arrival_ts", "seq", "piece"))))
+    sessions = timed.groupBy("ticker", F.session_window("ts", gap).alias("s")).agg(parts.alias("parts")).where(F.size("parts") > 0)
+    return sessions.select(
+        "ticker", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        F.size("parts").cast("bigint").alias("trade_count"), F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("line"))
 
-    def step(key, chunks, state):
-        import pandas as pd
-
-        now = state.getCurrentProcessingTimeMs()
-        if state.hasTimedOut:
-            first, last, n, text = state.get
-            state.remove()
-            yield pd.DataFrame([(key[0], pd.Timestamp(first, unit="ms"), pd.Timestamp(last + gap_ms, unit="ms"),
-                                 n, text)], columns=["ticker", "session_start", "session_end", "trade_count", "line"])
-            return
-        first, last, n, text = state.get if state.exists else (now, now, 0, "")
-        parts = [c.sort_values(["arrival_ts", "seq"]) for c in chunks]
-        batch = pd.concat(parts) if parts else None
-        if batch is not None and len(batch):
-            batch = batch.sort_values(["arrival_ts", "seq"])
-            text += "".join(batch["piece"])
-            n += len(batch)
-            last = now
-        state.update((first, last, n, text))
-        state.setTimeoutDuration(gap_ms)
-
-    return (pieces.groupBy("ticker")
-            .applyInPandasWithState(step, SESSION_OUT, SESSION_STATE, "append", "ProcessingTimeTimeout"))
-
-
-def run_for(writer, seconds: float, timeout: float = 3600.0) -> StreamingQuery:
-    """Run a processing-time query until its input is consumed and ``seconds`` more have passed.
-
-    Processing-time timeouts keep the query running batches without data, so
-    completion is read from the query status rather than waited for.
-    """
-    prefer_rocksdb_state(SparkSession.active())
-    q = writer.trigger(processingTime="1 second").start()
-    try:
-        give_up = time.time() + timeout
-        while True:
-            if q.exception() is not None:
-                raise q.exception()
-            if q.lastProgress is not None and not q.status["isDataAvailable"]:
-                break
-            if time.time() > give_up:
-                raise TimeoutError("wall-clock job did not consume its input in time")
-            time.sleep(0.5)
-        time.sleep(seconds)
-        if q.exception() is not None:
-            raise q.exception()
-        settle = time.time() + 30
-        while q.status["isTriggerActive"] and time.time() < settle:
-            time.sleep(0.05)
-    finally:
-        q.stop()
-    return q
+
+def run_and_close(spark: SparkSession, build, out: str, checkpoint: str, ahead: str) -> StreamingQuery:
+    """Run ``build(clock)`` over all input there is, then move the clock ``ahead`` so that what is open closes."""
+    def move_clock(micros: int) -> None:
+        at = dt.datetime.now(dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        spark.createDataFrame([(at,)], "ts timestamp").coalesce(1).write.mode("append").parquet(f"{checkpoint}/clock")
+
+    def finish() -> StreamingQuery:
+        clock = spark.readStream.schema("ts timestamp").parquet(f"{checkpoint}/clock")
+        return run(build(clock).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/query").option("path", out))
+
+    move_clock(0)
+    finish()
+    move_clock(2 * windows.interval_micros(ahead))
+    return finish()
 
 
 def sliding_min_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    size: str = "10 seconds", slide: str = "5 seconds", linger: float | None = None) -> StreamingQuery:
-    """Wall-clock sliding minimum of trade prices; windows are appended as the clock closes them."""
-    prices = keep_valid(trades.extract_prices(read_record_stream(spark, source)), "price-extraction")
-    mins = sliding_min_by_clock(prices, size, slide)
-    writer = mins.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
-    wait = linger if linger is not None else (windows.interval_micros(size) + windows.interval_micros(slide)) / 1e6 + 2
-    return run_for(writer, wait)
-
-
-def sessions_job(spark: SparkSession, source: str, out: str, checkpoint: str, gap: str = "10 minutes",
-                 linger: float = 5.0, dedup_horizon: str = DEDUP_HORIZON) -> StreamingQuery:
-    """Wall-clock trade sessions: a ticker's session closes after ``gap`` without trades in real time."""
-    records = distinct_records(read_record_stream(spark, source), dedup_horizon)
-    valid = keep_valid(trades.decode_trades(records, strict=True), "strict-trade-decoding")
-    piece = F.concat(F.lit("$"), trades.trade_json(
-        F.col("tickerSymbol"), F.col("tradeType"), F.col("price"), F.col("quantity"), F.col("id")))
-    pieces = valid.select(F.col("tickerSymbol").alias("ticker"), "arrival_ts", "seq", piece.alias("piece"))
-    sessions = sessions_by_clock(pieces, gap)
-    writer = sessions.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
-    return run_for(writer, linger)
+                    size: str = "10 seconds", slide: str = "5 seconds") -> StreamingQuery:
+    """Wall-clock sliding minimum of trade prices over all input there is."""
+    def build(clock: DataFrame) -> DataFrame:
+        prices = keep_valid(trades.extract_prices(read_record_stream(spark, source)), "price-extraction")
+        return sliding_min_by_clock(prices, clock, size, slide)
+
+    return run_and_close(spark, build, out, checkpoint, size)
+
+
+def sessions_job(spark: SparkSession, source: str, out: str, checkpoint: str, gap: str = "10 minutes") -> StreamingQuery:
+    """Wall-clock trade sessions over all input there is; the end of the input closes the open ones."""
+    def build(clock: DataFrame) -> DataFrame:
+        valid = keep_valid(trades.decode_trades(read_record_stream(spark, source), strict=True), "strict-trade-decoding")
+        piece = F.concat(F.lit("$"), trades.trade_json(
+            F.col("tickerSymbol"), F.col("tradeType"), F.col("price"), F.col("quantity"), F.col("id")))
+        return sessions_by_clock(valid.select(F.col("tickerSymbol").alias("ticker"), "arrival_ts", "seq", piece.alias("piece")), clock, gap)
+
+    return run_and_close(spark, build, out, checkpoint, gap)
