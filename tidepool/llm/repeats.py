@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.rows import pack_rows, stored, text_key
+from tidepool.llm.rows import pack_rows, stored, text_key, with_fields
 from tidepool.runtime import read_table
 
 BLOCK = 1 << 18  # bytes worked on at once
@@ -247,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, q: int = 64) -> DataFrame
         F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     rows = pack_rows(docs).withColumns({"id": F.col("row.doc_id"), "key": text_key()})
     joined = rows.join(ranges, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
+    schema = with_fields(rows, "kept binary, n_bytes long, n_removed long, n_spans long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +256,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, q: int = 64) -> DataFrame
             kept, *counts = zip(*out) if out else ([],) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(kept, pa.binary()), *[pa.array(c, pa.int64()) for c in counts]],
-                ["row", "kept", "n_bytes", "n_removed", "n_spans"])
+                schema.names)
 
     return joined.select("row", "text", "ranges").mapInArrow(run, schema)
 
@@ -290,4 +290,4 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(
         F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     new = {"text": text, "n_chars": F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return found.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
+    return found.select(*[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns])

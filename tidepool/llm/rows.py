@@ -39,21 +39,25 @@ def unpack_rows(df: DataFrame) -> DataFrame:
     return df.select("row.*")
 
 
+def with_fields(rows: DataFrame, fields: str) -> StructType:
+    """The schema of ``row`` and then ``fields``."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(fields).fields])
+
+
 def add_columns(rows: DataFrame, setup: Callable[[], Callable[[list[str]], list]], fields: str) -> DataFrame:
     """``rows`` without their text, with ``fields`` that a function computes from each batch of texts.
 
     ``setup`` runs once per task and returns that function, which gives one
     list or array per field.
     """
-    added = StructType.fromDDL(fields)
-    schema = StructType([rows.schema["row"], *added.fields])
-    types = [to_arrow_type(f.dataType) for f in added]
+    schema = with_fields(rows, fields)
+    types = [to_arrow_type(f.dataType) for f in schema.fields[1:]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = setup()
         for batch in batches:
             columns = [pa.array(c, t) for c, t in zip(compute(batch.column("text").to_pylist()), types)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", *added.names])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], schema.names)
 
     return rows.select("row", "text").mapInArrow(run, schema)
 

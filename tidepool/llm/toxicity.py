@@ -32,23 +32,26 @@ def features(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in STEMS if len(word) > n]]
 
 
-def label_features(sample: list[tuple[str, int]], ratio: float, least: int) -> set[str]:
-    """Features that follow ``least`` different words in toxic documents, ``ratio`` times as often as in others.
+def label_features(sample: list[tuple[str, int]], ratio: float, least: float) -> set[str]:
+    """Features in a share ``least`` of toxic documents, 4 at least, and ``ratio`` times as often as in others.
 
-    Counting the different words before a feature, not its occurrences, keeps
-    a copied text from counting its words once per copy.
+    Documents count once for each word that comes before a feature where they
+    first use it, so copies of a text, and a long text, count a feature once.
     """
-    toxic, clean, n = Counter(), Counter(), Counter()
     seen: tuple[set, set] = (set(), set())
+    size = [0, 0]
     for text, label in sample:
         words = WORD.findall(text.lower())
-        n[label] += len(words)
-        seen[label].update(zip(["", *words], words))
-    for count, pairs in ((clean, seen[0]), (toxic, seen[1])):
-        for _, word in pairs:
-            count.update(features(word))
-    share = max(n[1], 1) / max(n[0], 1)
-    return {f for f, c in toxic.items() if c >= least and c > ratio * share * (clean[f] + 0.5)}
+        size[label] += len(words)
+        first: dict[str, str] = {}
+        for word, before in dict(zip(reversed(words), reversed(["", *words[:-1]]))).items():
+            for f in features(word):
+                first.setdefault(f, before)
+        seen[label].update(first.items())
+    clean, toxic = (Counter(f for f, _ in pairs) for pairs in seen)
+    share = max(size[1], 1) / max(size[0], 1)
+    enough = max(4, least * sum(label for _, label in sample))
+    return {f for f, c in toxic.items() if c >= enough and c > ratio * share * (clean[f] + 0.1)}
 
 
 def marginals(unary: np.ndarray, first: np.ndarray, transition: np.ndarray) -> np.ndarray:
@@ -169,7 +172,7 @@ def blocks(texts: list[str]) -> list[list[str]]:
     return out
 
 
-def train(sample: list[tuple[str, int]], ratio: float = 20, least: int = 6, window: int = 20, rounds: int = 60) -> Model:
+def train(sample: list[tuple[str, int]], ratio: float = 60, least: float = 0.01, window: int = 20, rounds: int = 60) -> Model:
     """Fit the field on windows around the labelled tokens, and the score on the whole sample texts.
 
     Without both labels in the sample every text scores the share of toxic ones.
