@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -28,13 +29,13 @@ def test_marginals_equal_those_of_all_taggings():
         at += n
 
 
-def held_out(spark, small, query, label):
-    marks = read_table(spark, small, "labels").select("doc_id", F.col(label).alias("label"))
-    return query(spark, small).where("held_out").join(marks, "doc_id").where("label is not null").collect()
+def held_out(spark, folder, query, label):
+    marks = read_table(spark, folder, "labels").select("doc_id", F.col(label).alias("label"))
+    return query(spark, folder).where("held_out").join(marks, "doc_id").where("label is not null").collect()
 
 
-def test_toxic_documents_are_found(spark, small):
-    rows = held_out(spark, small, toxicity.document_toxicity, "toxic")
+def test_toxic_documents_are_found(spark, data_root):
+    rows = held_out(spark, os.path.join(data_root, "sf0.1"), toxicity.document_toxicity, "toxic")
     assert np.mean([r.predicted == r.label for r in rows]) > 0.95
     assert all(r.spans for r in rows if r.predicted)
 

@@ -88,10 +88,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     marks = (labels.where(F.col("doc_id").isNotNull() & field(label).isNotNull())
              .groupBy(F.col("doc_id").alias("key")).agg(F.max(field(label)).cast("int").alias("label")))
     texts = docs.select(F.col("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    known = texts.join(marks, "key")
-    rows, chars = known.agg(F.count("*"), F.sum(F.length("text"))).first()
+    known = texts.select("key", F.length("text").alias("n")).join(marks, "key")
+    rows, chars = known.agg(F.count("*"), F.sum("n")).first()
     share = min(1.0, max_rows / max(rows, 1), max_chars / max(chars or 0, 1))
-    picked = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)).select("key", "label").distinct()
+    picked = texts.join(F.broadcast(chosen), "key")  # as many keys as the sample has texts
     return [(r.text, r.label) for r in picked.orderBy("key", "text").select("text", "label").toLocalIterator()]
 
 
