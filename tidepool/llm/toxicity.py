@@ -38,7 +38,8 @@ def label_features(sample: list[tuple[str, int]], ratio: float, least: float) ->
     Documents count once for each word that comes before a feature where they
     first use it, so copies of a text, and a long text, count a feature once.
     """
-    seen: tuple[set, set] = (set(), set())
+    seen: tuple[set[int], set[int]] = (set(), set())
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
     size = [0, 0]
     for text, label in sample:
         words = WORD.findall(text.lower())
@@ -47,8 +48,10 @@ def label_features(sample: list[tuple[str, int]], ratio: float, least: float) ->
         for word, before in dict(zip(reversed(words), reversed(["", *words[:-1]]))).items():
             for f in features(word):
                 first.setdefault(f, before)
-        seen[label].update(first.items())
-    clean, toxic = (Counter(f for f, _ in pairs) for pairs in seen)
+        new = {pair: f for f, before in first.items() if (pair := hash((f, before))) not in seen[label]}
+        seen[label].update(new)
+        counts[label].update(new.values())
+    clean, toxic = counts
     share = max(size[1], 1) / max(size[0], 1)
     enough = max(4, least * sum(label for _, label in sample))
     return {f for f, c in toxic.items() if c >= enough and c > ratio * share * (clean[f] + 0.1)}
@@ -243,7 +246,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return add_columns(pack_rows(docs), lambda: model.score, "score double, spans array<struct<start:int,end:int,p:double>>")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, max_chars: int = 40_000_000) -> Model:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_chars: int = 40_000_000) -> Model:
     """A model from at most about ``max_rows`` labelled documents of ``max_chars`` characters."""
     return train(labelled_sample(docs, labels, "toxic", max_rows, max_chars))
 
