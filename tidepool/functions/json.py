@@ -27,18 +27,20 @@ _STRICT_JSON = {
 }
 
 
-def json_fields(text: Column, names: list[str]) -> Column:
-    """Parse ``text`` as a JSON object into a struct of variant fields ``names``.
+def json_fields(text: str, names: list[str]) -> str:
+    """SQL that parses the column ``text`` as a JSON object into a struct of variant fields ``names``.
 
     The struct also carries ``_corrupt_record`` (the raw text when it is not a
-    JSON object). Empty or blank text gives a NULL struct.
+    JSON object). Empty or blank text gives a NULL struct. It is SQL text so
+    that views can hold it.
     """
     ddl = ", ".join(f"`{n}` VARIANT" for n in names) + f", `{_CORRUPT}` STRING"
-    return F.from_json(text, ddl, _STRICT_JSON)
+    options = ", ".join(f"'{k}', '{v}'" for k, v in _STRICT_JSON.items())
+    return f"from_json({text}, '{ddl}', map({options}))"
 
 
 def json_document(text: Column, names: list[str]) -> Column:
-    """Like :func:`json_fields`, but NULL unless ``text`` is one JSON object and nothing else.
+    """A struct of variant fields ``names``, NULL unless ``text`` is one JSON object and nothing else.
 
     The parser stops after the first value. The text is therefore read as the
     first element of an array that ends with a mark of its own: text after the

@@ -154,6 +154,16 @@ def read_landed_text(spark: SparkSession, path: str, folders: list[str]) -> Data
     return spark.read.schema(ddl).text(path)
 
 
+SYMBOL_FOLDERS = ["date", "time", "symbol", "object"]
+
+
+def cut_by_symbol(with_key: DataFrame, max_bytes: int, carry: list[str], extra: list[str]) -> DataFrame:
+    """Records with a symbol, placed in the folders of their delivery object: ``carry`` and ``object_ts`` stay."""
+    good = with_key.select("seq", "arrival_ts", "symbol", *carry, *extra, (F.octet_length("data") + 1).alias("size"))
+    placed = buffer_objects(good, ["symbol"] + extra, 60, max_bytes)
+    return placed.select(*carry, *minute_folders(F.col("object_ts")), "symbol", F.col("object_no").alias("object"), *extra, "object_ts")
+
+
 def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1024, mode: str = "errorifexists",
                    extra_folders: list[str] | None = None) -> None:
     """Land keyed quote records (``extract_partition_keys`` output, one row per record).
@@ -163,16 +173,10 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``.
     """
     extra = extra_folders or []
-    has_key = F.coalesce(F.col("symbol").isNotNull() & (F.length("symbol") > 0), F.lit(False))
-    with_key, without_key = split_valid(keyed.withColumn("_has_key", has_key), "partition-keys", "_has_key")
-    good = with_key.select(
-        "seq", "arrival_ts", "symbol", "data", *extra, (F.octet_length("data") + 1).alias("size"))
-    placed = buffer_objects(good, ["symbol"] + extra, 60, max_bytes)
-    lines = placed.select(
-        payload_line(F.col("data")).alias("line"),
-        *minute_folders(F.col("object_ts")), "symbol", "object_no", *extra)
-    folders = ["date", "time", "symbol", "object"] + extra
-    (lines.withColumnRenamed("object_no", "object").repartition(*folders).select("line", *folders)
+    with_key, without_key = split_keyed(keyed)
+    folders = SYMBOL_FOLDERS + extra
+    (cut_by_symbol(with_key, max_bytes, ["data"], extra).repartition(*folders)
+     .select(payload_line(F.col("data")).alias("line"), *folders)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
     errors = without_key.select("seq", "arrival_ts", "data", "error", *extra,
                                           *minute_folders(F.col("arrival_ts")))
@@ -180,6 +184,26 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
      .partitionBy("date", "time", *extra).parquet(f"{target}/errors"))
 
 
+def split_keyed(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records with a non-empty symbol, the others)."""
+    has_key = F.coalesce(F.length("symbol") > 0, F.lit(False))
+    return split_valid(keyed.withColumn("_has_key", has_key), "partition-keys", "_has_key")
+
+
+def symbol_manifest(keyed: DataFrame, target: str, max_bytes: int) -> DataFrame:
+    """One row per object that :func:`land_by_symbol` landed from ``keyed``, with its lines and file size.
+
+    Lines and sizes are those of the files; the oldest arrival comes from the cut.
+    """
+    cut = (cut_by_symbol(split_keyed(keyed)[0], max_bytes, [], []).groupBy(*SYMBOL_FOLDERS)
+           .agg(F.min("object_ts").alias("object_ts")))
+    files = keyed.sparkSession.read.schema("value string, date string, time string, symbol string, object int").option("lineSep", "\n").text(f"{target}/data")
+    sizes = (files.select(*SYMBOL_FOLDERS, F.col("_metadata.file_size").alias("size")).groupBy(*SYMBOL_FOLDERS)
+             .agg(F.count("*").alias("lines"), F.max("size").alias("bytes")))
+    return sizes.join(cut, SYMBOL_FOLDERS).select(
+        "date", "time", "symbol", F.col("object").alias("object_no"), "object_ts", "lines", "bytes")
+
+
 def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
     """Landed symbol delivery read back: kind, date, time, symbol and payload text."""
     data = read_landed_text(spark, f"{target}/data", ["date", "time", "symbol"]).select(

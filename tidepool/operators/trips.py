@@ -44,8 +44,12 @@ def _field(name: str, kind: str) -> Column:
     return text
 
 
-def decode_trips(df: DataFrame, data: str = "data") -> DataFrame:
-    """Decode trip payloads; adds the 20 trip fields (NULL when rejected), ``valid`` and ``error``."""
+def decode_trips(df: DataFrame, data: str = "data", blame: bool = False) -> DataFrame:
+    """Decode trip payloads; adds the 20 trip fields (NULL when rejected), ``valid`` and ``error``.
+
+    With ``blame``, ``at_fault`` names the first field, in the record's order,
+    that rejects it, or ``payload``.
+    """
     out = spread(df).select(F.col("*"), utf8_or_null(F.col(data)).alias("_text"))
     out = out.select(F.col("*"), json_document(F.col("_text"), TRIP_FIELDS).alias(_P))
     out = with_kinds(out, _P, TRIP_FIELDS)
@@ -60,12 +64,18 @@ def decode_trips(df: DataFrame, data: str = "data") -> DataFrame:
         .when(F.col("_v_pickup_datetime").isNull(), F.lit("pickup_datetime is not an ISO-8601 instant"))
         .when(F.col("_v_dropoff_datetime").isNull(), F.lit("dropoff_datetime is not an ISO-8601 instant"))
     )
-    staged = values.select(*df.columns, *[F.col(f"_v_{n}") for n in TRIP_FIELDS], error.alias("error"))
+    bad = {n: F.col(f"_kind_{n}") == "missing" for n in TRIP_REQUIRED}
+    for n in ("pickup_datetime", "dropoff_datetime"):
+        bad[n] = F.col(f"_v_{n}").isNull()
+    at_fault = F.when(F.col("_text").isNull() | ~F.col("_obj"), F.lit("payload")).otherwise(
+        F.coalesce(*[F.when(is_bad, F.lit(n)) for n, is_bad in bad.items()]))
+    extra = [at_fault.alias("at_fault")] if blame else []
+    staged = values.select(*df.columns, *[F.col(f"_v_{n}") for n in TRIP_FIELDS], error.alias("error"), *extra)
     ok = F.col("error").isNull()
     return staged.select(
         *df.columns,
         *[F.when(ok, F.col(f"_v_{n}")).alias(n) for n in TRIP_FIELDS],
-        ok.alias("valid"), "error",
+        ok.alias("valid"), "error", *(["at_fault"] if blame else []),
     )
 
 
@@ -90,17 +100,31 @@ def trip_json_line(prefix: str = "") -> Column:
     return compact_json_text(fields)
 
 
-def search_documents(trips: DataFrame, index: str, doc_type: str) -> DataFrame:
-    """Bulk-index lines per trip: an index action with no document id, then the document.
+def document_body() -> Column:
+    """A trip as a search document: JSON of all 20 fields, times as epoch milliseconds."""
+    fields = [(F.unix_millis(F.col(n)) if t == "timestamp" else F.col(n)).alias(n) for n, t in TRIP_FIELD_TYPES]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def latest_documents(trips: DataFrame) -> DataFrame:
+    """One search document per trip: ``doc_id``, ``arrival_ts``, ``seq`` and ``body`` of its latest record.
 
-    The document holds all 20 trip fields, times as epoch milliseconds.
+    A trip id of 0 is an unreadable one, so each of its records is a document of its own.
     """
+    doc_id = F.when(F.col("trip_id") == 0, F.concat(F.lit("0-"), F.col("seq"))).otherwise(F.col("trip_id").cast("string"))
+    return newest_documents(trips.select(doc_id.alias("doc_id"), "arrival_ts", "seq", document_body().alias("body")))
+
+
+def newest_documents(documents: DataFrame) -> DataFrame:
+    """The version of each document that is latest in (arrival_ts, seq) order."""
+    return (documents.groupBy("doc_id").agg(F.max(F.struct("arrival_ts", "seq", "body")).alias("d"))
+            .select("doc_id", "d.*"))
+
+
+def search_documents(trips: DataFrame, index: str, doc_type: str) -> DataFrame:
+    """Bulk-index lines per trip: an index action with no document id, then the document."""
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.lit(doc_type).alias("_type")).alias("index")))
-    body_fields = [
-        (F.unix_millis(F.col(n)) if t == "timestamp" else F.col(n)).alias(n) for n, t in TRIP_FIELD_TYPES
-    ]
-    body = F.to_json(F.struct(*body_fields), {"ignoreNullFields": "false"})
-    return trips.select("seq", action.alias("action"), body.alias("body"))
+    return trips.select("seq", action.alias("action"), document_body().alias("body"))
 
 
 def bucket_folders(trips: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidepool.operators import retention
 from tidepool.runtime import job_dir, read_table, use_utc
@@ -32,6 +33,21 @@ def landed_quotes_table(spark: SparkSession, data_dir: str, database: str = "lan
     return landed.read_landed_quotes(spark, qualified)
 
 
+def daily_symbol_prices(spark: SparkSession, data_dir: str, database: str = "landing", table: str = "landed_quotes_daily",
+                        view: str = "quotes") -> DataFrame:
+    """Each symbol's quotes, lowest, highest and mean price per day, beside the mean of its previous day.
+
+    The quotes come from the typed view ``database.view``, which stays
+    registered for SQL users. Quotes without a symbol or price don't count.
+    """
+    qualified, _ = _landed_table(spark, data_dir, database, table)
+    quotes = spark.table(landed.register_quote_view(spark, database, view, qualified))
+    daily = (quotes.where("ticker_symbol IS NOT NULL AND price IS NOT NULL")
+             .groupBy(F.concat_ws("-", "year", "month", "day").alias("day"), F.col("ticker_symbol").alias("symbol"))
+             .agg(F.count("*").alias("quotes"), F.min("price").alias("low"), F.max("price").alias("high"), F.avg("price").alias("mean")))
+    return daily.withColumn("previous_mean", F.lag("mean").over(Window.partitionBy("symbol").orderBy("day")))
+
+
 def scan_landed_quotes(
     spark: SparkSession, data_dir: str, from_hour: str = "2024-03-04T00:00:00Z", to_hour: str = "2024-03-06T23:00:00Z",
     database: str = "landing", table: str = "landed_quotes_scan",

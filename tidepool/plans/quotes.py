@@ -86,9 +86,7 @@ def deliver_quotes_by_minute(spark: SparkSession, data_dir: str, out: str | None
 def deliver_quotes_by_symbol(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land quote records under date, minute and payload symbol folders; keyless records under errors/."""
     target = out or job_dir(spark, "quotes-by-symbol")
-    keyed = one_per_seq(quotes.extract_partition_keys(quote_records(spark, data_dir))
-                        .select("seq", "arrival_ts", "symbol", "error", "data"))
-    keyed.persist()
+    keyed = extract_partition_keys(spark, data_dir).persist()
     try:
         delivery.land_by_symbol(keyed, target)
     finally:
@@ -96,6 +94,21 @@ def deliver_quotes_by_symbol(spark: SparkSession, data_dir: str, out: str | None
     return delivery.read_symbol_delivery(spark, target)
 
 
+def delivery_manifest(spark: SparkSession, data_dir: str, max_bytes: int = 64 * 1024 * 1024, out: str | None = None) -> DataFrame:
+    """Land quotes by symbol in objects of at most about ``max_bytes`` and list the objects for their loaders.
+
+    The list is saved beside the objects, under ``manifest/``.
+    """
+    target = out or job_dir(spark, "quote-objects")
+    keyed = extract_partition_keys(spark, data_dir).persist()
+    try:
+        delivery.land_by_symbol(keyed, target, max_bytes)
+        delivery.symbol_manifest(keyed, target, max_bytes).write.parquet(f"{target}/manifest")
+    finally:
+        keyed.unpersist()
+    return spark.read.parquet(f"{target}/manifest")
+
+
 # Expected-result SQL (DuckDB, tables as views): closed-form 10 s / 5 s sliding minimum over quote payloads.
 QUOTE_SLIDING_MIN_SQL = """
 WITH texts AS (

@@ -137,6 +137,26 @@ def index_with_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "action", "body")
 
 
+def document_store(path: str):
+    """A sink that keeps every batch's documents under ``path``, replacing the batch's folder on replay."""
+    def sink(documents: DataFrame, batch_id: int) -> None:
+        documents.write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
+    return sink
+
+
+def stored_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The highest version of each document in a :func:`document_store`."""
+    return trips.newest_documents(spark.read.parquet(path))
+
+
+def sync_trip_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index after a run over the trip stream: one document per trip, its latest record."""
+    out, ck = _dirs(spark, "trip-index")
+    jobs.sync_index(spark, stream_path(data_dir, "trip_records"), ck, document_store(out))
+    body = F.from_json("body", "pickup_datetime bigint, pickup_location_id int, total_amount double")
+    return stored_documents(spark, out).select("doc_id", "seq", body.alias("body")).select("doc_id", "seq", "body.*")
+
+
 def write_rolling_text(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
     """Session payload lines written under hourly folders (at most ``max_records`` per file if set), read back."""
     out, _ = _dirs(spark, "rolling-text")

@@ -9,23 +9,21 @@ of another JSON type read as NULL.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import json_fields, kind_of, variant_schema, variant_text
-from tidepool.runtime import shared_dir
+from tidepool.functions.json import json_fields
 from tidepool.schemas import QUOTE_FIELDS
+from tidepool.sources.catalog import drop_own_registration, identifier
 
 HOUR_FOLDERS = ["year", "month", "day", "hour"]
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
-def _ident(name: str) -> str:
-    if not _NAME.match(name):
-        raise ValueError(f"not a valid database or table name: {name!r}")
-    return f"`{name}`"
+_NUMBER = "^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
+#: Quote columns as SQL over the parsed line ``_q``; a value of another JSON type is NULL.
+QUOTE_COLUMNS = [
+    f"CASE WHEN schema_of_variant(_q.{key}) RLIKE '{kind}' THEN try_variant_get(_q.{key}, '$', '{to}') END AS {name}"
+    for name, key, kind, to in [("change", "CHANGE", _NUMBER, "double"), ("price", "PRICE", _NUMBER, "double"),
+                                ("ticker_symbol", "TICKER_SYMBOL", "^STRING$", "string"), ("sector", "SECTOR", "^STRING$", "string")]]
+_VIEW_MARK = "tidepool.landed_quotes"
 
 
 def register_landed_table(spark: SparkSession, database: str, table: str, location: str) -> str:
@@ -33,10 +31,10 @@ def register_landed_table(spark: SparkSession, database: str, table: str, locati
 
     Returns the qualified table name.
     """
-    qualified = f"{_ident(database)}.{_ident(table)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
+    qualified = f"{identifier(database)}.{identifier(table)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
     if spark.catalog.tableExists(f"{database}.{table}"):
-        _drop_own_registration(spark, qualified)
+        drop_own_registration(spark, qualified)
     spark.sql(
         f"CREATE TABLE {qualified} (value STRING, year STRING, month STRING, day STRING, hour STRING) "
         f"USING text PARTITIONED BY (year, month, day, hour) LOCATION '{location}'"
@@ -45,41 +43,32 @@ def register_landed_table(spark: SparkSession, database: str, table: str, locati
     return qualified
 
 
-def _drop_own_registration(spark: SparkSession, qualified: str) -> None:
-    """Unregister an earlier landed table of this library; refuse any other table of that name.
-
-    Only an external table located under this library's folder in the shared
-    checkpoint folder is dropped; dropping an external table keeps its files.
-    """
-    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
-    own_root = f"{shared_dir(spark)}/tidepool/"
-    location = (details.get("Location") or "").replace("file://", "").replace("file:", "")
-    if details.get("Type") != "EXTERNAL" or own_root.replace("file://", "").replace("file:", "") not in location:
-        raise ValueError(f"table {qualified} exists and was not registered by a landed-quote job; choose another name")
-    spark.sql(f"DROP TABLE {qualified}")
-
-
 def quote_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Quote fields of landed lines: change, price, ticker_symbol, sector.
 
     Empty lines give no row; a line that is not a JSON object gives four NULLs;
     of two concatenated objects only the first is read.
     """
-    nonempty = lines.where(F.length(text) > 0)
-    parsed = nonempty.select(F.col("*"), json_fields(F.col(text), QUOTE_FIELDS).alias("_q"))
-    parsed = parsed.select(F.col("*"), *[variant_schema(F.col("_q")[f]).alias(f"_s_{f}") for f in QUOTE_FIELDS])
+    keep = [c for c in lines.columns if c != text]
+    parsed = lines.where(F.length(text) > 0).selectExpr(*keep, f"{json_fields(text, QUOTE_FIELDS)} AS _q")
+    return parsed.selectExpr(*QUOTE_COLUMNS, *keep)
 
-    def typed(f: str, want: str):
-        v = F.col("_q")[f]
-        k = kind_of(v, F.col(f"_s_{f}"))
-        return F.when(k == want, F.try_variant_get(v, "$", "double") if want == "number" else variant_text(v))
 
-    keep = [c for c in lines.columns if c != text]
-    return parsed.select(
-        typed("CHANGE", "number").alias("change"), typed("PRICE", "number").alias("price"),
-        typed("TICKER_SYMBOL", "string").alias("ticker_symbol"), typed("SECTOR", "string").alias("sector"),
-        *keep,
-    )
+def register_quote_view(spark: SparkSession, database: str, view: str, table: str) -> str:
+    """Register typed quote columns over a landed text table, for SQL users to query by name.
+
+    ``table`` is a name that :func:`register_landed_table` returned. Only a view
+    that this function made is replaced. Returns the qualified view name.
+    """
+    qualified = f"{identifier(database)}.{identifier(view)}"
+    if spark.catalog.tableExists(f"{database}.{view}"):
+        if spark.sql(f"SHOW TBLPROPERTIES {qualified}").where(F.col("key") == _VIEW_MARK).isEmpty():
+            raise ValueError(f"{qualified} exists and is not a view of landed quotes; choose another name")
+        spark.sql(f"DROP VIEW {qualified}")
+    folders = ", ".join(HOUR_FOLDERS)
+    spark.sql(f"CREATE VIEW {qualified} TBLPROPERTIES ('{_VIEW_MARK}' = 'typed') AS SELECT {', '.join(QUOTE_COLUMNS)}, {folders} "
+              f"FROM (SELECT {json_fields('value', QUOTE_FIELDS)} AS _q, {folders} FROM {table} WHERE length(value) > 0)")
+    return qualified
 
 
 def read_landed_quotes(spark: SparkSession, table: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidepool.operators import delivery, popularity, quotes, trades, windows
 from tidepool.operators.records import keep_valid
 from tidepool.functions.text import two_decimals
-from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, quarantine_of
+from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, latest_documents, quarantine_of
 from tidepool.schemas import ENVELOPE, TRIP_FIELDS
 from tidepool.streaming.ledger import each_record_once
 from tidepool.streaming.sources import after_marks, latest_marks, read_record_stream, replay_from
@@ -302,6 +302,16 @@ def to_custom_sink(spark: SparkSession, source: str, checkpoint: str, sink: Call
     return run(each_record_once(read_record_stream(spark, source), checkpoint, write_batch))
 
 
+def sync_index(spark: SparkSession, source: str, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand each micro-batch's search documents, one per trip, to ``sink(documents, batch_id)``.
+
+    Documents carry ``doc_id``, their version (``arrival_ts``, ``seq``) and
+    ``body``. Trips may be sent again late, so the store behind the sink must
+    keep a document's highest version, whichever comes last.
+    """
+    return to_custom_sink(spark, source, checkpoint, lambda trips, batch_id: sink(latest_documents(trips), batch_id))
+
+
 def replay_latest(spark: SparkSession, source: str, out: str, checkpoint: str, marks: str) -> StreamingQuery:
     """Read only records added to each shard after the job first started.
 
