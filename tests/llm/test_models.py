@@ -79,6 +79,15 @@ def test_strings_that_pages_of_a_host_repeat_are_removed():
     assert unique_runs(pages, 8, 3) == [["a story of ships and sea"], ["another story"], ["a third one", "end"]]
 
 
+def test_named_texts_lose_only_what_most_pages_hold():
+    notice, quote = "all goods ship within two days of order", "so it was said by all who were there"
+    pages = [[f"story {i} " + " ".join(f"w{i}x{j}" for j in range(20)), quote if i < 4 else f"end {i}", notice] for i in range(12)]
+    copies = [[" ".join(notice.split() + [f"copy{i}"])] for i in range(3)]
+    got = unique_runs(pages + pages[:2] + copies, 8, 3, [True] * 17)
+    assert got == [blocks[:2] for blocks in pages + pages[:2]] + copies
+    assert unique_runs(pages[:5], 8, 3, [True] * 5) == pages[:5]
+
+
 def test_rules_and_trees(spark):
     urls = {"http://a.example.org/en/12": ("block", "example.org/en/1"), "https://EXAMPLE.org/es/?q": ("block", "example.org/es/"),
             "ftp://x.org/a": ("allow", "org/"), "http://x.org": ("?", None), "http://xorg/": ("?", None), "http://a.com/fr/1#x": ("allow", "com/fr/"),

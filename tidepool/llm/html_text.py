@@ -1,10 +1,15 @@
 """Extract the main text of web pages.
 
-Markup decides where it can: text in an ``article`` or ``main`` element is the
-page's text, and menus, footers, forms, adverts or comments are not. On pages
-without such an element, what is left is compared with other pages of the
-host: their token streams are laid end to end, a suffix array finds long
-strings that several pages repeat, and only what no such string covers stays.
+Markup that names menus, footers, forms, adverts or comments rules them out,
+and an ``article`` or ``main`` element bounds the text. What is left of every
+page is compared with other pages of its host: their token streams are laid
+end to end, a suffix array finds long strings that differing pages repeat, and
+only what no such string covers stays.
+
+Articles quote each other and are published more than once. So on a page whose
+text markup names, only a string that most pages of the host hold is
+boilerplate, and a page that consists mainly of such strings is a copy of an
+article and stays whole.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.rows import stored
+from tidepool.llm.rows import sent_if_small
 from tidepool.llm.url_filter import host_of
 from tidepool.runtime import read_table
 
@@ -36,6 +41,9 @@ MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadc
          "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 SHARD = 500  # pages of a host whose streams are compared together
+SHARD_CHARS = 8_000_000  # and their html, about
+COMMON = 10  # pages that must hold a string before it is taken from a text that markup names
+HOSTS = 1_000_000  # rows of host sizes that are broadcast at most
 
 
 class Blocks(HTMLParser):
@@ -102,8 +110,8 @@ def read_blocks(html: str) -> tuple[bool, list[str]]:
     return parser.scoped, [text for scope, text in parser.found if scope or not parser.scoped]
 
 
-def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int, least: int) -> np.ndarray:
-    """True for each token that a string of ``length`` tokens covers which ``least`` different pages hold.
+def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int, least: np.ndarray) -> np.ndarray:
+    """True for each token that a string of ``length`` tokens covers which enough pages hold: ``least``, given per page.
 
     ``tokens`` and ``pages`` describe the streams end to end. Suffixes are
     ranked by ever longer prefixes until these have ``length`` tokens.
@@ -123,38 +131,50 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int, least: i
     first = np.append(True, (r[1:] != r[:-1]) | (p[1:] != p[:-1]))[:len(r)]
     spread = np.bincount(r[first], minlength=n)
     hit = np.zeros(n + 1, np.int64)
-    at = start[whole][spread[rank[whole]] >= least]
+    at = start[whole][spread[rank[whole]] >= least[pages[whole]]]
     hit[at] += 1
     np.add.at(hit, at + length, -1)
     return hit.cumsum()[:n] > 0
 
 
-def unique_runs(pages: list[list[str]], length: int, least: int) -> list[list[str]]:
-    """The blocks of one host's pages without the tokens that several pages repeat."""
-    split = [[block.split() for block in blocks] for blocks in pages]
+def unique_runs(pages: list[list[str]], length: int, least: int, named: list[bool] | None = None) -> list[list[str]]:
+    """The blocks of one host's pages without the tokens that differing pages repeat.
+
+    Pages of equal blocks count as one. ``named`` marks pages whose text markup names.
+    """
+    at_page: dict[tuple[bool, ...], int] = {}
+    places = [at_page.setdefault((name, *blocks), len(at_page)) for name, blocks in zip(named or [False] * len(pages), pages)]
+    if len(at_page) < least:
+        return pages
+    vouched = np.array([key[0] for key in at_page])
+    split = [[block.split(" ") for block in key[1:]] for key in at_page]
     ids: dict[str, int] = {}
     tokens = np.array([ids.setdefault(t, len(ids)) for blocks in split for words in blocks for t in words], np.int64)
     owner = np.repeat(np.arange(len(split)), [sum(map(len, blocks)) for blocks in split])
-    gone, at, out = repeated_tokens(tokens, owner, length, least).tolist(), 0, []
-    for blocks in split:
-        kept = []
-        for words in blocks:
-            if left := " ".join(w for w, g in zip(words, gone[at:at + len(words)]) if not g):
-                kept.append(left)
-            at += len(words)
+    gone = repeated_tokens(tokens, owner, length, np.where(vouched, max(COMMON, len(split) // 2 + 1), least))
+    share = np.bincount(owner, gone, len(split)) / np.maximum(np.bincount(owner, minlength=len(split)), 1)
+    gone &= ~(vouched & (share > 0.5))[owner]
+    touched, at, out = np.bincount(owner, gone, len(split)) > 0, 0, []
+    for key, blocks, cut in zip(at_page, split, touched):
+        kept, size = list(key[1:]), sum(map(len, blocks))
+        if cut:
+            left = iter((~gone[at:at + size]).tolist())
+            kept = [text for words in blocks if (text := " ".join([w for w in words if next(left)]))]
         out.append(kept)
-    return out
+        at += size
+    return [out[i] for i in places]
 
 
 def main_text(pages: DataFrame, length: int = 8, least: int = 3) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page, the blocks of its main text joined by line breaks.
 
-    Where markup doesn't name the text, strings of ``length`` tokens that
-    ``least`` pages of the host hold are removed. Hosts of many pages are
-    compared in parts. NULL html gives an empty text.
+    Strings of ``length`` tokens that ``least`` differing pages of the host
+    hold are removed; where markup names the text, most of its pages must hold
+    them. Hosts of many pages are compared in parts. NULL html gives an empty text.
     """
     kinds = dict(pages.dtypes)
-    schema = f"page_id {kinds['page_id']}, url {kinds['url']}, host string, named boolean, blocks array<string>"
+    keys = f"page_id {kinds['page_id']}, url {kinds['url']}"
+    schema = f"{keys}, host string, part long, named boolean, blocks array<string>"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,21 +184,18 @@ def main_text(pages: DataFrame, length: int = 8, least: int = 3) -> DataFrame:
                 named.append(scoped)
                 blocks.append(found)
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("page_id", "url", "host")], pa.array(named, pa.bool_()), pa.array(blocks, pa.list_(pa.string()))],
-                ["page_id", "url", "host", "named", "blocks"])
+                [*[batch.column(c) for c in ("page_id", "url", "host", "part")], pa.array(named, pa.bool_()), pa.array(blocks, pa.list_(pa.string()))],
+                ["page_id", "url", "host", "part", "named", "blocks"])
 
     def compare(group: pa.Table) -> pa.Table:
-        kept = pa.array(unique_runs(group["blocks"].to_pylist(), length, least), pa.list_(pa.string()))
-        return group.select(["page_id", "url"]).append_column("blocks", kept)
-
-    parsed = stored(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-                    .mapInArrow(parse, schema), "pages")
-    open_ = parsed.where("not named and size(blocks) > 0")
-    parts = open_.groupBy("host").agg(F.ceil(F.count("*") / SHARD).alias("parts"))
-    dealt = open_.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
-    unique = dealt.groupBy("host", "part").applyInArrow(compare, f"page_id {kinds['page_id']}, url {kinds['url']}, blocks array<string>")
-    whole = parsed.where("named or size(blocks) = 0").select("page_id", "url", "blocks")
-    return whole.union(unique).select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+        kept = unique_runs(group["blocks"].to_pylist(), length, least, group["named"].to_pylist())
+        return group.select(["page_id", "url"]).append_column("text", pa.array(["\n".join(blocks) for blocks in kept], pa.string()))
+
+    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    parts = rows.groupBy("host").agg(F.ceil(F.greatest(F.count("*") / SHARD, F.sum(F.length("html")) / SHARD_CHARS)).alias("parts"))
+    dealt = rows.join(sent_if_small(parts, HOSTS), "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
+    return (dealt.select("page_id", "url", "host", "part", "html").mapInArrow(parse, schema)
+            .groupBy("host", "part").applyInArrow(compare, f"{keys}, text string"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
