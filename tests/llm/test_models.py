@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidepool.llm import class_lm, quality, toxicity, url_filter
+from tidepool.llm import class_lm, html_text, quality, toxicity, url_filter
 from tidepool.llm.html_text import read_blocks, unique_runs
 from tidepool.runtime import read_table
 
@@ -88,6 +88,20 @@ def test_named_texts_lose_only_what_most_pages_hold():
     assert unique_runs(pages[:5], 8, 3, [True] * 5) == pages[:5]
 
 
+def test_divided_hosts_lose_what_whole_hosts_lose(spark, monkeypatch):
+    rare, notice = "all goods ship within two days of order", "read more of this in our weekly letter today"
+    story = lambda i: " ".join(f"w{i}x{j}" for j in range(20))
+    plain = [f"<p>{story(i)}<p>{rare if i % 20 == 0 else f'end {i}'}" for i in range(60)]
+    named = [f"<article><p>{story(i)}<p>{notice if i % 3 else rare}</article>" for i in range(60)]
+    copies = [f"<p>{story('copy')}"] * 30
+    pages = [(f"http://{host}.org/{i}", html) for host, htmls in (("a", plain + copies), ("b", named), ("c", named + plain[:20])) for i, html in enumerate(htmls)]
+    table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    whole = {r.page_id: r.text for r in html_text.main_text(table).collect()}
+    monkeypatch.setattr(html_text, "SHARD", 6)
+    assert {r.page_id: r.text for r in html_text.main_text(table).collect()} == whole
+    assert whole[0] == story(0) and whole[60] == story("copy") and whole[91] == story(1) and rare in whole[90]
+
+
 def test_rules_and_trees(spark):
     urls = {"http://a.example.org/en/12": ("block", "example.org/en/1"), "https://EXAMPLE.org/es/?q": ("block", "example.org/es/"),
             "ftp://x.org/a": ("allow", "org/"), "http://x.org": ("?", None), "http://xorg/": ("?", None), "http://a.com/fr/1#x": ("allow", "com/fr/"),

@@ -10,6 +10,9 @@ Articles quote each other and are published more than once. So on a page whose
 text markup names, only a string that most pages of the host hold is
 boilerplate, and a page that consists mainly of such strings is a copy of an
 article and stays whole.
+
+Hosts of many pages are divided. Their parts count the pages that hold each
+string, and the sums over the host decide what is cut in every part.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.rows import sent_if_small
@@ -124,34 +128,85 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int, least: n
         later = np.append(rank[step:], np.full(min(step, n), -1))[:n]
         rank = np.unique(rank * (n + 1) + later + 1, return_inverse=True)[1].astype(np.int64)
         size += step
-    start = np.arange(n)
-    whole = (start + length <= n) & (pages[np.minimum(start + length - 1, n - 1)] == pages) if n else np.zeros(0, bool)
-    order = np.lexsort((pages[whole], rank[whole]))
-    r, p = rank[whole][order], pages[whole][order]
+    start = whole_strings(pages, length)
+    order = np.lexsort((pages[start], rank[start]))
+    r, p = rank[start][order], pages[start][order]
     first = np.append(True, (r[1:] != r[:-1]) | (p[1:] != p[:-1]))[:len(r)]
     spread = np.bincount(r[first], minlength=n)
+    return covered(start[spread[rank[start]] >= least[pages[start]]], length, n)
+
+
+def whole_strings(pages: np.ndarray, length: int) -> np.ndarray:
+    """Where strings of ``length`` tokens start that lie in one page."""
+    return np.flatnonzero(pages[:max(0, len(pages) - length + 1)] == pages[length - 1:])
+
+
+def covered(at: np.ndarray, length: int, n: int) -> np.ndarray:
+    """True for each of ``n`` tokens that a string of ``length`` tokens covers which starts in ``at``."""
     hit = np.zeros(n + 1, np.int64)
-    at = start[whole][spread[rank[whole]] >= least[pages[whole]]]
     hit[at] += 1
     np.add.at(hit, at + length, -1)
     return hit.cumsum()[:n] > 0
 
 
-def unique_runs(pages: list[list[str]], length: int, least: int, named: list[bool] | None = None) -> list[list[str]]:
+class TokenHashes(dict):
+    """A hash of each token asked for, the same in every process."""
+
+    def __missing__(self, token: str) -> int:
+        self[token] = found = xxhash.xxh64_intdigest(token)
+        return found
+
+
+def hashed_strings(split: list[list[list[str]]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(start, page, hash)`` of each string of ``length`` tokens in pages of blocks of words, laid end to end."""
+    ids = TokenHashes()
+    tokens = np.array([ids[t] for blocks in split for words in blocks for t in words], np.uint64)
+    owner = np.repeat(np.arange(len(split)), [sum(map(len, blocks)) for blocks in split])
+    start = whole_strings(owner, length)
+    out = np.zeros(len(start), np.uint64)
+    for k in range(length):
+        out = (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + tokens[start + k]
+    return start, owner[start], out.view(np.int64)
+
+
+def page_key(named: bool, blocks: list[str]) -> int:
+    """A hash that pages of equal blocks share."""
+    return xxhash.xxh64_intdigest("\n".join([str(named), *blocks])) - 2**63
+
+
+def count_holders(pages: dict[int, list[str]], own: set[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each string in ``pages``, given by key, and how many pages in ``own`` hold it."""
+    _, page, strings = hashed_strings([[block.split(" ") for block in blocks] for blocks in pages.values()], length)
+    order = np.lexsort((page, strings))
+    strings, page = strings[order], page[order]
+    new = np.append(True, strings[1:] != strings[:-1])[:len(strings)]
+    first = new | np.append(True, page[1:] != page[:-1])[:len(strings)]
+    counted = first & np.array([key in own for key in pages], bool)[page]
+    return strings[new], np.bincount(new.cumsum() - 1, counted, int(new.sum())).astype(np.int64)
+
+
+def unique_runs(pages: list[list[str]], length: int, least: int, named: list[bool] | None = None,
+                shared: tuple[np.ndarray, np.ndarray] | None = None) -> list[list[str]]:
     """The blocks of one host's pages without the tokens that differing pages repeat.
 
     Pages of equal blocks count as one. ``named`` marks pages whose text markup names.
+    For a part of a host, ``shared`` gives the hashes of the strings to cut from
+    such pages and from the others, as found over the whole host.
     """
     at_page: dict[tuple[bool, ...], int] = {}
     places = [at_page.setdefault((name, *blocks), len(at_page)) for name, blocks in zip(named or [False] * len(pages), pages)]
-    if len(at_page) < least:
+    if len(at_page) < least if shared is None else not any(map(len, shared)):
         return pages
     vouched = np.array([key[0] for key in at_page])
     split = [[block.split(" ") for block in key[1:]] for key in at_page]
-    ids: dict[str, int] = {}
-    tokens = np.array([ids.setdefault(t, len(ids)) for blocks in split for words in blocks for t in words], np.int64)
     owner = np.repeat(np.arange(len(split)), [sum(map(len, blocks)) for blocks in split])
-    gone = repeated_tokens(tokens, owner, length, np.where(vouched, max(COMMON, len(split) // 2 + 1), least))
+    if shared is None:
+        ids: dict[str, int] = {}
+        tokens = np.array([ids.setdefault(t, len(ids)) for blocks in split for words in blocks for t in words], np.int64)
+        gone = repeated_tokens(tokens, owner, length, np.where(vouched, max(COMMON, len(split) // 2 + 1), least))
+    else:
+        start, page, strings = hashed_strings(split, length)
+        gone = covered(start[np.where(vouched[page], np.isin(strings, shared[0]), np.isin(strings, shared[1]))], length, len(owner))
     share = np.bincount(owner, gone, len(split)) / np.maximum(np.bincount(owner, minlength=len(split)), 1)
     gone &= ~(vouched & (share > 0.5))[owner]
     touched, at, out = np.bincount(owner, gone, len(split)) > 0, 0, []
@@ -165,12 +220,83 @@ def unique_runs(pages: list[list[str]], length: int, least: int, named: list[boo
     return [out[i] for i in places]
 
 
+def compare_parts(pages: DataFrame, length: int, least: int, keys: str) -> DataFrame:
+    """The texts of hosts in several parts, without the strings that enough pages of all parts hold.
+
+    Equal pages may lie in several parts; the first of these counts them. Where
+    markup names the text of all pages, a string that most pages hold is held by
+    most pages of some part, so only such strings are counted over the host. All
+    steps read ``pages`` from one shuffle: they take whole rows of it, so that
+    Spark can use it again.
+    """
+    at = ["host", "part"]
+
+    def by_key(group: pa.Table) -> dict[int, tuple[bool, list[str]]]:
+        return {page_key(named, blocks): (named, blocks)
+                for named, blocks in zip(group["named"].to_pylist(), group["blocks"].to_pylist())}
+
+    def table(group: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
+        """``columns`` after the host and part of ``group``."""
+        n = len(next(iter(columns.values())))
+        place = {c: pa.array([group[c][0].as_py()] * n, group.schema.field(c).type) for c in at}
+        return pa.table({**place, **columns})
+
+    def list_pages(group: pa.Table) -> pa.Table:
+        found = by_key(group)
+        return table(group, {"page": pa.array(list(found), pa.int64()), "named": pa.array([named for named, _ in found.values()], pa.bool_())})
+
+    def count(group: pa.Table, about: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        own = set(about["own"][0].as_py()) if len(about) else set()
+        return count_holders({key: blocks for key, (_, blocks) in by_key(group).items()}, own, length)
+
+    def find_likely(group: pa.Table, about: pa.Table) -> pa.Table:
+        strings = np.zeros(0, np.int64)
+        if len(about) and about["all_named"][0].as_py():
+            strings, n = count(group, about)
+            strings = strings[2 * n > len(about["own"][0])]
+        return table(group, {"string": pa.array(strings)})
+
+    def count_asked(group: pa.Table, about: pa.Table) -> pa.Table:
+        asked = None if not about["all_named"][0].as_py() else about["asked"][0].as_py() or []
+        strings, n = (np.zeros(0, np.int64),) * 2 if asked == [] else count(group, about)
+        if asked:
+            wanted = np.isin(strings, np.array(asked, np.int64))
+            strings, n = strings[wanted], n[wanted]
+        return table(group, {"string": pa.array(strings), "n": pa.array(n), "differing": pa.array(np.full(len(n), about["differing"][0].as_py(), np.int64))})
+
+    def cut(group: pa.Table, common: pa.Table) -> pa.Table:
+        strings, most, enough = (common[c].to_numpy() for c in ("string", "most", "enough"))
+        kept = unique_runs(group["blocks"].to_pylist(), length, least, group["named"].to_pylist(), (strings[most], strings[enough]))
+        return with_text(group, kept)
+
+    groups = pages.groupBy(*at)
+    host, string = Window.partitionBy("host"), Window.partitionBy("host", "string")
+    listed = groups.applyInArrow(list_pages, "host string, part long, page long, named boolean")
+    counting = listed.groupBy("host", "page").agg(F.min("part").alias("first"), F.min("named").alias("named"), F.collect_set("part").alias("parts"))
+    about = (counting.select("host", "page", "first", "named", F.explode("parts").alias("part")).groupBy(*at)
+             .agg(F.collect_list(F.when(F.col("part") == F.col("first"), F.col("page"))).alias("own"), F.min("named").alias("named"))
+             .select(*at, "own", F.min("named").over(host).alias("all_named"), F.sum(F.size("own")).over(host).alias("differing")))
+    likely = (groups.cogroup(about.groupBy(*at)).applyInArrow(find_likely, "host string, part long, string long")
+              .groupBy("host").agg(F.collect_set("string").alias("asked")))
+    counts = groups.cogroup(about.join(likely, "host", "left").groupBy(*at)).applyInArrow(
+        count_asked, "host string, part long, string long, n long, differing long")
+    bar = F.greatest(F.lit(COMMON), F.floor(F.col("differing") / 2) + 1)
+    common = (counts.withColumn("n", F.sum("n").over(string)).where(F.col("n") >= min(least, COMMON))
+              .select(*at, "string", (F.col("n") >= bar).alias("most"), (F.col("n") >= least).alias("enough")))
+    return groups.cogroup(common.groupBy(*at)).applyInArrow(cut, f"{keys}, text string")
+
+
+def with_text(group: pa.Table, kept: list[list[str]]) -> pa.Table:
+    """The pages of ``group`` with the blocks that are ``kept`` of each."""
+    return group.select(["page_id", "url"]).append_column("text", pa.array(["\n".join(blocks) for blocks in kept], pa.string()))
+
+
 def main_text(pages: DataFrame, length: int = 8, least: int = 3) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page, the blocks of its main text joined by line breaks.
 
     Strings of ``length`` tokens that ``least`` differing pages of the host
     hold are removed; where markup names the text, most of its pages must hold
-    them. Hosts of many pages are compared in parts. NULL html gives an empty text.
+    them. NULL html gives an empty text.
     """
     kinds = dict(pages.dtypes)
     keys = f"page_id {kinds['page_id']}, url {kinds['url']}"
@@ -188,14 +314,15 @@ def main_text(pages: DataFrame, length: int = 8, least: int = 3) -> DataFrame:
                 ["page_id", "url", "host", "part", "named", "blocks"])
 
     def compare(group: pa.Table) -> pa.Table:
-        kept = unique_runs(group["blocks"].to_pylist(), length, least, group["named"].to_pylist())
-        return group.select(["page_id", "url"]).append_column("text", pa.array(["\n".join(blocks) for blocks in kept], pa.string()))
+        return with_text(group, unique_runs(group["blocks"].to_pylist(), length, least, group["named"].to_pylist()))
 
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     parts = rows.groupBy("host").agg(F.ceil(F.greatest(F.count("*") / SHARD, F.sum(F.length("html")) / SHARD_CHARS)).alias("parts"))
     dealt = rows.join(sent_if_small(parts, HOSTS), "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
-    return (dealt.select("page_id", "url", "host", "part", "html").mapInArrow(parse, schema)
-            .groupBy("host", "part").applyInArrow(compare, f"{keys}, text string"))
+    whole, divided = (dealt.where(which).select("page_id", "url", "host", "part", "html").mapInArrow(parse, schema)
+                      for which in ("parts <= 1", "parts > 1"))
+    texts = whole.groupBy("host", "part").applyInArrow(compare, f"{keys}, text string")
+    return texts if parts.where("parts > 1").isEmpty() else texts.union(compare_parts(divided, length, least, keys))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
