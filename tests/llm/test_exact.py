@@ -94,6 +94,15 @@ def test_packing_is_gapless_and_tight(docs, texts):
     assert len(per_sequence) <= 1.02 * sum(sizes.values()) / 100 + 1
 
 
+def test_added_tokens_are_one_token():
+    import os
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder, ours = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.token_encoder(folder)
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>\n\n x", "a  <|endoftext|>  b <|endoftext", "x<|endoftext|>'s"):
+        assert ours.encode(text, allowed_special="all") == encoder.encode(text, add_special_tokens=False).ids
+
+
 def test_two_pieces_replace_one_that_leaves_a_gap():
     bins = packing.plan_bins({6: 1, 3: 1, 2: 2}, 10)
     assert sorted(bins[0][0]) == [2, 2, 6]

@@ -11,10 +11,12 @@ length in the order of their numbers, which needs no shuffle of the documents.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,17 @@ from tidepool.llm.rows import stored
 from tidepool.runtime import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-RANKS = "byte_bpe_50k.tiktoken"  # the ids of byte_bpe_50k.json as ranks
+VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"  # the ids of the vocabulary as ranks
 
 
 def token_encoder(folder: str) -> tiktoken.Encoding:
-    """The byte-level encoder whose ranks lie in ``folder``; special tokens in a text are ordinary text."""
+    """The byte-level encoder whose ranks lie in ``folder``, with the tokens added to its vocabulary."""
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_pieces(n: int, size: int) -> list[tuple[int, int]]:
@@ -91,7 +96,7 @@ def tighter_pair(free: np.ndarray, gap: int, replaced: int) -> tuple[int, int] |
 def tokenized_pieces(docs: DataFrame, folder: str, size: int, end: int) -> DataFrame:
     """Each document's pieces, numbered per task and length (``task``, ``nth``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_encoder(folder).encode_ordinary
+        encode = partial(token_encoder(folder).encode, allowed_special="all")
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             doc, rows = [], []
