@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import popularity
 from tidepool.plans import streams, trades as trade_plans
 from tidepool.runtime import read_table
-from tidepool.streaming import jobs
+from tidepool.streaming import jobs, wallclock
 from tidepool.streaming.sources import assign_event_time, replay_from, stream_path
 
 
@@ -129,6 +129,19 @@ def test_wall_clock_sessions_close_after_gap(spark, tiny):
     assert all(r.line.count("$") >= r.trade_count for r in got)
 
 
+def test_long_wall_clock_sessions_have_lines_of_bounded_size(spark, tiny, monkeypatch):
+    def joined():
+        rows = sorted(streams.processing_time_sessions(spark, tiny).collect(), key=lambda r: (r.ticker, r.fragment))
+        return rows, {t: "".join(r.line for r in rows if r.ticker == t) for t in {r.ticker for r in rows}}
+
+    _, whole = joined()
+    monkeypatch.setattr(wallclock, "PIECES", 4)
+    rows, parts = joined()
+    assert parts == whole
+    assert all(r.line.count('{"tickerSymbol"') == min(4, r.trade_count - 4 * r.fragment) for r in rows)
+    assert max(r.fragment for r in rows) > 0
+
+
 def test_stream_symbol_delivery_equals_batch(spark, tiny):
     from tidepool.plans import quotes
     got = streams.stream_deliver_by_symbol(spark, tiny)

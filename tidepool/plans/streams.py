@@ -174,10 +174,13 @@ def processing_time_sliding_min(spark: SparkSession, data_dir: str, size: str =
 
 
 def processing_time_sessions(spark: SparkSession, data_dir: str, gap: str = "10 minutes") -> DataFrame:
-    """Trade sessions by the time the records are processed; the end of the input closes the open ones."""
+    """Trade sessions by the time the records are processed; the end of the input closes the open ones.
+
+    Long sessions have several lines, numbered by ``fragment``.
+    """
     out, ck = _dirs(spark, "clock-sessions")
     wallclock.sessions_job(spark, stream_path(data_dir, "trade_records"), out, ck, gap)
-    return spark.read.parquet(out).select("ticker", "session_start", "session_end", "trade_count", "line")
+    return wallclock.read_sessions(spark, out)
 
 
 # Expected-result SQL (DuckDB, tables as views) for the default parameters.
