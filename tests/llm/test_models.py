@@ -29,6 +29,13 @@ def test_marginals_equal_those_of_all_taggings():
         at += n
 
 
+def test_spans_fit_texts_that_grow_in_lower_case():
+    model = toxicity.Model({"nasty": 20.0}, -9.0, np.zeros((2, 2)), (0.0, 1.0))
+    text = "İzmir İstanbul NASTY end"
+    (span,), = model.score([text])[1]
+    assert text[span["start"]:span["end"]] == "NASTY"
+
+
 def held_out(spark, folder, query, label):
     marks = read_table(spark, folder, "labels").select("doc_id", F.col(label).alias("label"))
     return query(spark, folder).where("held_out").join(marks, "doc_id").where("label is not null").collect()

@@ -27,6 +27,11 @@ BLOCK = 1 << 18  # tokens whose marginals are computed at once
 CACHE = 500_000  # distinct words whose weight a task remembers
 
 
+def split_words(text: str) -> list[str]:
+    """Words in lower case, each changed on its own: some letters grow by it, which would shift the words behind them."""
+    return [word.lower() for word in WORD.findall(text)]
+
+
 def features(word: str) -> list[str]:
     """The word itself and its stems, each marked by its kind."""
     return [word, *[f"{word[:n]}*" for n in STEMS if len(word) > n]]
@@ -42,7 +47,7 @@ def label_features(sample: list[tuple[str, int]], ratio: float, least: float) ->
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     size = [0, 0]
     for text, label in sample:
-        words = WORD.findall(text.lower())
+        words = split_words(text)
         size[label] += len(words)
         first: dict[str, str] = {}
         for word, before in dict(zip(reversed(words), reversed(["", *words[:-1]]))).items():
@@ -137,7 +142,7 @@ class Model:
         """Each text's probability of toxicity per word."""
         known, unary, ends = self.cache.get, [], [0]
         for text in texts:
-            words = WORD.findall(text.lower())
+            words = split_words(text)
             unary += [self.weight(w) if (u := known(w)) is None else u for w in words]
             ends.append(len(unary))
         first = np.zeros(len(unary) + 1, bool)
@@ -153,8 +158,8 @@ class Model:
                 odds = self.line[0] + self.line[1] * evidence(p)
                 scores.append(1 / (1 + math.exp(-odds)))
                 hits = np.flatnonzero(p >= 0.5)
-                at = list(WORD.finditer(text.lower())) if len(hits) and len(text) == len(text.lower()) else []
-                spans.append([{"start": at[i].start(), "end": at[i].end(), "p": float(p[i])} for i in hits if at])
+                at = list(WORD.finditer(text)) if len(hits) else []
+                spans.append([{"start": at[i].start(), "end": at[i].end(), "p": float(p[i])} for i in hits])
         return scores, spans
 
 
@@ -188,7 +193,7 @@ def train(sample: list[tuple[str, int]], ratio: float = 60, least: float = 0.01,
         return Model({}, -9.0, flat, (prior, 0.0))
     words, tags, first = [], [], []
     for text, label in sample:
-        tokens = WORD.findall(text.lower())
+        tokens = split_words(text)
         tag = [int(label and not marked.isdisjoint(features(w))) for w in tokens]
         near = [i for i, y in enumerate(tag) if y] or [len(tokens) // 2]
         keep = sorted({j for i in near for j in range(max(0, i - window), min(len(tokens), i + window))})
