@@ -49,6 +49,16 @@ def test_repeated_bytes(docs, texts, monkeypatch, part):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+@pytest.mark.parametrize("length", [250, 400])
+def test_texts_that_share_less_than_the_length_stay_whole(spark, length):
+    rng = random.Random(length)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = letters(150)
+    rows = [(i, letters(400) + shared + letters(400)) for i in range(2)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), length)
+    assert [(r.n_bytes, r.n_removed) for r in got.collect()] == [(950, 0)] * 2
+
+
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -149,7 +149,8 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gro
         key = ids[window[open_]] ^ salt[open_]
         order = np.argsort(key)
         same = key[order][1:] == key[order][:-1]
-        open_ = np.sort(open_[order[np.append(same, False) | np.append(False, same)]])
+        shared = np.append(same, False) | np.append(False, same)
+        open_ = np.sort(open_[order[shared[:len(open_)]]])
         if size == length:
             return segment, window, ids[window], open_
         step = min(size, length - size)
