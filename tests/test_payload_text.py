@@ -10,6 +10,7 @@ from tidepool.functions.hashing import md5_shard
 from tidepool.functions.json import number_from_text
 from tidepool.functions.text import single_line_payload
 from tidepool.operators import delivery
+from tidepool.operators.quotes import extract_partition_keys
 from tidepool.operators.trades import decode_trades
 from tidepool.operators.validation import validate_documents
 
@@ -41,6 +42,22 @@ def test_a_long_string_in_json_of_several_lines_becomes_one_line(spark):
     assert df.select(single_line_payload(F.col("t"))).first()[0] == '{"k":"%s"}' % text
 
 
+@pytest.mark.parametrize("text, line", [
+    ('{"a": 1}\nhello big world', None), ('{"a": 1}\n{"b": 2}', None), ('{"a":\n tru}', None), ("],[\n 1", None),
+    ('[1,\n 2]\n', "[1,2]"), ('{"a": 1,\n"a": "x  y"}', '{"a":1,"a":"x  y"}'), ("\nnull", "null")])
+def test_only_json_loses_its_white_space(spark, text, line):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(single_line_payload(F.col("t"))).first()[0] == (line or text)
+
+
+@pytest.mark.parametrize("payload", ['{"TICKER_SYMBOL": "AB"}', "no quote"])
+def test_deliveries_without_errors_or_without_symbols_read_back(spark, scratch, payload):
+    records = extract_partition_keys(envelopes(spark, [(1, 0, 0, payload)]))
+    delivery.land_by_symbol(records, scratch)
+    back = delivery.read_symbol_delivery(spark, scratch).collect()
+    assert [(r.date, r.time, r.payload) for r in back] == [("2024-03-04", "1500", payload)]
+
+
 def test_shards_next_to_range_borders(spark):
     keys = ["K4223180", *[f"k{i}" for i in range(3000)]]
     df = spark.createDataFrame([(k,) for k in keys], "k string")

@@ -52,6 +52,16 @@ def json_document(text: Column, names: list[str]) -> Column:
     return F.get(alone, F.lit(0))
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value of any kind and nothing else, repeated keys allowed.
+
+    Read as the first element of an array with a mark after it, as in :func:`json_document`.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT_JSON)
+    alone = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == _MARK)
+    return F.coalesce(alone & (F.get(parsed, F.lit(0)).isNotNull() | text.rlike(r"^\s*null\s*$")), F.lit(False))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when a :func:`json_document` came from a JSON object (never NULL)."""
     return parsed.isNotNull()

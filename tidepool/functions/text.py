@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidepool.functions.json import is_one_json_value
+
 # JSON insignificant whitespace, and a token that is either a JSON string or such whitespace. The string
 # part never gives back what it matched, so long strings need no stack.
 _JSON_WS_OR_STRING = r'("(?:[^"\\]|\\.)*+")|[ \t\r\n]+'
@@ -79,6 +81,5 @@ def single_line_payload(text: Column) -> Column:
     outside its strings; everything else is kept byte for byte.
     """
     trimmed = F.regexp_replace(text, r"[\r\n]+$", "")
-    is_json = F.try_parse_json(trimmed).isNotNull() | F.json_object_keys(trimmed).isNotNull()
     compacted = F.regexp_replace(trimmed, _JSON_WS_OR_STRING, "$1")
-    return F.when(trimmed.rlike(r"[\r\n]") & is_json, compacted).otherwise(trimmed)
+    return F.when(trimmed.rlike(r"[\r\n]") & is_one_json_value(trimmed), compacted).otherwise(trimmed)

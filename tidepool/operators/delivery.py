@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import single_line_payload, utf8_repaired
 from tidepool.operators.records import split_valid
+from tidepool.runtime import hadoop_path
 
 OK = "Ok"
 PROCESSING_FAILED = "ProcessingFailed"
@@ -149,9 +150,12 @@ def land_text(df: DataFrame, path: str, folders: list[str], line: str = "line",
 
 
 def read_landed_text(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    """Read landed text back with folder values as strings (no type inference)."""
+    """Read landed text back with folder values as strings (no type inference) and ``file_size``."""
     ddl = "value string, " + ", ".join(f"{f} string" for f in folders)
-    return spark.read.schema(ddl).text(path)
+    top, files = hadoop_path(spark, path)
+    if not any(f.getPath().getName().startswith(f"{folders[0]}=") for f in files.listStatus(top)):  # nothing has landed
+        return spark.createDataFrame([], ddl + ", file_size bigint")
+    return spark.read.schema(ddl).option("lineSep", "\n").text(path).select("value", *folders, "_metadata.file_size")
 
 
 SYMBOL_FOLDERS = ["date", "time", "symbol", "object"]
@@ -197,9 +201,8 @@ def symbol_manifest(keyed: DataFrame, target: str, max_bytes: int) -> DataFrame:
     """
     cut = (cut_by_symbol(split_keyed(keyed)[0], max_bytes, [], []).groupBy(*SYMBOL_FOLDERS)
            .agg(F.min("object_ts").alias("object_ts")))
-    files = keyed.sparkSession.read.schema("value string, date string, time string, symbol string, object int").option("lineSep", "\n").text(f"{target}/data")
-    sizes = (files.select(*SYMBOL_FOLDERS, F.col("_metadata.file_size").alias("size")).groupBy(*SYMBOL_FOLDERS)
-             .agg(F.count("*").alias("lines"), F.max("size").alias("bytes")))
+    files = read_landed_text(keyed.sparkSession, f"{target}/data", SYMBOL_FOLDERS).withColumn("object", F.col("object").cast("int"))
+    sizes = files.groupBy(*SYMBOL_FOLDERS).agg(F.count("*").alias("lines"), F.max("file_size").alias("bytes"))
     return sizes.join(cut, SYMBOL_FOLDERS).select(
         "date", "time", "symbol", F.col("object").alias("object_no"), "object_ts", "lines", "bytes")
 
@@ -208,9 +211,8 @@ def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
     """Landed symbol delivery read back: kind, date, time, symbol and payload text."""
     data = read_landed_text(spark, f"{target}/data", ["date", "time", "symbol"]).select(
         F.lit("data").alias("kind"), "date", "time", "symbol", F.col("value").alias("payload"))
-    errors = spark.read.parquet(f"{target}/errors").select(
-        F.lit("error").alias("kind"), F.col("date").cast("string").alias("date"),
-        F.format_string("%04d", F.col("time").cast("int")).alias("time"),
+    errors = spark.read.schema("data binary, date string, time string").parquet(f"{target}/errors").select(
+        F.lit("error").alias("kind"), "date", "time",
         F.lit(None).cast("string").alias("symbol"), utf8_repaired(F.col("data")).alias("payload"))
     return data.unionByName(errors)
 

@@ -137,4 +137,4 @@ def sessions_job(spark: SparkSession, source: str, out: str, checkpoint: str, ga
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
     """The closed sessions that :func:`sessions_job` has written, with their trades."""
-    return session_lines(spark.read.schema(PIECE_FIELDS).parquet(f"{out}/pieces"), spark.read.parquet(f"{out}/sessions"))
+    return session_lines(spark.read.schema(PIECE_FIELDS).parquet(f"{out}/pieces"), spark.read.schema("ticker string, session_start timestamp, session_end timestamp").parquet(f"{out}/sessions"))
