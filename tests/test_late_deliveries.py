@@ -1,12 +1,15 @@
 """Streaming jobs take every record once, in whatever order and number of deliveries it comes."""
 
-import pytest
+import random
+
 from pyspark.sql import functions as F
 
 from tidepool.operators.trades import decode_trades
 from tidepool.operators.trips import decode_trips
 from tidepool.runtime import read_table
+from tests.helpers import envelopes
 from tidepool.streaming import jobs
+from tidepool.streaming.ledger import Ledger, Stretch, merged
 
 
 def deliver_by_shard(spark, tiny, table, scratch, job):
@@ -44,11 +47,34 @@ def test_late_raw_records_are_forwarded(spark, tiny, scratch):
     assert seqs(spark.read.parquet(out).where("kind = 'raw'")) == seqs(records)
 
 
-@pytest.mark.parametrize("batch_id", [0, 1])
-def test_a_repeated_attempt_takes_its_own_records_again(spark, scratch, batch_id):
-    from tests.helpers import envelopes
-    from tidepool.streaming.ledger import new_records
+def test_mixed_deliveries_with_copies_are_taken_once(spark, tiny, scratch):
+    records, out = read_table(spark, tiny, "trip_records"), f"{scratch}/out"
+    part = F.pmod(F.xxhash64("seq"), F.lit(3))
+    for k in (2, 0, 1, 0):  # each delivery holds records from between those of the others, and some of the one before
+        records.where((part == k) | (F.col("seq") % 7 == k)).write.mode("append").parquet(f"{scratch}/in")
+        jobs.trip_etl(spark, f"{scratch}/in", out, f"{scratch}/ck")
+    taken = spark.read.parquet(f"{out}/buckets").select("seq").union(spark.read.parquet(f"{out}/quarantine").select("seq"))
+    assert seqs(taken) == seqs(records.dropDuplicates(["seq"]))
+
+
+def test_a_repeated_attempt_takes_its_own_records_again(spark, scratch):
+    first = envelopes(spark, [(1, 0, 0, b"a"), (5, 0, 4, b"e")])
+    batch = envelopes(spark, [(1, 0, 0, b"a"), (2, 0, 1, b"b"), (2, 0, 1, b"b"), (5, 1, 1, b"b")]).withColumn("arrival_ts", F.lit(None).cast("timestamp"))
+    Ledger(spark, scratch, 0).note(first)
+    for _ in range(2):
+        again = Ledger(spark, scratch, 1)
+        assert seqs(again.new_records(batch)) == [2]
+        again.note(again.new_records(batch))
+    assert seqs(Ledger(spark, scratch, 0).new_records(first)) == [1, 5]
+    assert seqs(Ledger(spark, scratch, 2).new_records(batch)) == []
+
 
-    spark.createDataFrame([(1, "2024-03-04", 0)], "seq long, date string, batch long").write.partitionBy("date", "batch").parquet(f"{scratch}/taken")
-    batch = envelopes(spark, [(1, 0, 0, b"a"), (2, 0, 1, b"b"), (2, 0, 1, b"b")])
-    assert seqs(new_records(batch, batch_id, f"{scratch}/taken")) == ([1, 2] if batch_id == 0 else [2])
+def test_the_ledger_stays_small():
+    rng, taken = random.Random(1), []
+    starts = [(shard, 100 * k) for shard in range(4) for k in range(1000)]
+    rng.shuffle(starts)
+    for batch, (shard, at) in enumerate(starts):
+        taken = merged([*taken, Stretch(shard, at, at + 60, [batch])], most=16)
+        assert len(taken) <= 4 * 16
+    for batch, (shard, at) in enumerate(starts):  # every stretch still names its micro-batch
+        assert any(s.shard_id == shard and s.first <= at and at + 60 <= s.last and batch in s.batches for s in taken)
