@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import single_line_payload, utf8_repaired
 from tidepool.operators.records import split_valid
-from tidepool.runtime import hadoop_path
+from tidepool.runtime import hadoop_path, read_written
 
 OK = "Ok"
 PROCESSING_FAILED = "ProcessingFailed"
@@ -211,7 +211,7 @@ def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
     """Landed symbol delivery read back: kind, date, time, symbol and payload text."""
     data = read_landed_text(spark, f"{target}/data", ["date", "time", "symbol"]).select(
         F.lit("data").alias("kind"), "date", "time", "symbol", F.col("value").alias("payload"))
-    errors = spark.read.schema("data binary, date string, time string").parquet(f"{target}/errors").select(
+    errors = read_written(spark, f"{target}/errors", "data binary, date string, time string").select(
         F.lit("error").alias("kind"), "date", "time",
         F.lit(None).cast("string").alias("symbol"), utf8_repaired(F.col("data")).alias("payload"))
     return data.unionByName(errors)

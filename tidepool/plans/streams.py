@@ -14,7 +14,7 @@ from tidepool.functions.text import utf8_repaired
 from tidepool.operators import delivery, trips
 from tidepool.plans import quotes as quote_plans
 from tidepool.plans import trades as trade_plans
-from tidepool.runtime import job_dir, read_table, use_utc
+from tidepool.runtime import job_dir, read_table, read_written, use_utc
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from tidepool.streaming import jobs, wallclock
 from tidepool.streaming.sources import assign_event_time as _assign_event_time
@@ -31,14 +31,14 @@ def read_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shard of the trade stream read from the start, envelopes unchanged, copies included."""
     out, ck = _dirs(spark, "record-stream")
     jobs.copy_stream(spark, stream_path(data_dir, "trade_records"), out, ck)
-    return spark.read.schema(ENVELOPE).parquet(out)
+    return read_written(spark, out, ENVELOPE)
 
 
 def replay_at_timestamp(spark: SparkSession, data_dir: str, at: str = "2024-03-06T15:00:00.000-05:00") -> DataFrame:
     """The trade stream read from instant ``at`` (``yyyy-MM-dd'T'HH:mm:ss.SSSXXX``) onward."""
     out, ck = _dirs(spark, "replay-at")
     jobs.copy_stream(spark, stream_path(data_dir, "trade_records"), out, ck, at=at)
-    return spark.read.schema(ENVELOPE).parquet(out)
+    return read_written(spark, out, ENVELOPE)
 
 
 def assign_event_time(
@@ -55,7 +55,7 @@ def sliding_min_trades_to_stream(spark: SparkSession, data_dir: str, delay: str
     out, ck = _dirs(spark, "sliding-min-stream")
     src = stream_path(data_dir, "trade_records")
     jobs.sliding_min_to_stream(spark, src, out, ck, delay=delay)
-    written = spark.read.schema("kind string, ticker string, window_start timestamp, data binary").parquet(out)
+    written = read_written(spark, out, "kind string, ticker string, window_start timestamp, data binary")
     return written.select("kind", "ticker", "window_start", utf8_repaired(F.col("data")).alias("value"))
 
 
@@ -68,8 +68,8 @@ def shard_popularity_reports(spark: SparkSession, data_dir: str, delay: str = "0
 
 
 def read_reports(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("shard_id int, window_start timestamp, window_end timestamp, buy_ticker string, buy_count bigint, "
-                             "sell_ticker string, sell_count bigint, report string").parquet(out)
+    return read_written(spark, out, "shard_id int, window_start timestamp, window_end timestamp, buy_ticker string, "
+                                    "buy_count bigint, sell_ticker string, sell_count bigint, report string")
 
 
 def trade_sessions_to_text(
@@ -83,7 +83,7 @@ def trade_sessions_to_text(
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("ticker string, session_start timestamp, session_end timestamp, trade_count bigint, line string").parquet(f"{out}/sessions")
+    return read_written(spark, f"{out}/sessions", "ticker string, session_start timestamp, session_end timestamp, trade_count bigint, line string")
 
 
 def stream_sliding_min_quotes(spark: SparkSession, data_dir: str, delay: str = "0 seconds") -> DataFrame:
@@ -91,7 +91,11 @@ def stream_sliding_min_quotes(spark: SparkSession, data_dir: str, delay: str = "
     out, ck = _dirs(spark, "quote-min-stream")
     src = stream_path(data_dir, "quote_records")
     jobs.sliding_min_quotes(spark, src, out, ck, delay=delay)
-    return spark.read.schema("symbol string, window_start timestamp, window_end timestamp, min_price double, price_text string").parquet(out)
+    return read_quote_windows(spark, out)
+
+
+def read_quote_windows(spark: SparkSession, out: str) -> DataFrame:
+    return read_written(spark, out, "symbol string, window_start timestamp, window_end timestamp, min_price double, price_text string")
 
 
 def incremental_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +107,8 @@ def incremental_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("seq bigint, shard_id int, arrival_ts timestamp, tickerSymbol string, tradeType string, price double, "
-                             "quantity bigint, id bigint").parquet(f"{out}/trades")
+    return read_written(spark, f"{out}/trades", "seq bigint, shard_id int, arrival_ts timestamp, tickerSymbol string, "
+                                                "tradeType string, price double, quantity bigint, id bigint")
 
 
 def stream_deliver_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,7 @@ def index_with_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips handed per micro-batch to a sink function; returns what the sink wrote."""
     out, ck = _dirs(spark, "custom-sink")
     jobs.to_custom_sink(spark, stream_path(data_dir, "trip_records"), ck, bulk_index_sink(out))
-    return spark.read.schema("seq bigint, action string, body string").parquet(out)
+    return read_written(spark, out, "seq bigint, action string, body string")
 
 
 def document_store(path: str):
@@ -147,7 +151,7 @@ def document_store(path: str):
 
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:
     """The highest version of each document in a :func:`document_store`."""
-    return trips.newest_documents(spark.read.schema("doc_id string, arrival_ts timestamp, seq bigint, body string").parquet(path))
+    return trips.newest_documents(read_written(spark, path, "doc_id string, arrival_ts timestamp, seq bigint, body string"))
 
 
 def sync_trip_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +175,7 @@ def processing_time_sliding_min(spark: SparkSession, data_dir: str, size: str =
     """Sliding minimum trade price per ticker, windowed by the time the records are processed."""
     out, ck = _dirs(spark, "clock-sliding-min")
     wallclock.sliding_min_job(spark, stream_path(data_dir, "trade_records"), out, ck, size, slide)
-    return spark.read.schema("ticker string, window_start timestamp, window_end timestamp, min_price double, line string").parquet(out)
+    return read_written(spark, out, "ticker string, window_start timestamp, window_end timestamp, min_price double, line string")
 
 
 def processing_time_sessions(spark: SparkSession, data_dir: str, gap: str = "10 minutes") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import popularity, quotes, shards, trades, windows
 from tidepool.operators.records import keep_valid, one_per_seq
-from tidepool.runtime import job_dir, read_table, use_utc
+from tidepool.runtime import job_dir, read_table, read_written, use_utc
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
 _DECODED = ["seq", "shard_id", "arrival_ts", "tickerSymbol", "tradeType", "price", "quantity", "id", "valid", "error"]
@@ -130,7 +130,7 @@ def publish_trades_to_stream(spark: SparkSession, data_dir: str, n: int = 2, out
          .write.mode("errorifexists").parquet(f"{target}/_rejected"))
     finally:
         envelopes.unpersist()
-    back = spark.read.schema(ENVELOPE).parquet(f"{target}/records")
+    back = read_written(spark, f"{target}/records", ENVELOPE)
     return back.select("partition_key", "shard_id", "seq", F.col("data").cast("string").alias("data"))
 
 

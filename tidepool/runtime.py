@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -24,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The columns of ``schema`` of a Parquet folder that a job has written, also when it has written no rows.
+
+    Folder levels that ``schema`` doesn't name are left out.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.select(*(StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch scan over the cluster's cores when it has too few splits.
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import trades, windows
 from tidepool.operators.records import keep_valid
-from tidepool.runtime import hadoop_path
+from tidepool.runtime import hadoop_path, read_written
 from tidepool.streaming.jobs import _write_batch, run
 from tidepool.streaming.sources import read_record_stream
 
@@ -137,4 +137,5 @@ def sessions_job(spark: SparkSession, source: str, out: str, checkpoint: str, ga
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
     """The closed sessions that :func:`sessions_job` has written, with their trades."""
-    return session_lines(spark.read.schema(PIECE_FIELDS).parquet(f"{out}/pieces"), spark.read.schema("ticker string, session_start timestamp, session_end timestamp").parquet(f"{out}/sessions"))
+    sessions = read_written(spark, f"{out}/sessions", "ticker string, session_start timestamp, session_end timestamp")
+    return session_lines(read_written(spark, f"{out}/pieces", PIECE_FIELDS), sessions)
