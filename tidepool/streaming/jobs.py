@@ -3,15 +3,18 @@ checkpoint and returns the finished ``StreamingQuery`` (or queries).
 
 ``delay`` is the watermark's lateness allowance on ``arrival_ts``: windows,
 sessions and de-duplication state close once the largest arrival seen minus
-``delay`` passes them; records that come later are counted in a warning. Jobs
-without windows have no watermark: they take each record once by a ledger,
-however late it comes.
+``delay`` passes them; records that come later are counted in a warning. With
+``shards``, the ids of all shards of the stream, they close once every shard
+has passed them, so that a shard may deliver long after the others; ``ended``
+says that the stream is complete, and closes what only waits for its slower
+shards. Jobs without windows have no watermark: they take each record once by
+a ledger, however late it comes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from tidepool.functions.text import two_decimals
 from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, latest_documents, quarantine_of
 from tidepool.schemas import ENVELOPE, TRIP_FIELDS
 from tidepool.streaming.ledger import each_record_once
+from tidepool.streaming.shard_clock import advance_clock, with_watermark
 from tidepool.streaming.sources import after_marks, latest_marks, read_record_stream, replay_from
 
 LOG = logging.getLogger(__name__)
@@ -68,9 +72,18 @@ def run(writer: DataStreamWriter, available_now: bool = True, processing_time: s
     return writer.trigger(processingTime=processing_time or "5 seconds").start()
 
 
-def distinct_records(stream: DataFrame, delay: str) -> DataFrame:
+def timed_records(
+    spark: SparkSession, source: str, checkpoint: str, delay: str, shards: Collection[int] | None, ended: bool,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """An envelope stream with its watermark; see the module's notes on ``delay``, ``shards`` and ``ended``."""
+    clock = None if shards is None else advance_clock(spark, source, f"{checkpoint}/shards", shards, ended)
+    return with_watermark(read_record_stream(spark, source, max_files_per_trigger), delay, clock)
+
+
+def distinct_records(timed: DataFrame) -> DataFrame:
     """One row per ``seq``: copies share ``seq`` and ``arrival_ts``, so state expires with the watermark."""
-    return stream.withWatermark("arrival_ts", delay).dropDuplicates(["seq", "arrival_ts"])
+    return timed.dropDuplicates(["seq", "arrival_ts"])
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataStreamWriter:
@@ -109,6 +122,7 @@ def copy_stream(spark: SparkSession, source: str, out: str, checkpoint: str, at:
 def sliding_min_to_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     size: str = "10 seconds", slide: str = "5 seconds", delay: str = "0 seconds",
+    shards: Collection[int] | None = None, ended: bool = False,
 ) -> list[StreamingQuery]:
     """Forward each raw trade record and each closed window's minimum-price line to one output stream.
 
@@ -130,7 +144,7 @@ def sliding_min_to_stream(
         _write_batch(envelopes(results), f"{out}/kind=result", batch_id)
 
     stream = read_record_stream(spark, source)
-    prices = keep_valid(trades.extract_prices(stream.withWatermark("arrival_ts", delay)), "price-extraction")
+    prices = keep_valid(trades.extract_prices(timed_records(spark, source, checkpoint, delay, shards, ended)), "price-extraction")
     mins = windows.sliding_min(prices, "ticker", "price", "arrival_ts", size, slide)
     results = mins.select(
         "ticker", "window_start", F.lit(None).cast("bigint").alias("seq"),
@@ -141,7 +155,7 @@ def sliding_min_to_stream(
 
 def popularity_reports(
     spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "0 seconds", interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, shards: Collection[int] | None = None, ended: bool = False,
 ) -> StreamingQuery:
     """Per shard and closed interval of arrival, the most bought and most sold ticker as a report.
 
@@ -149,7 +163,7 @@ def popularity_reports(
     continues them; each shard-interval report is appended once, when the
     watermark closes its interval.
     """
-    stream = distinct_records(read_record_stream(spark, source, max_files_per_trigger), delay)
+    stream = distinct_records(timed_records(spark, source, checkpoint, delay, shards, ended, max_files_per_trigger))
     valid = keep_valid(trades.decode_trades(stream), "trade-decoding")
     counts = popularity.trade_counts(valid.withColumn("window", F.window("arrival_ts", interval)), ["shard_id", "window"])
     leaders = popularity.leaders_by_side(counts, ["shard_id", "window"])
@@ -159,8 +173,8 @@ def popularity_reports(
     return run(_file_sink(reports, out, checkpoint))
 
 
-def session_lines(stream: DataFrame, gap: str, delay: str, max_duration: str | None = None) -> DataFrame:
-    """Closed inactivity sessions of strictly decoded trades from an envelope stream.
+def session_lines(timed: DataFrame, gap: str, max_duration: str | None = None) -> DataFrame:
+    """Closed inactivity sessions of strictly decoded trades from an envelope stream with a watermark.
 
     Open sessions keep their pieces in the state store until they close. With
     ``max_duration`` (off by default) sessions are also cut at epoch-aligned
@@ -169,7 +183,7 @@ def session_lines(stream: DataFrame, gap: str, delay: str, max_duration: str | N
     """
     if windows.interval_micros(gap) <= 0:
         raise ValueError("session gap must be positive")
-    records = distinct_records(stream, delay)
+    records = distinct_records(timed)
     valid = keep_valid(trades.decode_trades(records, strict=True), "strict-trade-decoding")
     piece = F.concat(F.lit("$"), trades.trade_json(
         F.col("tickerSymbol"), F.col("tradeType"), F.col("price"), F.col("quantity"), F.col("id")))
@@ -211,14 +225,14 @@ def write_rolling_text(lines: DataFrame, path: str, hour: Column, max_records: i
 def sessions_to_text(
     spark: SparkSession, source: str, out: str, checkpoint: str, gap: str = "10 minutes",
     delay: str = "0 seconds", max_records: int | None = None, max_files_per_trigger: int | None = None,
-    max_duration: str | None = None,
+    max_duration: str | None = None, shards: Collection[int] | None = None, ended: bool = False,
 ) -> StreamingQuery:
     """Write each closed trade session as one UTF-8 line under hourly folders of ``out/lines``.
 
     The sessions themselves (ticker, bounds, count, line) go to ``out/sessions``;
     both are replaced per micro-batch id, so a replayed batch writes nothing twice.
     """
-    sessions = session_lines(read_record_stream(spark, source, max_files_per_trigger), gap, delay, max_duration)
+    sessions = session_lines(timed_records(spark, source, checkpoint, delay, shards, ended, max_files_per_trigger), gap, max_duration)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -235,9 +249,10 @@ def sessions_to_text(
 def sliding_min_quotes(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     size: str = "10 seconds", slide: str = "5 seconds", delay: str = "0 seconds",
+    shards: Collection[int] | None = None, ended: bool = False,
 ) -> StreamingQuery:
     """Sliding minimum of quote prices per symbol, appending each window once when it closes."""
-    stream = read_record_stream(spark, source).withWatermark("arrival_ts", delay)
+    stream = timed_records(spark, source, checkpoint, delay, shards, ended)
     mins = windows.sliding_min(quotes.quote_prices(stream), "symbol", "price", "arrival_ts", size, slide)
     return run(_file_sink(mins.withColumn("price_text", two_decimals(F.col("min_price"))), out, checkpoint))
 
