@@ -161,11 +161,14 @@ def read_landed_text(spark: SparkSession, path: str, folders: list[str]) -> Data
 SYMBOL_FOLDERS = ["date", "time", "symbol", "object"]
 
 
-def cut_by_symbol(with_key: DataFrame, max_bytes: int, carry: list[str], extra: list[str]) -> DataFrame:
-    """Records with a symbol, placed in the folders of their delivery object: ``carry`` and ``object_ts`` stay."""
-    good = with_key.select("seq", "arrival_ts", "symbol", *carry, *extra, (F.octet_length("data") + 1).alias("size"))
-    placed = buffer_objects(good, ["symbol"] + extra, 60, max_bytes)
-    return placed.select(*carry, *minute_folders(F.col("object_ts")), "symbol", F.col("object_no").alias("object"), *extra, "object_ts")
+def cut_by_symbol(with_key: DataFrame, max_bytes: int, extra: list[str]) -> DataFrame:
+    """The ``seq`` of every record with a symbol, with the folders of its delivery object and ``object_ts``.
+
+    The cut orders a symbol's minute in one task, so it handles sizes only, never payloads.
+    """
+    sizes = with_key.select("seq", "arrival_ts", "symbol", *extra, (F.octet_length("data") + 1).alias("size"))
+    placed = buffer_objects(sizes, ["symbol"] + extra, 60, max_bytes)
+    return placed.select("seq", *minute_folders(F.col("object_ts")), "symbol", F.col("object_no").alias("object"), *extra, "object_ts")
 
 
 def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1024, mode: str = "errorifexists",
@@ -179,7 +182,7 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     extra = extra_folders or []
     with_key, without_key = split_keyed(keyed)
     folders = SYMBOL_FOLDERS + extra
-    (cut_by_symbol(with_key, max_bytes, ["data"], extra).repartition(*folders)
+    (with_key.select("seq", "data").join(cut_by_symbol(with_key, max_bytes, extra), "seq").repartition(*folders)
      .select(payload_line(F.col("data")).alias("line"), *folders)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
     errors = without_key.select("seq", "arrival_ts", "data", "error", *extra,
@@ -199,7 +202,7 @@ def symbol_manifest(keyed: DataFrame, target: str, max_bytes: int) -> DataFrame:
 
     Lines and sizes are those of the files; the oldest arrival comes from the cut.
     """
-    cut = (cut_by_symbol(split_keyed(keyed)[0], max_bytes, [], []).groupBy(*SYMBOL_FOLDERS)
+    cut = (cut_by_symbol(split_keyed(keyed)[0], max_bytes, []).groupBy(*SYMBOL_FOLDERS)
            .agg(F.min("object_ts").alias("object_ts")))
     files = read_landed_text(keyed.sparkSession, f"{target}/data", SYMBOL_FOLDERS).withColumn("object", F.col("object").cast("int"))
     sizes = files.groupBy(*SYMBOL_FOLDERS).agg(F.count("*").alias("lines"), F.max("file_size").alias("bytes"))

@@ -25,6 +25,7 @@ from tidepool.operators.records import keep_valid
 from tidepool.functions.text import two_decimals
 from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, latest_documents, quarantine_of
 from tidepool.schemas import ENVELOPE, TRIP_FIELDS
+from tidepool.streaming.buffers import OpenBuffers
 from tidepool.streaming.ledger import each_record_once
 from tidepool.streaming.shard_clock import advance_clock, with_watermark
 from tidepool.streaming.sources import after_marks, latest_marks, read_record_stream, replay_from
@@ -274,21 +275,28 @@ def trade_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) ->
 
 def deliver_by_symbol(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    shards: Collection[int] | None = None, max_bytes: int = 64 * 1024 * 1024,
 ) -> StreamingQuery:
-    """Land each micro-batch of quote records by date, minute and symbol; keyless records under errors/.
+    """Land quote records by date, minute and symbol; keyless records under errors/.
 
-    Every landed folder ends in a ``batch=`` level that a re-executed batch
-    replaces, so records land once however often a batch runs.
+    A minute's buffers stay open until the stream (every one of ``shards``,
+    where given) has passed it, or the run ends. Every landed folder ends in a
+    ``batch=`` level that a re-executed batch replaces, so records land once
+    however often a batch runs.
     """
-    def write_batch(records: DataFrame, batch_id: int) -> None:
+    def land(records: DataFrame, batch_id: int) -> None:
         keyed = quotes.extract_partition_keys(records).select(
             "seq", "arrival_ts", "symbol", "error", "data", F.lit(int(batch_id)).alias("batch")).persist()
         try:
-            delivery.land_by_symbol(keyed, out, mode="overwrite", extra_folders=["batch"])
+            delivery.land_by_symbol(keyed, out, max_bytes, mode="overwrite", extra_folders=["batch"])
         finally:
             keyed.unpersist()
 
-    return run(each_record_once(read_record_stream(spark, source, max_files_per_trigger), checkpoint, write_batch))
+    buffers = OpenBuffers(f"{checkpoint}/buffers", land, shards)
+    buffers.close_all(spark)  # what a run that failed has left open
+    query = run(each_record_once(read_record_stream(spark, source, max_files_per_trigger), checkpoint, buffers.add))
+    buffers.close_all(spark)
+    return query
 
 
 def trip_etl(spark: SparkSession, source: str, out: str, checkpoint: str) -> StreamingQuery:
