@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import envelopes, trade
 from tidepool.operators import popularity
 from tidepool.plans import streams, trades as trade_plans
 from tidepool.runtime import read_table
@@ -188,3 +189,13 @@ def test_rerun_without_new_input_writes_nothing(spark, tiny, scratch):
     assert sorted(os.listdir(f"{out}/sessions")) == first
     assert streams.read_sessions(spark, out).count() == count
     assert all(p["numInputRows"] == 0 for p in q.recentProgress)
+
+
+def test_a_ticker_that_is_never_idle_keeps_little_state(spark, scratch):
+    rows = [(i, 0, i, trade(tid=i)) for i in range(0, 7200, 4)] + [(9000, 0, 9000, "no trade")]
+    envelopes(spark, rows).write.parquet(f"{scratch}/in")
+    query = jobs.sessions_to_text(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    (session,) = streams.read_sessions(spark, f"{scratch}/out").collect()
+    assert session.trade_count == 1800 and session.line == "".join("$" + trade(tid=i) for i in range(0, 7200, 4))
+    state = [op for p in query.recentProgress for op in p["stateOperators"]]
+    assert max(op["numRowsTotal"] for op in state) <= 2

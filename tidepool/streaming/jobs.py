@@ -24,7 +24,7 @@ from tidepool.operators import delivery, popularity, quotes, trades, windows
 from tidepool.operators.records import keep_valid
 from tidepool.functions.text import two_decimals
 from tidepool.operators.trips import BUCKET_COLUMNS, BUCKET_FOLDERS, bucket_folders, decode_trips, latest_documents, quarantine_of
-from tidepool.schemas import ENVELOPE, TRIP_FIELDS
+from tidepool.schemas import ENVELOPE, TRADE_FIELDS, TRIP_FIELDS
 from tidepool.streaming.buffers import OpenBuffers
 from tidepool.streaming.ledger import each_record_once
 from tidepool.streaming.shard_clock import advance_clock, with_watermark
@@ -174,34 +174,36 @@ def popularity_reports(
     return run(_file_sink(reports, out, checkpoint))
 
 
-def session_lines(timed: DataFrame, gap: str, max_duration: str | None = None) -> DataFrame:
-    """Closed inactivity sessions of strictly decoded trades from an envelope stream with a watermark.
+TRADE_PIECES = "ticker string, arrival_ts timestamp, seq bigint, piece string, date string, batch bigint"
 
-    Open sessions keep their pieces in the state store until they close. With
-    ``max_duration`` (off by default) sessions are also cut at epoch-aligned
-    boundaries of that length, which bounds the state of a ticker that is
-    never idle for ``gap``.
+
+def session_bounds(timed: DataFrame, gap: str, span: Column) -> DataFrame:
+    """Per ticker, the first and last instant of closed inactivity sessions; the state holds nothing else.
+
+    ``timed`` has a watermark and a row per record. Those without a ticker only move the watermark.
     """
-    if windows.interval_micros(gap) <= 0:
-        raise ValueError("session gap must be positive")
-    records = distinct_records(timed)
-    valid = keep_valid(trades.decode_trades(records, strict=True), "strict-trade-decoding")
-    piece = F.concat(F.lit("$"), trades.trade_json(
-        F.col("tickerSymbol"), F.col("tradeType"), F.col("price"), F.col("quantity"), F.col("id")))
-    keys = [F.col("tickerSymbol").alias("ticker")]
-    if max_duration is not None:
-        span = windows.interval_micros(max_duration)
-        if span <= 0:
-            raise ValueError("max_duration must be positive")
-        keys.append(F.floor(F.unix_micros("arrival_ts") / F.lit(span)).alias("_span"))
-    sessions = (
-        valid.groupBy(*keys, F.session_window("arrival_ts", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("trade_count"),
-             F.sort_array(F.collect_list(F.struct("arrival_ts", "seq", piece.alias("piece")))).alias("_pieces"))
-    )
-    return sessions.select(
-        "ticker", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "trade_count",
-        F.array_join(F.transform("_pieces", lambda x: x["piece"]), "").alias("line"))
+    sessions = timed.groupBy("ticker", span.alias("span"), F.session_window("arrival_ts", gap).alias("s")).agg(F.count("ticker").alias("n"))
+    return sessions.where("n > 0").select("ticker", "span", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"))
+
+
+def session_lines(bounds: DataFrame, pieces: DataFrame, span: Column) -> DataFrame:
+    """The closed sessions with their number of trades and their text, the trades' pieces in arrival order.
+
+    Only the dates of the sessions are read. Sessions meet their trades by
+    ticker and hour, and a minute's text is put together before the session's,
+    so that no task orders all trades of a busy ticker.
+    """
+    session = ["ticker", "session_start", "session_end"]
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
+    first, last = bounds.agg(F.min("session_start"), F.max("session_end")).select(
+        *[F.date_format(c, "yyyy-MM-dd") for c in ("min(session_start)", "max(session_end)")]).first()
+    hours = bounds.withColumn("hour", F.explode(F.sequence(hour("session_start"), hour("session_end"))))
+    within = (F.col("arrival_ts") >= F.col("session_start")) & (F.col("arrival_ts") < F.col("session_end"))
+    placed = (pieces.where(F.col("date").between(first or "", last or "") & F.col("ticker").isNotNull())
+              .withColumns({"hour": hour("arrival_ts"), "span": span}).join(hours, ["ticker", "hour", "span"]).where(within))
+    minutes = placed.groupBy(*session, F.floor(F.unix_seconds("arrival_ts") / 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), windows.ordered_join(["arrival_ts", "seq"], "piece").alias("text"))
+    return minutes.groupBy(*session).agg(F.sum("n").alias("trade_count"), windows.ordered_join(["minute"], "text").alias("line"))
 
 
 def write_rolling_text(lines: DataFrame, path: str, hour: Column, max_records: int | None = None,
@@ -228,23 +230,43 @@ def sessions_to_text(
     delay: str = "0 seconds", max_records: int | None = None, max_files_per_trigger: int | None = None,
     max_duration: str | None = None, shards: Collection[int] | None = None, ended: bool = False,
 ) -> StreamingQuery:
-    """Write each closed trade session as one UTF-8 line under hourly folders of ``out/lines``.
+    """Write each closed session of strictly decoded trades as one UTF-8 line under hourly folders of ``out/lines``.
 
     The sessions themselves (ticker, bounds, count, line) go to ``out/sessions``;
     both are replaced per micro-batch id, so a replayed batch writes nothing twice.
+    Trades wait in a table until their session closes. With ``max_duration``
+    sessions are also cut at epoch-aligned boundaries of that length.
     """
-    sessions = session_lines(timed_records(spark, source, checkpoint, delay, shards, ended, max_files_per_trigger), gap, max_duration)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    if windows.interval_micros(gap) <= 0:
+        raise ValueError("session gap must be positive")
+    length = windows.interval_micros(max_duration) if max_duration is not None else 0
+    if length <= 0 and max_duration is not None:
+        raise ValueError("max_duration must be positive")
+    span = F.floor(F.unix_micros("arrival_ts") / length) if length else F.lit(0).cast("bigint")
+    waiting = f"{checkpoint}/trades"
+
+    def keep_pieces(records: DataFrame, batch_id: int) -> None:
+        decoded = trades.decode_trades(records, strict=True).observe("strict-trade-decoding", F.count_if("valid").alias("kept"), F.count_if(~F.col("valid")).alias("rejected"))
+        piece = F.when(F.col("valid"), F.concat(F.lit("$"), trades.trade_json(*map(F.col, TRADE_FIELDS))))
+        _write_batch(decoded.select(F.col("tickerSymbol").alias("ticker"), "arrival_ts", "seq", piece.alias("piece"),
+                                    F.date_format("arrival_ts", "yyyy-MM-dd").alias("date")), waiting, batch_id, ["date"])
+
+    def write_batch(bounds: DataFrame, batch_id: int) -> None:
+        bounds = bounds.persist()
+        batch = session_lines(bounds, spark.read.schema(TRADE_PIECES).parquet(waiting), span).persist()
         try:
             write_rolling_text(batch, f"{out}/lines", F.col("session_start"), max_records, batch_id)
             (batch.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/sessions"))
         finally:
             batch.unpersist()
+            bounds.unpersist()
 
-    return run(sessions.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    clock = None if shards is None else advance_clock(spark, source, f"{checkpoint}/shards", shards, ended)
+    run(each_record_once(read_record_stream(spark, source, max_files_per_trigger), f"{checkpoint}/records", keep_pieces))
+    records = spark.readStream.schema(TRADE_PIECES).parquet(waiting).select("ticker", "arrival_ts")
+    sessions = session_bounds(with_watermark(records, delay, clock), gap, span)
+    return run(sessions.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/sessions").foreachBatch(write_batch))
 
 
 def sliding_min_quotes(
