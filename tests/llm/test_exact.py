@@ -135,6 +135,14 @@ def test_items_inside_long_documents(spark, texts):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want and want
 
 
+def test_short_items_inside_documents(spark):
+    items = spark.createDataFrame([(1, "capital of France"), (2, "Paris"), (3, "of capital France"), (4, "one two three four five")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "What is the capital of France? Paris!"), (2, "Paris"), (3, "the capital of Frances"),
+                                  (4, "one two three four six"), (5, "zero one two three four five")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.find_contained(docs, items).collect()} == {(1, 1), (1, 2), (2, 2), (5, 4)}
+    assert sorted(r.doc_id for r in contamination.without_contaminated(docs, items).collect()) == [1, 3, 4]
+
+
 def test_sketches_recover_what_differs(spark):
     rng = random.Random(2)
     sets = [(k, [rng.getrandbits(62) for _ in range(a)], [rng.getrandbits(62) for _ in range(b)]) for k, (a, b) in

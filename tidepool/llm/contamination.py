@@ -11,6 +11,9 @@ shingles they share. All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,37 +39,39 @@ def size_class(n: Column) -> Column:
     return F.floor(F.log2(n)).cast("int")
 
 
-def find_contained(docs: DataFrame, items: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
+def find_contained(docs: DataFrame, items: DataFrame, size: int = 5, share: float = 0.8, short_inside: bool = True) -> DataFrame:
     """``(doc_id, text_key, item_id, shared, containment)`` for every item that a document contains.
 
     ``containment`` is the share of the item's distinct ``size``-word shingles
     that the document holds, at least ``share``. Items and documents without
-    words match nothing. An item shorter than a shingle is found only in a
-    document of the same words. ``text_key`` tells rows of one ``doc_id`` apart.
+    words match nothing. An item shorter than a shingle is found where its words
+    stand in a row; without ``short_inside``, only in a document of no other
+    words. ``text_key`` tells rows of one ``doc_id`` apart.
     """
-    def hashed(df: DataFrame) -> DataFrame:
-        words = [F.get("words", F.col("at") + k) for k in range(size)]
-        return explode_shingles(df, size).withColumn("shingle", F.xxhash64(*words)).drop("words", "at")
+    def shingles(df: DataFrame, of: Callable[..., Column], sizes: Iterable[int] = (size,)) -> DataFrame:
+        made = [explode_shingles(df, n).withColumn("shingle", of(*[F.get("words", F.col("at") + k) for k in range(n)])) for n in sizes]
+        return reduce(DataFrame.union, made).drop("words", "at")
 
-    def spelled(df: DataFrame) -> DataFrame:
-        return explode_shingles(df, size).withColumn(
-            "shingle", F.concat_ws(" ", *[F.get("words", F.col("at") + k) for k in range(size)])).drop("words", "at")
+    def spell(*words: Column) -> Column:
+        return F.concat_ws(" ", *words)
 
     texts = items.select(text_key().alias("item"), "text").where("text is not null").dropDuplicates(["item"])
     of_items = with_words(texts)
-    ranked = hashed(of_items).groupBy("item").agg(F.sort_array(F.collect_set("shingle")).alias("hashes"))
+    short = of_items.where(F.size("words") < size).select(F.size("words")).distinct().collect() if short_inside else []
+    sizes = [size, *sorted(r[0] for r in short)]
+    ranked = shingles(of_items, F.xxhash64).groupBy("item").agg(F.sort_array(F.collect_set("shingle")).alias("hashes"))
     need = F.ceil(F.size("hashes") * share - 1e-9).cast("int")
     sketches = stored(ranked.withColumn("need", need).select(
         size_class(F.col("need")).alias("class"), F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - F.col("need") + 1)).alias("shingle"))
         .groupBy("shingle").agg(F.min("class").alias("class")), "sketches")
     rows = docs.select("doc_id", text_key(), "text")
-    searched = hashed(with_words(rows).withColumn("fits", size_class(F.greatest(F.size("words") - size + 1, F.lit(1)))))
+    searched = shingles(with_words(rows).withColumn("fits", size_class(F.greatest(F.size("words") - size + 1, F.lit(1)))), F.xxhash64, sizes)
     candidates = stored(searched.join(sent_if_small(sketches, SMALL_TABLE), "shingle").where("class <= fits")
                         .select("doc_id", "text_key").distinct(), "candidates")
-    exact = spelled(of_items).distinct()
+    exact = shingles(of_items, spell).distinct()
     exact = stored(exact.join(exact.groupBy("item").agg(F.count("*").alias("of")), "item"), "items")
     wanted = sent_if_small(candidates.toDF("id", "key"), SMALL_TABLE)
-    held = spelled(with_words(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")))
+    held = shingles(with_words(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")), spell, sizes)
     found = (held.join(sent_if_small(exact, SMALL_TABLE), "shingle").groupBy("doc_id", "text_key", "item", "of")
              .agg(F.count_distinct("shingle").alias("shared")).where(F.col("shared") >= F.col("of") * share - 1e-9))
     named = items.select("item_id", text_key().alias("item")).distinct()
@@ -75,8 +80,12 @@ def find_contained(docs: DataFrame, items: DataFrame, size: int = 5, share: floa
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain none of the items."""
-    found = stored(find_contained(docs, items).select("doc_id", "text_key").distinct(), "contaminated")
+    """The documents that contain none of the items.
+
+    Items of fewer than 5 words also stand in clean texts, so they only count
+    as a whole document.
+    """
+    found = stored(find_contained(docs, items, short_inside=False).select("doc_id", "text_key").distinct(), "contaminated")
     rows = pack_rows(docs).select("row", text_key().alias("key"))
     return unpack_rows(rows.join(sent_if_small(found, SMALL_TABLE), F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
                                  & (F.col("key") == F.col("text_key")), "left_anti"))
