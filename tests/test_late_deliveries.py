@@ -32,6 +32,8 @@ def test_late_trips_reach_their_buckets(spark, tiny, scratch):
     want = decode_trips(records).persist()
     assert seqs(spark.read.parquet(f"{out}/buckets")) == seqs(want.where("valid"))
     assert seqs(spark.read.parquet(f"{out}/quarantine")) == seqs(want.where("not valid"))
+    counts = spark.read.parquet(f"{out}/counts").agg(F.sum("kept"), F.sum("rejected")).first()
+    assert tuple(counts) == (want.where("valid").count(), want.where("not valid").count())
 
 
 def test_late_trades_are_ingested(spark, tiny, scratch):

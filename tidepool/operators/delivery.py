@@ -254,13 +254,3 @@ def transform_records_with_python(records: DataFrame, fn) -> DataFrame:
     out = live.select("record_id", "data", "arrival_ts", "data_base64").mapInPandas(
         run_batches, "record_id string, result string, data binary, arrival_ts timestamp, data_base64 string")
     return out.where(F.col("result") != "Dropped")
-
-
-def write_with(df: DataFrame, partition_writer) -> None:
-    """Hand each partition's rows to ``partition_writer(rows)`` on the executors.
-
-    The writer opens one client per partition (for example to a search
-    cluster), so connections scale with tasks, not rows, and nothing passes
-    through the driver.
-    """
-    df.foreachPartition(partition_writer)

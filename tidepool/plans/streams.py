@@ -16,6 +16,7 @@ from tidepool.plans import quotes as quote_plans
 from tidepool.plans import trades as trade_plans
 from tidepool.runtime import job_dir, read_table, read_written, use_utc
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
+from tidepool.sources.store import FolderStore, Store, write_to_store
 from tidepool.streaming import jobs, wallclock
 from tidepool.streaming.sources import assign_event_time as _assign_event_time
 from tidepool.streaming.sources import stream_path
@@ -127,19 +128,19 @@ def stream_trip_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read_buckets(spark, f"{out}/buckets")
 
 
-def bulk_index_sink(path: str, index: str = "trips", doc_type: str = "trip"):
-    """A sink writing each batch's trips as bulk-index lines, replacing the batch's folder on replay."""
+def bulk_index_sink(store: Store, index: str = "trips", doc_type: str = "trip"):
+    """A sink that hands each batch's trips to ``store`` as bulk-index lines, from the tasks that made them."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        docs = trips.search_documents(batch, index, doc_type)
-        docs.write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
+        write_to_store(trips.search_documents(batch, index, doc_type), store, batch_id)
     return sink
 
 
 def index_with_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid trips handed per micro-batch to a sink function; returns what the sink wrote."""
+    """Valid trips handed per micro-batch to a store outside Spark; returns what the store holds."""
     out, ck = _dirs(spark, "custom-sink")
-    jobs.to_custom_sink(spark, stream_path(data_dir, "trip_records"), ck, bulk_index_sink(out))
-    return read_written(spark, out, "seq bigint, action string, body string")
+    store = FolderStore(out)
+    jobs.to_custom_sink(spark, stream_path(data_dir, "trip_records"), ck, bulk_index_sink(store))
+    return store.read(spark, "seq bigint, action string, body string")
 
 
 def document_store(path: str):

@@ -9,11 +9,12 @@ number of tasks and nothing passes through the driver.
 
 from __future__ import annotations
 
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.sources.store import file_system
+
 OBJECT_STATS = "object_key string, lines long, bytes long"
 
 
@@ -24,15 +25,7 @@ def write_objects(df: DataFrame, root: str, key: str = "object_key", line: str =
     result is lazy: the files are written when it is evaluated.
     """
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained so that it ships to Python workers by value.
-        from pyarrow import fs
-
-        if root.startswith("file:"):
-            filesystem, base = fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-        elif "://" in root:
-            filesystem, base = fs.FileSystem.from_uri(root)
-        else:
-            filesystem, base = fs.LocalFileSystem(), root
+        filesystem, base = file_system(root)
         pdf = pdf.sort_values(order)
         object_key = pdf[key].iloc[0]
         body = "".join(f"{x}\n" for x in pdf[line].fillna("")).encode("utf-8")

@@ -61,6 +61,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, folders: list[str] | N
      .partitionBy(*(folders or []), "batch").parquet(path))
 
 
+def _write_counts(decoded: DataFrame, out: str, batch_id: int) -> None:
+    """Account for a micro-batch under ``out/counts``: records ``kept`` and ``rejected``."""
+    counts = decoded.agg(F.count_if("valid").alias("kept"), F.count_if(~F.col("valid")).alias("rejected"))
+    _write_batch(counts, f"{out}/counts", batch_id)
+
+
 def run(writer: DataStreamWriter, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a query; with ``available_now`` (default) process all arrived input and wait for it to stop."""
     prefer_rocksdb_state(SparkSession.active())
@@ -117,7 +123,7 @@ def copy_stream(spark: SparkSession, source: str, out: str, checkpoint: str, at:
     stream = read_record_stream(spark, source)
     if at is not None:
         stream = replay_from(stream, at)
-    return run(_file_sink(stream, out, checkpoint))
+    return write_record_stream(stream, out, checkpoint)
 
 
 def sliding_min_to_stream(
@@ -281,7 +287,10 @@ def sliding_min_quotes(
 
 
 def trade_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Append newly arrived trades, decoded leniently, to ``out/trades``; rejects to ``out/quarantine``."""
+    """Append newly arrived trades, decoded leniently, to ``out/trades``; rejects to ``out/quarantine``.
+
+    ``out/counts`` holds the number of both for each micro-batch.
+    """
     def write_batch(records: DataFrame, batch_id: int) -> None:
         decoded = trades.decode_trades(records).persist()
         try:
@@ -289,6 +298,7 @@ def trade_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) ->
                          f"{out}/trades", batch_id)
             _write_batch(decoded.where("not valid").select("seq", "shard_id", "arrival_ts", "data", F.col("error").alias("reason")),
                          f"{out}/quarantine", batch_id)
+            _write_counts(decoded, out, batch_id)
         finally:
             decoded.unpersist()
 
@@ -322,13 +332,17 @@ def deliver_by_symbol(
 
 
 def trip_etl(spark: SparkSession, source: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Decode arriving trips once and append them to location/year/month buckets; rejects to a quarantine."""
+    """Decode arriving trips once and append them to location/year/month buckets; rejects to a quarantine.
+
+    ``out/counts`` holds the number of both for each micro-batch.
+    """
     def write_batch(records: DataFrame, batch_id: int) -> None:
         decoded = decode_trips(records).persist()
         try:
             good = bucket_folders(decoded.where("valid").select("seq", "arrival_ts", *TRIP_FIELDS)).hint("rebalance", *BUCKET_FOLDERS).select(*BUCKET_COLUMNS)
             _write_batch(good, f"{out}/buckets", batch_id, BUCKET_FOLDERS)
             _write_batch(quarantine_of(decoded), f"{out}/quarantine", batch_id)
+            _write_counts(decoded, out, batch_id)
         finally:
             decoded.unpersist()
 
@@ -367,4 +381,4 @@ def replay_latest(spark: SparkSession, source: str, out: str, checkpoint: str, m
     present = spark.read.schema(ENVELOPE).parquet(source)
     start = latest_marks(spark, present, marks)
     stream = after_marks(read_record_stream(spark, source), start)
-    return run(_file_sink(stream, out, checkpoint))
+    return write_record_stream(stream, out, checkpoint)
