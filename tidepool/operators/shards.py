@@ -79,3 +79,33 @@ def hot_keys(records: DataFrame, threshold: float = 1 / 3, size: str = "size") -
     total = F.sum("records").over(Window.partitionBy("shard_id", "minute_start"))
     shared = per_key.withColumn("shard_records", total).withColumn("share", F.col("records") / F.col("shard_records"))
     return shared.where(F.col("share") >= F.lit(threshold))
+
+
+def plan_splits(records: DataFrame, n: int) -> DataFrame:
+    """The halves of each of ``n`` shards, split at the partition-key hash that divides its records most equally.
+
+    ``records`` hold ``partition_key``, ``arrival_ts`` and ``size``. A shard of
+    a single hash can't be split and stays whole. Records below each hash are
+    counted over ranges of hashes first, so no task orders all keys of a shard.
+    """
+    placed = records.select("arrival_ts", "size", md5_shard(F.col("partition_key"), n).alias("shard"),
+                            F.md5(F.col("partition_key").cast("binary")).alias("hash")).where("shard is not null")
+    hashes = placed.groupBy("shard", "hash").agg(F.count("*").alias("n")).withColumn("range", F.substring("hash", 1, 4))
+    below = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = hashes.groupBy("shard", "range").agg(F.sum("n").alias("m")).select(
+        "shard", "range", F.coalesce(F.sum("m").over(below("shard", "range")), F.lit(0)).alias("before"), F.sum("m").over(Window.partitionBy("shard")).alias("all"))
+    lower = F.coalesce(F.sum("n").over(below("shard", "range", "hash")), F.lit(0))
+    cuts = hashes.withColumn("lower", lower).join(ranges, ["shard", "range"]).withColumn("lower", F.col("lower") + F.col("before"))
+    uneven = F.when(F.col("lower") > 0, F.struct(F.abs(F.col("all") - 2 * F.col("lower")).alias("by"), "hash"))
+    halves = []
+    for shard, cut in cuts.groupBy("shard").agg(F.min(uneven)["hash"]).collect():  # a row per shard
+        first, last = -(-shard * 2**128 // n), -(-(shard + 1) * 2**128 // n) - 1
+        at = [first, int(cut, 16)] if cut else [first]
+        halves += [(shard, cut, k == 1, str(a), str(b)) for k, (a, b) in enumerate(zip(at, [*[a - 1 for a in at[1:]], last]))]
+    plan = placed.sparkSession.createDataFrame(halves, "shard int, cut string, upper boolean, starting_hash_key string, ending_hash_key string")
+    upper = F.coalesce(F.col("hash") >= F.col("cut"), F.lit(False))
+    seconds = (placed.join(F.broadcast(plan), "shard").where(upper == F.col("upper"))
+               .groupBy("shard", "starting_hash_key", "ending_hash_key", F.floor(F.unix_micros("arrival_ts") / 1_000_000).alias("second"))
+               .agg(F.count("*").alias("n"), F.sum("size").alias("bytes")))
+    return seconds.groupBy(F.col("shard").alias("parent_shard"), "starting_hash_key", "ending_hash_key").agg(
+        F.sum("n").alias("records"), F.max("n").alias("peak_records"), F.max("bytes").alias("peak_bytes"))

@@ -109,6 +109,24 @@ def delivery_manifest(spark: SparkSession, data_dir: str, max_bytes: int = 64 *
     return spark.read.parquet(f"{target}/manifest")
 
 
+def daily_sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and market sector, how many symbols closed higher, lower or unchanged, and the one that rose most.
+
+    A symbol closes with its last quote of the day that names a sector and a change.
+    """
+    typed = quotes.typed_quotes(quote_records(spark, data_dir)).select(
+        F.to_date("arrival_ts").alias("day"), "arrival_ts", "seq", F.col("TICKER_SYMBOL").alias("symbol"), F.col("CHANGE").alias("change"),
+        F.upper(F.trim("SECTOR")).alias("sector"))
+    whole = F.col("symbol").isNotNull() & F.col("change").isNotNull() & F.coalesce(F.length("sector") > 0, F.lit(False))
+    closing = (keep_valid(typed.withColumn("_whole", whole), "sector-quotes", "_whole").groupBy("day", "symbol")
+               .agg(F.max(F.struct("arrival_ts", "seq", "sector", "change")).alias("last")).select("day", "symbol", "last.*"))
+    top = F.min(F.struct((-F.col("change")).alias("rank"), "symbol", "change"))
+    sectors = closing.groupBy("day", "sector").agg(
+        F.count_if(F.col("change") > 0).alias("rising"), F.count_if(F.col("change") < 0).alias("falling"),
+        F.count_if(F.col("change") == 0).alias("unchanged"), top.alias("top"))
+    return sectors.select("day", "sector", "rising", "falling", "unchanged", F.col("top.symbol").alias("top_symbol"), F.col("top.change").alias("top_change"))
+
+
 # Expected-result SQL (DuckDB, tables as views): closed-form 10 s / 5 s sliding minimum over quote payloads.
 QUOTE_SLIDING_MIN_SQL = """
 WITH texts AS (

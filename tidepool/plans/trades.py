@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import popularity, quotes, shards, trades, windows
@@ -175,6 +175,34 @@ def fold_window(spark: SparkSession, data_dir: str, size: str = "1 minute") -> D
     return windows.tumbling_fold(_session_pieces(spark, data_dir), "ticker", "arrival_ts", "seq", "piece", size)
 
 
+def daily_ticker_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares and money bought and sold per ticker and day, each trade counted once however often it was sent.
+
+    Records of one id with the same content are one trade, of the day it first
+    arrived. An id of 0 is a missing one, so each such record is a trade of its own.
+    """
+    fields = ["tickerSymbol", "tradeType", "price", "quantity", "id"]
+    own = F.when(F.col("id") == 0, F.col("seq")).alias("own")
+    sent = valid_trades(spark, data_dir).groupBy(*fields, own).agg(F.min("arrival_ts").alias("first"), F.count("*").alias("times"))
+
+    def side(name: str, amount: Column, zero: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("tradeType") == name, amount)), F.lit(0)).cast(zero)
+
+    shares, value = F.col("quantity").cast("decimal(28,0)"), F.col("price") * F.col("quantity")
+    return sent.groupBy(F.col("tickerSymbol").alias("ticker"), F.to_date("first").alias("day")).agg(
+        F.count("*").alias("trades"), F.sum(F.col("times") - 1).alias("resent"),
+        side("BUY", shares, "decimal(38,0)").alias("bought"), side("SELL", shares, "decimal(38,0)").alias("sold"),
+        side("BUY", value, "double").alias("bought_value"), side("SELL", value, "double").alias("sold_value"))
+
+
+def plan_shard_splits(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Where to split each of ``n`` shards so that both halves carry equally many records, with the halves' peak load."""
+    use_utc(spark)
+    env = read_table(spark, data_dir, "trade_records")
+    size = F.octet_length("data") + F.octet_length(F.encode("partition_key", "UTF-8"))
+    return shards.plan_splits(one_per_seq(env.select("seq", "partition_key", "arrival_ts", size.alias("size"))), n)
+
+
 def shard_load_check(spark: SparkSession, data_dir: str, stream: str = "trade_records") -> DataFrame:
     """Records and bytes per shard and second of arrival, flagged against the per-shard write limits.
 

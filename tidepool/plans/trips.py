@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import trips
@@ -70,13 +70,48 @@ def monthly_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the rows of one trip only the latest counts. An id of 0 is an unreadable
     one, so each of its rows is a trip of its own.
     """
-    rows = trip_etl_to_buckets(spark, data_dir)
-    latest = rows.groupBy("trip_id", F.when(F.col("trip_id") == 0, F.col("seq")).alias("own")).agg(F.max(F.struct(
-        "arrival_ts", "seq", "pickup_location", "year", "month", "trip_distance", "total_amount")).alias("trip"))
-    return latest.select("trip.*").groupBy("pickup_location", "year", "month").agg(
+    latest = latest_of_each_trip(trip_etl_to_buckets(spark, data_dir), "pickup_location", "year", "month", "trip_distance", "total_amount")
+    return latest.groupBy("pickup_location", "year", "month").agg(
         F.count("*").alias("trips"), F.sum("trip_distance").alias("distance"), F.sum("total_amount").alias("revenue"))
 
 
+def latest_of_each_trip(rows: DataFrame, *fields: str) -> DataFrame:
+    """The latest record of every trip; each record with the unreadable id 0 is a trip of its own."""
+    own = F.when(F.col("trip_id") == 0, F.col("seq")).alias("own")
+    return rows.groupBy("trip_id", own).agg(F.max(F.struct("arrival_ts", "seq", *fields)).alias("trip")).select("trip.*")
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median duration and price of the trips from each pickup to each drop-off location, for estimates before a ride.
+
+    Trips that don't end after their start are left out.
+    """
+    rides = latest_of_each_trip(valid_trips(spark, data_dir), "pickup_location_id", "dropoff_location_id", "pickup_datetime", "dropoff_datetime", "total_amount")
+    seconds = (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")) / 1_000_000
+    return (rides.withColumn("seconds", seconds).where("seconds > 0").groupBy("pickup_location_id", "dropoff_location_id")
+            .agg(F.count("*").alias("trips"), F.median("seconds").alias("median_seconds"), F.median("total_amount").alias("median_total")))
+
+
+def trips_dropped_as_late(spark: SparkSession, data_dir: str, allowances: tuple[int, ...] = (0, 10, 60, 1440)) -> DataFrame:
+    """Per day, the trips that windows by drop-off time would drop under each allowance, in minutes.
+
+    A trip is late by how far its drop-off lies behind the latest one that has
+    arrived. That one is found over whole minutes of arrival first, then within
+    the trip's own minute, so no task goes through all trips.
+    """
+    path = job_dir(spark, "drop-offs")
+    minute = F.floor(F.unix_seconds("arrival_ts") / 60).alias("minute")
+    valid_trips(spark, data_dir).select("seq", "arrival_ts", F.unix_micros("dropoff_datetime").alias("end"), minute).write.parquet(path)
+    rides = spark.read.parquet(path)
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = rides.groupBy("minute").agg(F.max("end").alias("latest")).select("minute", F.max("latest").over(before).alias("earlier"))
+    so_far = F.max("end").over(Window.partitionBy("minute").orderBy("arrival_ts", "seq"))
+    late = rides.withColumn("so_far", so_far).join(minutes, "minute").withColumn("late", F.greatest("so_far", "earlier") - F.col("end"))
+    counts = late.groupBy(F.to_date("arrival_ts").alias("day")).agg(F.count("*").alias("trips"), F.array(*[
+        F.struct(F.lit(m).alias("allowance_minutes"), F.count_if(F.col("late") > m * 60_000_000).alias("dropped")) for m in allowances]).alias("a"))
+    return counts.select("day", "trips", F.inline("a")).select("day", "allowance_minutes", "trips", "dropped")
+
+
 def read_trip_buckets(spark: SparkSession, path: str, locations, first_month, last_month) -> DataFrame:
     """Read trip buckets restricted to pickup locations and an inclusive month range."""
     ym = F.concat(F.col("year"), F.col("month"))
