@@ -80,8 +80,8 @@ def _batches(spark, records):
 
 def test_sample_batch_transform_and_hourly_landing(spark, scratch):
     text = "Heartbeat of line 7, all quiet."
-    rec = ("49571", 1495072949453, None, base64.b64encode(text.encode()).decode())
-    empty = ("49572", 1495072949453, None, "")
+    rec = ("49571", 1709564645250, None, base64.b64encode(text.encode()).decode())
+    empty = ("49572", 1709564645250, None, "")
     df = _batches(spark, [rec, empty])
     (a,) = delivery.transform_audit(df).collect()
     assert (a.records_in, a.records_out, a.failed) == (2, 1, 0)
@@ -107,11 +107,11 @@ def test_transform_audit_law(spark, tiny):
 
 def test_sample_batch_lands_under_its_arrival_hour(spark, scratch):
     text = "Heartbeat of line 7, all quiet."
-    df = _batches(spark, [("49571", 1495072949453, None, base64.b64encode(text.encode()).decode())])
+    df = _batches(spark, [("49571", 1709564645250, None, base64.b64encode(text.encode()).decode())])
     results = delivery.transform_records(delivery.unpack_batches(df))
     lines = results.select(delivery.payload_line(F.col("data")).alias("line"),
                            *delivery.hour_folders(F.col("arrival_ts")))
     delivery.land_text(lines, f"{scratch}/data", ["year", "month", "day", "hour"])
-    assert os.path.isdir(f"{scratch}/data/year=2017/month=05/day=18/hour=02")
+    assert os.path.isdir(f"{scratch}/data/year=2024/month=03/day=04/hour=15")
     (r,) = delivery.read_landed_text(spark, f"{scratch}/data", ["year", "month", "day", "hour"]).collect()
-    assert r.value == text and (r.year, r.month, r.day, r.hour) == ("2017", "05", "18", "02")
+    assert r.value == text and (r.year, r.month, r.day, r.hour) == ("2024", "03", "04", "15")
