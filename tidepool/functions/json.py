@@ -10,6 +10,8 @@ object?" and "what does each field hold?".
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,32 @@ def is_one_json_value(text: Column) -> Column:
     return F.coalesce(alone & (F.get(parsed, F.lit(0)).isNotNull() | text.rlike(r"^\s*null\s*$")), F.lit(False))
 
 
+def objects_in_line(line: str | None) -> list[tuple[str, bool]]:
+    """The complete JSON objects that ``line`` starts with, then the text left over, if any.
+
+    Each part comes with True for an object and False for the text left over,
+    which is kept as it stands. White space alone is no such text.
+    """
+    def refuse(name: str):
+        raise ValueError(f"{name} is not JSON")
+
+    # Numbers stay text, since only the end of each object matters.
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
+    parts, at, line = [], 0, line or ""
+    while True:
+        start = len(line) - len(line[at:].lstrip(" \t\r\n"))
+        if start == len(line):
+            return parts
+        try:
+            end = decoder.raw_decode(line, start)[1] if line[start] == "{" else start
+        except (ValueError, RecursionError):
+            end = start
+        if end == start:
+            return [*parts, (line[at:], False)] if line[at:].strip() else parts
+        parts.append((line[start:end], True))
+        at = end
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when a :func:`json_document` came from a JSON object (never NULL)."""
     return parsed.isNotNull()

@@ -59,6 +59,17 @@ def scan_landed_quotes(
     return landed.scan_hours(spark, qualified, lo.strftime("%Y-%m-%d %H"), hi.strftime("%Y-%m-%d %H"))
 
 
+def compact_landed_quotes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Landed quotes rewritten as typed columns, one file per hour, also where several ran together on one line.
+
+    With ``path``, the hours of an earlier run there are replaced.
+    """
+    use_utc(spark)
+    path = path or job_dir(spark, "compacted-quotes")
+    landed.compact_quotes(read_table(spark, data_dir, "landed_quotes"), path)
+    return landed.read_compacted(spark, path)
+
+
 def expire_landed_quotes(
     spark: SparkSession, data_dir: str, as_of: str = "2024-03-11T00:00:00Z", days: int = 7,
     database: str = "landing", table: str = "landed_quotes_retention",

@@ -9,12 +9,13 @@ of another JSON type read as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.json import json_fields
+from tidepool.functions.json import json_fields, objects_in_line
 from tidepool.schemas import QUOTE_FIELDS
 from tidepool.sources.catalog import drop_own_registration, identifier
+from tidepool.sources.rewrites import MAX_FILE_BYTES, RewritableTable, in_few_files
 
 HOUR_FOLDERS = ["year", "month", "day", "hour"]
 _NUMBER = "^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
@@ -104,3 +105,48 @@ def scan_landed_folder(spark: SparkSession, path: str, from_hour: str | None = N
     if to_hour is not None:
         lines = lines.where(hour_key() <= F.lit(to_hour))
     return quote_lines(lines).select("change", "price", "ticker_symbol", "sector", *HOUR_FOLDERS)
+
+
+COMPACTED = "object_key string, line_no int, position int, change double, price double, ticker_symbol string, sector string, text string"
+#: Landed text takes over four times the room of its typed columns, so a file's share of text may be this large.
+_TEXT_PER_FILE = 4 * MAX_FILE_BYTES
+
+
+def compacted_table(spark: SparkSession, path: str) -> RewritableTable:
+    """The typed table that :func:`compact_quotes` keeps under ``path``, with quotes and unreadable text in folders of their own."""
+    return RewritableTable(spark, path, ["kind", *HOUR_FOLDERS])
+
+
+def compact_quotes(lines: DataFrame, path: str) -> None:
+    """Write landed ``lines`` as typed columns under ``path``, one file per hour, in place of what it holds of their hours.
+
+    ``lines`` has ``object_key``, ``line_no``, ``line`` and the hour folders, and
+    holds each of its hours whole. Every JSON object of a line is a row,
+    numbered by ``position``. Text after the last complete object isn't lost: it goes
+    to the table's unreadable part, with its object and line.
+    """
+    table = compacted_table(lines.sparkSession, path)
+    lines = lines.dropDuplicates(["object_key", "line_no"])
+    hours = {_hour_path(r) for r in lines.select(*HOUR_FOLDERS).distinct().collect()}
+    split = F.udf(objects_in_line, "array<struct<text: string, whole: boolean>>", useArrow=True)
+    gathered = in_few_files(lines, HOUR_FOLDERS, F.octet_length("line"), ["object_key", "line_no"], _TEXT_PER_FILE)
+    parts = (gathered.select("object_key", "line_no", split("line").alias("parts"), *HOUR_FOLDERS)
+             .select("object_key", "line_no", F.posexplode("parts").alias("position", "part"), *HOUR_FOLDERS))
+    parsed = parts.selectExpr("*", f"CASE WHEN part.whole THEN {json_fields('part.text', QUOTE_FIELDS)} END AS _q")
+    rows = parsed.selectExpr("object_key", "CAST(line_no AS int) AS line_no", "position", *QUOTE_COLUMNS, "IF(part.whole, NULL, part.text) AS text",
+                             "IF(part.whole, 'quotes', 'unreadable') AS kind", *HOUR_FOLDERS)
+    table.rewrite(rows, [f for f in table.in_force() if f[f.index("/year="):] in hours])
+
+
+def _hour_path(row: Row) -> str:
+    return "".join(f"/{level}={row[level] or '__HIVE_DEFAULT_PARTITION__'}" for level in HOUR_FOLDERS)
+
+
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """The quotes of a compacted table."""
+    return compacted_table(spark, path).read(COMPACTED).where("kind = 'quotes'").drop("text", "kind")
+
+
+def read_unreadable(spark: SparkSession, path: str) -> DataFrame:
+    """The text of a compacted table that is no complete JSON object, with its object and line."""
+    return compacted_table(spark, path).read(COMPACTED).where("kind = 'unreadable'").select("object_key", "line_no", "text", *HOUR_FOLDERS)
