@@ -70,7 +70,8 @@ def _lenient_number(f: str, default: Column) -> tuple[Column, Column]:
     return val, ok
 
 
-def decode_trades(df: DataFrame, strict: bool = False, data: str = "data", both: bool = False) -> DataFrame:
+def decode_trades(df: DataFrame, strict: bool = False, data: str = "data", both: bool = False,
+                  lost_ticker: str | None = None) -> DataFrame:
     """Decode trade payloads in ``data``; adds trade columns, ``valid`` and ``error``.
 
     Lenient rules: the payload must be valid UTF-8 holding a JSON object; keys are
@@ -83,16 +84,21 @@ def decode_trades(df: DataFrame, strict: bool = False, data: str = "data", both:
     With ``strict``, a key other than the five trade keys rejects the record.
     Rejected rows carry NULL trade fields and a non-NULL ``error``. With
     ``both``, the lenient decoding is returned plus ``strict_valid``, from the
-    same single parse.
+    same single parse. ``lost_ticker`` names a column whose text, unless empty,
+    stands in for a missing or null ticker.
     """
     p = _parse(df, data, with_keys=strict or both)
     price, price_ok = _lenient_number("price", F.lit(0.0))
     qty, qty_ok = _lenient_number("quantity", F.lit(0).cast("bigint"))
     tid, id_ok = _lenient_number("id", F.lit(0).cast("bigint"))
+    ticker, ticker_ok = _value("tickerSymbol"), _kind("tickerSymbol") == "string"
+    if lost_ticker:
+        lost = _kind("tickerSymbol").isin("missing", "null") & (F.length(lost_ticker) > 0)
+        ticker, ticker_ok = F.when(lost, F.col(lost_ticker)).otherwise(ticker), ticker_ok | F.coalesce(lost, F.lit(False))
     error = (
         F.when(F.col("_text").isNull(), F.lit("payload is not valid UTF-8"))
         .when(~F.col("_obj"), F.lit("payload is not a JSON object"))
-        .when(_kind("tickerSymbol") != "string", F.lit("tickerSymbol missing or not a string"))
+        .when(~ticker_ok, F.lit("tickerSymbol missing or not a string"))
         .when((_kind("tradeType") != "string") | ~_value("tradeType").isin(*TRADE_SIDES),
               F.lit("tradeType is not BUY or SELL"))
         .when(~price_ok, F.lit("price is not a number"))
@@ -110,7 +116,7 @@ def decode_trades(df: DataFrame, strict: bool = False, data: str = "data", both:
                        .otherwise(error).alias("error")]
     staged = p.select(
         *df.columns, *checked,
-        _value("tickerSymbol").alias("_t"), _value("tradeType").alias("_s"),
+        ticker.alias("_t"), _value("tradeType").alias("_s"),
         price.alias("_p"), qty.alias("_q"), tid.alias("_i"),
     )
     valid = F.col("error").isNull()

@@ -17,7 +17,7 @@ from tidepool.plans import trades as trade_plans
 from tidepool.runtime import job_dir, read_table, read_written, use_utc
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from tidepool.sources.store import FolderStore, Store, write_to_store
-from tidepool.streaming import jobs, wallclock
+from tidepool.streaming import jobs, rescue, wallclock
 from tidepool.streaming.sources import assign_event_time as _assign_event_time
 from tidepool.streaming.sources import stream_path
 
@@ -108,8 +108,15 @@ def incremental_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return read_written(spark, f"{out}/trades", "seq bigint, shard_id int, arrival_ts timestamp, tickerSymbol string, "
-                                                "tradeType string, price double, quantity bigint, id bigint")
+    return read_written(spark, f"{out}/trades", rescue.TRADES)
+
+
+def replay_quarantined_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades table after an ingest run and the rescue of quarantined trades that lost only their ticker."""
+    out, ck = _dirs(spark, "trade-rescue")
+    jobs.trade_ingest(spark, stream_path(data_dir, "trade_records"), out, ck)
+    rescue.rescue_trades(spark, out)
+    return rescue.all_trades(spark, out)
 
 
 def stream_deliver_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -296,7 +296,7 @@ def trade_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) ->
         try:
             _write_batch(decoded.where("valid").select("seq", "shard_id", "arrival_ts", "tickerSymbol", "tradeType", "price", "quantity", "id"),
                          f"{out}/trades", batch_id)
-            _write_batch(decoded.where("not valid").select("seq", "shard_id", "arrival_ts", "data", F.col("error").alias("reason")),
+            _write_batch(decoded.where("not valid").select("seq", "shard_id", "partition_key", "arrival_ts", "data", F.col("error").alias("reason")),
                          f"{out}/quarantine", batch_id)
             _write_counts(decoded, out, batch_id)
         finally:
