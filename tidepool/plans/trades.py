@@ -175,6 +175,28 @@ def fold_window(spark: SparkSession, data_dir: str, size: str = "1 minute") -> D
     return windows.tumbling_fold(_session_pieces(spark, data_dir), "ticker", "arrival_ts", "seq", "piece", size)
 
 
+def minute_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each ticker's price rose and fell from one trade to the next, within every minute of arrival.
+
+    A price of 0 stands for a missing one and is left out.
+    """
+    def state(first: Column, last: Column, rises: Column, falls: Column) -> Column:
+        return F.struct(first.cast("double").alias("first"), last.cast("double").alias("last"),
+                        rises.cast("bigint").alias("rises"), falls.cast("bigint").alias("falls"))
+
+    def merge(a: Column, b: Column) -> Column:
+        step = lambda moved: F.when(moved, 1).otherwise(0)
+        return state(F.coalesce(a["first"], b["first"]), F.coalesce(b["last"], a["last"]),
+                     a["rises"] + b["rises"] + step(a["last"] < b["first"]), a["falls"] + b["falls"] + step(a["last"] > b["first"]))
+
+    none, zero = F.lit(None), F.lit(0)
+    folded = windows.fold_window(
+        valid_trades(spark, data_dir).where("price > 0"), "tickerSymbol", "arrival_ts", "seq", "price", "1 minute",
+        state(none, none, zero, zero), lambda acc, price: merge(acc, state(price, price, zero, zero)), merge=merge)
+    return folded.select(F.col("tickerSymbol").alias("ticker"), F.col("window_start").alias("minute_start"),
+                         F.col("trade_count").alias("trades"), "result.rises", "result.falls")
+
+
 def daily_ticker_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares and money bought and sold per ticker and day, each trade counted once however often it was sent.
 
