@@ -18,14 +18,16 @@ def test_marginals_equal_those_of_all_taggings():
     sizes, transition = [1, 9, 4, 12], rng.normal(size=(2, 2))
     unary = rng.normal(size=sum(sizes)) * 2
     first = np.isin(np.arange(len(unary)), np.cumsum([0, *sizes[:-1]]))
-    got, at = toxicity.marginals(unary, first, transition), 0
+    (got, pairs), at = toxicity.marginals(unary, first, transition), 0
     for n in sizes:
-        u, total, toxic = unary[at:at + n], 0.0, np.zeros(n)
+        u, total, toxic, both = unary[at:at + n], 0.0, np.zeros(n), np.zeros(n - 1)
         for tags in itertools.product((0, 1), repeat=n):
             weight = math.exp(u @ tags + sum(transition[a, b] for a, b in zip(tags, tags[1:])))
             total += weight
             toxic += weight * np.array(tags)
+            both += weight * np.array(tags[1:]) * np.array(tags[:-1])
         assert np.allclose(got[at:at + n], toxic / total)
+        assert np.allclose(pairs[at + 1:at + n], both / total)
         at += n
 
 

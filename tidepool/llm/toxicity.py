@@ -62,8 +62,10 @@ def label_features(sample: list[tuple[str, int]], ratio: float, least: float) ->
     return {f for f, c in toxic.items() if c >= enough and c > ratio * share * (clean[f] + 0.1)}
 
 
-def marginals(unary: np.ndarray, first: np.ndarray, transition: np.ndarray) -> np.ndarray:
-    """Probability that each token is toxic, for texts laid end to end.
+def marginals(unary: np.ndarray, first: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that each token is toxic, and that it and the token before both are, for texts laid end to end.
+
+    The second has no meaning for the first token of a text.
 
     ``unary`` is each token's log weight for toxic against clean, ``first``
     marks the first token of each text, ``transition[i, j]`` is the log weight
@@ -73,7 +75,7 @@ def marginals(unary: np.ndarray, first: np.ndarray, transition: np.ndarray) -> n
     """
     n = len(unary)
     if not n:
-        return np.zeros(0)
+        return np.zeros(0), np.zeros(0)
     width = max(1, math.isqrt(n))
     depth = -(-n // width)
     pad = width * depth - n
@@ -111,15 +113,18 @@ def marginals(unary: np.ndarray, first: np.ndarray, transition: np.ndarray) -> n
         x, y = x * e + y * g, x * f + y * h
         x, y = x / (x + y), y / (x + y)
         ahead[k, :, 0], ahead[k, :, 1] = x, y
-    out = np.empty((width, depth))
+    out, both = np.empty((width, depth)), np.empty((width, depth))
     x, y = after.T
     for k in reversed(range(depth)):
         clean, toxic = ahead[k, :, 0] * x, ahead[k, :, 1] * y
         out[:, k] = toxic / (clean + toxic)
         e, f, g, h = steps(k)
+        clean, toxic = ahead[k - 1].T if k else before.T
+        pair = toxic * h * y
         x, y = e * x + f * y, g * x + h * y
+        both[:, k] = pair / (clean * x + toxic * y)
         x, y = x / (x + y), y / (x + y)
-    return out.reshape(-1)[:n]
+    return out.reshape(-1)[:n], both.reshape(-1)[:n]
 
 
 class Model:
@@ -147,7 +152,7 @@ class Model:
             ends.append(len(unary))
         first = np.zeros(len(unary) + 1, bool)
         first[ends[:-1]] = True
-        p = marginals(np.array(unary, float), first[:-1], self.transition)
+        p, _ = marginals(np.array(unary, float), first[:-1], self.transition)
         return [p[a:b] for a, b in zip(ends, ends[1:])]
 
     def score(self, texts: list[str]) -> tuple[list[float], list[list[dict]]]:
@@ -212,10 +217,10 @@ def train(sample: list[tuple[str, int]], ratio: float = 60, least: float = 0.01,
     n = len(y)
     for _ in range(rounds):  # gradient steps scaled by each weight's past gradients
         u = bias + np.bincount(token, w[feature], n)
-        p = marginals(u, new, t)
+        p, both = marginals(u, new, t)
         g = np.bincount(feature, (y - p)[token], len(names)) - 0.05 * w
-        q = np.stack([1 - p, p])
-        pairs = q[:, tail - 1] @ q[:, tail].T  # neighbours taken as independent
+        before, own, two = p[tail - 1].sum(), p[tail].sum(), both[tail].sum()
+        pairs = np.array([[len(tail) - before - own + two, own - two], [before - two, two]])  # expected neighbours
         for k, grad in enumerate((g, (y - p).sum(), seen - pairs - t)):
             sums[k] = sums[k] + grad**2
             step = 0.7 * grad / np.sqrt(sums[k])
