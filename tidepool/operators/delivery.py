@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import single_line_payload, utf8_repaired
 from tidepool.operators.records import split_valid
 from tidepool.runtime import hadoop_path, read_written
+from tidepool.sources.objects import LineFile, ParquetFile, write_folders
 
 OK = "Ok"
 PROCESSING_FAILED = "ProcessingFailed"
@@ -182,13 +183,18 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
     extra = extra_folders or []
     with_key, without_key = split_keyed(keyed)
     folders = SYMBOL_FOLDERS + extra
-    (with_key.select("seq", "data").join(cut_by_symbol(with_key, max_bytes, extra), "seq").repartition(*folders)
-     .select(payload_line(F.col("data")).alias("line"), *folders)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{target}/data"))
-    errors = without_key.select("seq", "arrival_ts", "data", "error", *extra,
-                                          *minute_folders(F.col("arrival_ts")))
-    (errors.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "time", *extra).parquet(f"{target}/errors"))
+    lines = (with_key.select("seq", "data").join(cut_by_symbol(with_key, max_bytes, extra), "seq")
+             .select("seq", payload_line(F.col("data")).alias("line"), *folders))
+    _land_files(lines, f"{target}/data", folders, LineFile, ["line"], mode)
+    errors = without_key.select("seq", "arrival_ts", "data", "error", *extra, *minute_folders(F.col("arrival_ts")))
+    _land_files(errors, f"{target}/errors", ["date", "time", *extra], ParquetFile, ["seq", "arrival_ts", "data", "error"], mode)
+
+
+def _land_files(rows: DataFrame, path: str, folders: list[str], kind: type, columns: list[str], mode: str) -> None:
+    # Writing no rows makes the top folder, or refuses one that exists.
+    none = rows.sparkSession.createDataFrame([], rows.select(*columns, *folders).schema)
+    none.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    write_folders(rows, path, folders, "seq", kind, columns).write.format("noop").mode("overwrite").save()
 
 
 def split_keyed(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,10 +9,17 @@ number of tasks and nothing passes through the driver.
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.runtime import hadoop_path
 from tidepool.sources.store import file_system
 
 OBJECT_STATS = "object_key string, lines long, bytes long"
@@ -37,3 +44,85 @@ def write_objects(df: DataFrame, root: str, key: str = "object_key", line: str =
 
     return (df.select(F.col(key), F.col(line), F.col(order))
             .groupBy(key).applyInPandas(write_group, OBJECT_STATS))
+
+
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def folder_level(name: str, value: object) -> str:
+    """``name=value`` as Spark's partitioned tables spell it, so that the value is read back exactly."""
+    text = "" if value is None else str(value)
+    return f"{name}={_ESCAPED.sub(lambda c: f'%{ord(c[0]):02X}', text) or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+class LineFile:
+    """Rows of one text column as lines of a file."""
+    suffix = "txt"
+
+    def __init__(self, out: pa.NativeFile, schema: pa.Schema):
+        self.out = out
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        self.out.write("".join(f"{x or ''}\n" for x in rows.column(0).to_pylist()).encode())
+
+    def close(self) -> None:
+        pass
+
+
+class ParquetFile:
+    """Rows as a Parquet file."""
+    suffix = "parquet"
+
+    def __init__(self, out: pa.NativeFile, schema: pa.Schema):
+        from pyarrow import parquet
+
+        self.writer = parquet.ParquetWriter(out, schema)
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        self.writer.write_batch(rows)
+
+    def close(self) -> None:
+        self.writer.close()
+
+
+def write_folders(df: DataFrame, root: str, folders: list[str], order: str, kind: type[LineFile] | type[ParquetFile],
+                  columns: list[str]) -> DataFrame:
+    """Write ``columns`` of each folder's rows, in ``order``, as one file under ``name=value`` levels of ``root``.
+
+    For tables with about as many folders as rows. Spark's own writer moves
+    every file into place from the driver, one after the other; here each task
+    does so with its own. A file appears whole, in place of the one that an
+    earlier attempt left. Returns ``folders`` with the ``lines`` and ``bytes``
+    of their files; the files are written when it is evaluated.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            at, rows = 0, batch.select(columns)
+            for values, same in groupby(zip(*(batch.column(f).to_pylist() for f in folders))):
+                n = sum(1 for _ in same)
+                yield values, rows.slice(at, n)
+                at += n
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = file_system(root)
+        for values, parts in groupby(split(batches), lambda part: part[0]):
+            folder = "/".join([base.rstrip("/"), *map(folder_level, folders, values)])
+            files.create_dir(folder, recursive=True)
+            unfinished, file, lines = f"{folder}/.{uuid.uuid4().hex}", None, 0
+            with files.open_output_stream(unfinished) as out:
+                for _, rows in parts:
+                    file = file or kind(out, rows.schema)
+                    file.write(rows)
+                    lines += len(rows)
+                file.close()
+            size = files.get_file_info(unfinished).size
+            files.move(unfinished, f"{folder}/rows.{kind.suffix}")
+            yield pa.RecordBatch.from_pylist([dict(zip(names, (*values, lines, size)))], schema)
+
+    top, there = hadoop_path(df.sparkSession, root)
+    root = there.makeQualified(top).toString()
+    names = [*folders, "lines", "bytes"]
+    types = {**dict(df.dtypes), "lines": "bigint", "bytes": "bigint"}
+    schema = pa.schema([(n, {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}[types[n]]) for n in names])
+    placed = df.select(*folders, order, *[c for c in columns if c != order])
+    return placed.repartition(*folders).sortWithinPartitions(*folders, order).mapInArrow(run, ", ".join(f"{n} {types[n]}" for n in names))
