@@ -6,7 +6,9 @@ import time
 
 from pyspark.sql import functions as F
 
+from tests.helpers import envelopes
 from tidepool.operators import delivery
+from tidepool.plans import quotes
 
 ODD = "a/b=c %:?*'\"#\\{[]}^é\t."
 
@@ -32,3 +34,12 @@ def test_repeated_landing_replaces_its_files(spark, scratch):
         delivery.land_by_symbol(records, scratch, mode="overwrite", extra_folders=["batch"])
     assert len(glob.glob(f"{scratch}/data/**/batch=3/*", recursive=True)) == 3
     assert delivery.read_symbol_delivery(spark, scratch).count() == 4
+
+
+def test_manifest_of_many_objects(spark, scratch):
+    rows = [(i, 0, i, '{"TICKER_SYMBOL":"S%d"}' % i) for i in range(2000)]  # made-up quotes
+    envelopes(spark, rows).write.parquet(f"{scratch}/quote_records.parquet")
+    began = time.monotonic()
+    got = quotes.delivery_manifest(spark, scratch, out=f"{scratch}/out").collect()
+    assert time.monotonic() - began < 40
+    assert {(r.symbol, r.lines, r.bytes) for r in got} == {(f"S{i}", 1, len(p) + 1) for i, _, _, p in rows} and len(got) == 2000
