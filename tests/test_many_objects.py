@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import envelopes
 from tidepool.operators import delivery
 from tidepool.plans import quotes
+from tidepool.streaming import jobs
 
 ODD = "a/b=c %:?*'\"#\\{[]}^é\t."
 
@@ -43,3 +44,12 @@ def test_manifest_of_many_objects(spark, scratch):
     got = quotes.delivery_manifest(spark, scratch, out=f"{scratch}/out").collect()
     assert time.monotonic() - began < 40
     assert {(r.symbol, r.lines, r.bytes) for r in got} == {(f"S{i}", 1, len(p) + 1) for i, _, _, p in rows} and len(got) == 2000
+
+
+def test_stream_of_many_objects(spark, scratch):
+    rows = [(i, 0, i, '{"TICKER_SYMBOL":"S%d"}' % i) for i in range(2000)]  # made-up quotes
+    envelopes(spark, rows).write.parquet(f"{scratch}/in")
+    began = time.monotonic()
+    jobs.deliver_by_symbol(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert time.monotonic() - began < 40
+    assert delivery.read_symbol_delivery(spark, f"{scratch}/out").select("symbol").distinct().count() == 2000
