@@ -199,3 +199,19 @@ def test_a_ticker_that_is_never_idle_keeps_little_state(spark, scratch):
     assert session.trade_count == 1800 and session.line == "".join("$" + trade(tid=i) for i in range(0, 7200, 4))
     state = [op for p in query.recentProgress for op in p["stateOperators"]]
     assert max(op["numRowsTotal"] for op in state) <= 2
+
+
+def test_session_texts_are_not_cached(spark, scratch, monkeypatch):
+    cached, write = [], jobs.write_rolling_text
+
+    def noted(lines, *args, **kwargs):
+        cached.append(lines.storageLevel.useMemory)
+        write(lines, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "write_rolling_text", noted)
+    envelopes(spark, [(1, 0, 0, trade()), (2, 0, 5, trade()), (3, 0, 5000, trade("B"))]).write.parquet(f"{scratch}/in")
+    jobs.sessions_to_text(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert cached and not any(cached)
+    (session,) = streams.read_sessions(spark, f"{scratch}/out").collect()
+    (line,) = spark.read.text(f"{scratch}/out/lines").collect()
+    assert line.value == session.line and session.trade_count == 2
