@@ -46,6 +46,14 @@ def test_manifest_of_many_objects(spark, scratch):
     assert {(r.symbol, r.lines, r.bytes) for r in got} == {(f"S{i}", 1, len(p) + 1) for i, _, _, p in rows} and len(got) == 2000
 
 
+def test_manifest_and_files_are_the_work_of_many_tasks(spark, scratch):
+    delivery.land_by_symbol(keyed(spark, [f"S{i}" for i in range(200)]), scratch)
+    assert len(glob.glob(f"{scratch}/landed/data/*.parquet")) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = delivery.symbol_manifest(spark, scratch).collect()
+    assert sorted((r.symbol, r.object_ts.minute, r.lines, r.bytes) for r in listed) == sorted(
+        (f"S{i}", i % 60, 1, len(f"line {i}\n")) for i in range(200))
+
+
 def test_stream_of_many_objects(spark, scratch):
     rows = [(i, 0, i, '{"TICKER_SYMBOL":"S%d"}' % i) for i in range(2000)]  # made-up quotes
     envelopes(spark, rows).write.parquet(f"{scratch}/in")

@@ -178,23 +178,30 @@ def land_by_symbol(keyed: DataFrame, target: str, max_bytes: int = 64 * 1024 * 1
 
     Records with a non-empty symbol land as lines under
     ``data/date=…/time=…/symbol=…/object=…/``, one file per object; the others land
-    intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``.
+    intact (envelope fields and raw bytes) under ``errors/date=…/time=…/``. The
+    files of both are listed under ``landed/``.
     """
     extra = extra_folders or []
     with_key, without_key = split_keyed(keyed)
     folders = SYMBOL_FOLDERS + extra
     lines = (with_key.select("seq", "data").join(cut_by_symbol(with_key, max_bytes, extra), "seq")
-             .select("seq", payload_line(F.col("data")).alias("line"), *folders))
-    _land_files(lines, f"{target}/data", folders, LineFile, ["line"], mode)
+             .select("seq", payload_line(F.col("data")).alias("line"), *folders, "object_ts"))
+    _land_files(lines, target, "data", folders, LineFile, ["line"], mode, ["object_ts"])
     errors = without_key.select("seq", "arrival_ts", "data", "error", *extra, *minute_folders(F.col("arrival_ts")))
-    _land_files(errors, f"{target}/errors", ["date", "time", *extra], ParquetFile, ["seq", "arrival_ts", "data", "error"], mode)
+    _land_files(errors, target, "errors", ["date", "time", *extra], ParquetFile, ["seq", "arrival_ts", "data", "error"], mode)
 
 
-def _land_files(rows: DataFrame, path: str, folders: list[str], kind: type, columns: list[str], mode: str) -> None:
+def _land_files(rows: DataFrame, target: str, name: str, folders: list[str], kind: type, columns: list[str], mode: str,
+                noted: list[str] | None = None) -> None:
     # Writing no rows makes the top folder, or refuses one that exists.
     none = rows.sparkSession.createDataFrame([], rows.select(*columns, *folders).schema)
-    none.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
-    write_folders(rows, path, folders, "seq", kind, columns).write.format("noop").mode("overwrite").save()
+    none.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(f"{target}/{name}")
+    write_folders(rows, f"{target}/{name}", folders, "seq", kind, columns, noted).write.mode("append").parquet(f"{target}/landed/{name}")
+
+
+def _landed_files(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The list of files that :func:`land_by_symbol` keeps, with their folders, lines and bytes."""
+    return spark.read.parquet(f"{target}/landed/{name}")
 
 
 def split_keyed(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -203,16 +210,9 @@ def split_keyed(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_valid(keyed.withColumn("_has_key", has_key), "partition-keys", "_has_key")
 
 
-def symbol_manifest(keyed: DataFrame, target: str, max_bytes: int) -> DataFrame:
-    """One row per object that :func:`land_by_symbol` landed from ``keyed``, with its lines and file size.
-
-    Lines and sizes are those of the files; the oldest arrival comes from the cut.
-    """
-    cut = (cut_by_symbol(split_keyed(keyed)[0], max_bytes, []).groupBy(*SYMBOL_FOLDERS)
-           .agg(F.min("object_ts").alias("object_ts")))
-    files = read_landed_text(keyed.sparkSession, f"{target}/data", SYMBOL_FOLDERS).withColumn("object", F.col("object").cast("int"))
-    sizes = files.groupBy(*SYMBOL_FOLDERS).agg(F.count("*").alias("lines"), F.max("file_size").alias("bytes"))
-    return sizes.join(cut, SYMBOL_FOLDERS).select(
+def symbol_manifest(spark: SparkSession, target: str) -> DataFrame:
+    """One row per object that :func:`land_by_symbol` landed, with its oldest arrival, lines and file size."""
+    return _landed_files(spark, target, "data").select(
         "date", "time", "symbol", F.col("object").alias("object_no"), "object_ts", "lines", "bytes")
 
 

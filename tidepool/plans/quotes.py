@@ -103,9 +103,9 @@ def delivery_manifest(spark: SparkSession, data_dir: str, max_bytes: int = 64 *
     keyed = extract_partition_keys(spark, data_dir).persist()
     try:
         delivery.land_by_symbol(keyed, target, max_bytes)
-        delivery.symbol_manifest(keyed, target, max_bytes).write.parquet(f"{target}/manifest")
     finally:
         keyed.unpersist()
+    delivery.symbol_manifest(spark, target).write.parquet(f"{target}/manifest")
     return spark.read.parquet(f"{target}/manifest")
 
 

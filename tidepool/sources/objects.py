@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -69,6 +69,7 @@ class LineFile:
         pass
 
 
+
 class ParquetFile:
     """Rows as a Parquet file."""
     suffix = "parquet"
@@ -85,28 +86,44 @@ class ParquetFile:
         self.writer.close()
 
 
+
+_ARROW = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+
+
+def _folder(base: str, names: list[str], values: Iterable) -> str:
+    return "/".join([base.rstrip("/"), *map(folder_level, names, values)])
+
+
+def _qualified(df: DataFrame, root: str) -> str:
+    top, there = hadoop_path(df.sparkSession, root)
+    return there.makeQualified(top).toString()
+
+
 def write_folders(df: DataFrame, root: str, folders: list[str], order: str, kind: type[LineFile] | type[ParquetFile],
-                  columns: list[str]) -> DataFrame:
+                  columns: list[str], noted: list[str] | None = None) -> DataFrame:
     """Write ``columns`` of each folder's rows, in ``order``, as one file under ``name=value`` levels of ``root``.
 
     For tables with about as many folders as rows. Spark's own writer moves
     every file into place from the driver, one after the other; here each task
     does so with its own. A file appears whole, in place of the one that an
-    earlier attempt left. Returns ``folders`` with the ``lines`` and ``bytes``
-    of their files; the files are written when it is evaluated.
+    earlier attempt left. Returns ``folders``, and the ``noted`` columns that
+    are the same for all rows of a folder, with the ``lines`` and ``bytes`` of
+    their files; the files are written when it is evaluated.
     """
+    keys = [*folders, *(noted or [])]
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
             at, rows = 0, batch.select(columns)
-            for values, same in groupby(zip(*(batch.column(f).to_pylist() for f in folders))):
+            for values, same in groupby(zip(*(batch.column(k).to_pylist() for k in keys))):
                 n = sum(1 for _ in same)
                 yield values, rows.slice(at, n)
                 at += n
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         files, base = file_system(root)
         for values, parts in groupby(split(batches), lambda part: part[0]):
-            folder = "/".join([base.rstrip("/"), *map(folder_level, folders, values)])
+            folder = _folder(base, folders, values)
             files.create_dir(folder, recursive=True)
             unfinished, file, lines = f"{folder}/.{uuid.uuid4().hex}", None, 0
             with files.open_output_stream(unfinished) as out:
@@ -117,12 +134,18 @@ def write_folders(df: DataFrame, root: str, folders: list[str], order: str, kind
                 file.close()
             size = files.get_file_info(unfinished).size
             files.move(unfinished, f"{folder}/rows.{kind.suffix}")
-            yield pa.RecordBatch.from_pylist([dict(zip(names, (*values, lines, size)))], schema)
+            yield *values, lines, size
 
-    top, there = hadoop_path(df.sparkSession, root)
-    root = there.makeQualified(top).toString()
-    names = [*folders, "lines", "bytes"]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for written in batched(write(batches), 1000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*written), schema.types)], schema=schema)
+
+    root = _qualified(df, root)
+    names = [*keys, "lines", "bytes"]
     types = {**dict(df.dtypes), "lines": "bigint", "bytes": "bigint"}
-    schema = pa.schema([(n, {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}[types[n]]) for n in names])
-    placed = df.select(*folders, order, *[c for c in columns if c != order])
-    return placed.repartition(*folders).sortWithinPartitions(*folders, order).mapInArrow(run, ", ".join(f"{n} {types[n]}" for n in names))
+    schema = pa.schema([(n, _ARROW[types[n]]) for n in names])
+    placed = df.select(*keys, order, *[c for c in columns if c != order])
+    # Files take the time here, not bytes, by which adaptive execution would gather the rows into few tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (placed.repartition(tasks, *folders).sortWithinPartitions(*folders, order)
+            .mapInArrow(run, ", ".join(f"{n} {types[n]}" for n in names)))
