@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -61,3 +62,16 @@ def test_stream_of_many_objects(spark, scratch):
     jobs.deliver_by_symbol(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
     assert time.monotonic() - began < 40
     assert delivery.read_symbol_delivery(spark, f"{scratch}/out").select("symbol").distinct().count() == 2000
+
+
+def test_only_listed_files_are_read_back(spark, scratch):
+    rows = [(i, 0, i, '{"TICKER_SYMBOL":"S%d"}' % (i % 3)) for i in range(9)] + [(9, 0, 9, "no quote")]  # made-up quotes
+    envelopes(spark, rows).write.parquet(f"{scratch}/in")
+    jobs.deliver_by_symbol(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    (landed,) = glob.glob(f"{scratch}/out/data/**/symbol=S0/**/rows.txt", recursive=True)
+    left = os.path.dirname(landed.replace("symbol=S0", "symbol=S9"))  # as a task that failed may leave it
+    os.makedirs(left)
+    with open(f"{left}/rows.txt", "w") as out:
+        out.write("left over\n")
+    back = delivery.read_symbol_delivery(spark, f"{scratch}/out").collect()
+    assert sorted(r.payload for r in back) == sorted(p for *_, p in rows)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import single_line_payload, utf8_repaired
 from tidepool.operators.records import split_valid
-from tidepool.runtime import hadoop_path, read_written
-from tidepool.sources.objects import LineFile, ParquetFile, write_folders
+from tidepool.runtime import hadoop_path
+from tidepool.sources.objects import LineFile, ParquetFile, read_folders, write_folders
 
 OK = "Ok"
 PROCESSING_FAILED = "ProcessingFailed"
@@ -218,9 +218,13 @@ def symbol_manifest(spark: SparkSession, target: str) -> DataFrame:
 
 def read_symbol_delivery(spark: SparkSession, target: str) -> DataFrame:
     """Landed symbol delivery read back: kind, date, time, symbol and payload text."""
-    data = read_landed_text(spark, f"{target}/data", ["date", "time", "symbol"]).select(
-        F.lit("data").alias("kind"), "date", "time", "symbol", F.col("value").alias("payload"))
-    errors = read_written(spark, f"{target}/errors", "data binary, date string, time string").select(
+    def rows(name: str, kind: type, columns: str, keep: list[str]) -> DataFrame:
+        listed = _landed_files(spark, target, name).drop("object_ts", "lines")
+        return read_folders(listed, f"{target}/{name}", [c for c in listed.columns if c != "bytes"], kind, columns, keep)
+
+    data = rows("data", LineFile, "payload string", ["date", "time", "symbol"]).select(
+        F.lit("data").alias("kind"), "date", "time", "symbol", "payload")
+    errors = rows("errors", ParquetFile, "data binary", ["date", "time"]).select(
         F.lit("error").alias("kind"), "date", "time",
         F.lit(None).cast("string").alias("symbol"), utf8_repaired(F.col("data")).alias("payload"))
     return data.unionByName(errors)

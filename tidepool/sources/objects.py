@@ -9,6 +9,7 @@ number of tasks and nothing passes through the driver.
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.runtime import hadoop_path
 from tidepool.sources.store import file_system
@@ -68,6 +70,11 @@ class LineFile:
     def close(self) -> None:
         pass
 
+    @staticmethod
+    def read(file: pa.NativeFile, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        whole = io.BufferedReader(file, 1 << 16)
+        while lines := whole.readlines(8 << 20):
+            yield pa.RecordBatch.from_arrays([pa.array([x.removesuffix(b"\n") for x in lines], pa.binary()).cast(pa.string())], columns)
 
 
 class ParquetFile:
@@ -85,6 +92,11 @@ class ParquetFile:
     def close(self) -> None:
         self.writer.close()
 
+    @staticmethod
+    def read(file: pa.NativeFile, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import parquet
+
+        yield from parquet.ParquetFile(file).iter_batches(columns=columns)
 
 
 _ARROW = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
@@ -149,3 +161,38 @@ def write_folders(df: DataFrame, root: str, folders: list[str], order: str, kind
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (placed.repartition(tasks, *folders).sortWithinPartitions(*folders, order)
             .mapInArrow(run, ", ".join(f"{n} {types[n]}" for n in names)))
+
+
+def read_folders(listed: DataFrame, root: str, folders: list[str], kind: type[LineFile] | type[ParquetFile], columns: str,
+                 keep: list[str]) -> DataFrame:
+    """The rows of the files that :func:`write_folders` put under ``root``, with the ``keep`` levels of their folders.
+
+    ``listed`` is what it returned. Tasks open the files named there, so nobody
+    has to look through all folders first. ``columns`` gives the rows' types.
+    """
+    fields = StructType.fromDDL(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = file_system(root)
+        gathered, size = [], 0
+        for place in (row for batch in batches for row in batch.to_pylist()):
+            with files.open_input_file(f"{_folder(base, folders, map(place.get, folders))}/rows.{kind.suffix}") as file:
+                for rows in kind.read(file, fields.names):
+                    levels = [pa.repeat(pa.scalar(place[k], _ARROW[types[k]]), len(rows)) for k in keep]
+                    gathered.append(pa.RecordBatch.from_arrays([*levels, *rows.columns], schema=schema))
+                    size += rows.nbytes
+                    if size > 8 << 20 or len(gathered) == 1000:
+                        yield from pa.Table.from_batches(gathered).combine_chunks().to_batches()
+                        gathered, size = [], 0
+        if gathered:
+            yield from pa.Table.from_batches(gathered).combine_chunks().to_batches()
+
+    root = _qualified(listed, root)
+    types = {**dict(listed.dtypes), **{f.name: f.dataType.simpleString() for f in fields}}
+    names = [*keep, *fields.names]
+    schema = pa.schema([(n, _ARROW[types[n]]) for n in names])
+    # A file that was written again is listed again.
+    once = listed.groupBy(*folders).agg(F.max("bytes").alias("bytes"))
+    files, size = once.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    tasks = max(1, files // 2000, size // (64 << 20), min(files // 50, listed.sparkSession.sparkContext.defaultParallelism))
+    return once.select(*folders).repartition(tasks, *folders).mapInArrow(run, ", ".join(f"{n} {types[n]}" for n in names))
