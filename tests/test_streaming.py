@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -111,6 +112,16 @@ def test_rolling_text_respects_record_limit(spark, tiny, scratch):
     assert back.count() == lines.count()
 
 
+def test_long_lines_of_an_hour_are_not_gathered_in_one_task(spark, scratch):
+    at = F.timestamp_seconds(F.lit(1709542800))
+    size = F.when(F.col("id") % 2 == 0, jobs.LONG_LINE + F.col("id")).otherwise(F.col("id")).cast("int")
+    lines = spark.range(0, 8, 1, 4).select(F.repeat(F.lit("x"), size).alias("line"), at.alias("at"))
+    jobs.write_rolling_text(lines, f"{scratch}/text", F.col("at"))
+    sizes = [[r.n for r in spark.read.text(f).select(F.length("value").alias("n")).collect()]
+             for f in glob.glob(f"{scratch}/text/hour=*/part-*")]
+    assert sorted(map(sorted, sizes)) == [[1, 3, 5, 7], *([jobs.LONG_LINE + i] for i in (0, 2, 4, 6))]
+
+
 def test_stream_path_names_one_table():
     assert stream_path("/data/", "trade_records") == "/data/trade_records.parque[t]"
 
