@@ -153,6 +153,21 @@ def test_sketches_recover_what_differs(spark):
     assert got == {k: len(a) + len(b) for k, a, b in sets}
 
 
+def test_digests_are_read_once_for_all_attempts(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<long>")
+    def digests(pair):
+        read.add(1)
+        rng = random.Random(pair)
+        return [rng.getrandbits(62) for _ in range(3 * pair)]
+
+    pairs = spark.range(40).select(F.col("id").alias("pair"), digests("id").alias("ours"), F.array().cast("array<long>").alias("theirs"))
+    got = {r.pair: r.differing for r in fingerprints.differing_paragraphs(pairs).collect()}
+    assert got == {k: 3 * k for k in range(1, 40)}  # pairs of more than 24 digests need a second attempt
+    assert read.value == 40
+
+
 def test_edited_texts_take_the_start_of_the_next(docs, texts):
     order = [t or "" for t in reversed(texts)]
     want = {}

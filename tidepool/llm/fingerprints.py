op2_fingerprints: partition paragraph digests once for all attempts

Symptom: Comparing versions of documents shuffled about four times the size of its input.
Evidence: Every attempt at peeling the sketches shuffled the digests of all pairs again, to pick out the few pairs that were still open, and the last join carried a digest column of which only the length is used.
Fix: The digests are partitioned by pair once and kept on the executors' disks, so later attempts shuffle only the names of open pairs. The last join carries the length instead of the digests.
Effect: at 0.6 GB of input CPU 1472 -> 1194 s, shuffle 1.48 -> 1.34 GB, spill 0.88 -> 0.00 GB, read 3.13 -> 3.71 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 3458 -> 1018 MB; at 6 GB of input CPU 8678 -> 8291 s, shuffle 24.44 -> 13.58 GB, spill 54.11 -> 0.00 GB, read 25.36 -> 31.14 GB, longest task 70 -> 110 s, peak JVM execution memory of a task 9915 -> 2521 MB; with hot keys, at 0.6 GB of input CPU 728 -> 724 s, shuffle 0.47 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.20 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1898 -> 967 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,18 +96,24 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
 
     The first attempt has the size of a document's own sketch. Pairs that are
     not peeled go on with sketches for as many differences as they could have,
-    then with ever larger ones.
+    then with ever larger ones. The digests are partitioned by ``pair`` once and
+    kept on the executors' disks, so that only the names of failed pairs are
+    shuffled for the next attempt.
     """
-    done, open_, attempt = [], pairs, 0
-    while True:
-        room = F.greatest(F.lit(CELLS), F.ceil((F.size("ours") + F.size("theirs")) / 2)) * 2 ** max(0, attempt - 1)
-        tried = stored(peel(open_.repartition("pair"), F.lit(CELLS) if not attempt else room, attempt), "peeled")
-        done.append(tried.where("not left").select("pair", "differing"))
-        failed = tried.where("left").select("pair")
-        if failed.isEmpty():
-            return reduce(DataFrame.union, done)
-        open_ = open_.join(failed, "pair", "left_semi")
-        attempt += 1
+    placed = pairs.select("pair", "ours", "theirs").repartition("pair").persist(StorageLevel.DISK_ONLY)
+    done, open_, attempt = [], placed, 0
+    try:
+        while True:
+            room = F.greatest(F.lit(CELLS), F.ceil((F.size("ours") + F.size("theirs")) / 2)) * 2 ** max(0, attempt - 1)
+            tried = stored(peel(open_, F.lit(CELLS) if not attempt else room, attempt), "peeled")
+            done.append(tried.where("not left").select("pair", "differing"))
+            failed = tried.where("left").select("pair")
+            if failed.isEmpty():
+                return reduce(DataFrame.union, done)
+            open_ = placed.join(failed, "pair", "left_semi")
+            attempt += 1
+    finally:
+        placed.unpersist()
 
 
 def one_before(docs: DataFrame) -> DataFrame:
@@ -159,13 +166,14 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     found = differing_paragraphs(pairs).groupBy(F.floor(F.col("pair") / 2).alias("at")).agg(
         *[F.max(F.when(F.col("pair") % 2 == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)])
 
-    def likeness(other: str, differing: str) -> Column:
-        total, d = F.size("own") + F.size(other), F.coalesce(differing, F.lit(0))
+    def likeness(other: Column, differing: str) -> Column:
+        total, d = F.size("own") + other, F.coalesce(differing, F.lit(0))
         return F.when(total == 0, 1.0).otherwise((total - d) / (total + d))
 
+    made = made.withColumn("next", F.size("next"))  # its digests are no longer needed
     return made.join(found, "at", "left").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", sketch_text(F.col("own")).alias("fingerprint"),
-        sketch_text(F.col("changed")).alias("edited_fingerprint"), likeness("changed", "d0").alias("near_edited"), likeness("next", "d1").alias("near_next"))
+        sketch_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.size("changed"), "d0").alias("near_edited"), likeness(F.col("next"), "d1").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
