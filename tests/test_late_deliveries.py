@@ -9,7 +9,8 @@ from tidepool.operators.trips import decode_trips
 from tidepool.runtime import read_table
 from tests.helpers import envelopes
 from tidepool.streaming import jobs
-from tidepool.streaming.ledger import Ledger, Stretch, merged
+from tidepool.streaming.ledger import Ledger, Stretch, each_record_once, merged
+from tidepool.streaming.sources import read_record_stream
 
 
 def deliver_by_shard(spark, tiny, table, scratch, job):
@@ -80,3 +81,18 @@ def test_the_ledger_stays_small():
         assert len(taken) <= 4 * 16
     for batch, (shard, at) in enumerate(starts):  # every stretch still names its micro-batch
         assert any(s.shard_id == shard and s.first <= at and at + 60 <= s.last and batch in s.batches for s in taken)
+
+
+def test_a_stream_is_read_once(spark, scratch):
+    read, taken = spark.sparkContext.accumulator(0), []
+
+    @F.udf("bigint")
+    def counted(seq):
+        read.add(1)
+        return seq
+
+    for seqs in ([1, 2, 2, 5], [5, 3, 6]):  # copies within a delivery and of an earlier one, and a late record
+        envelopes(spark, [(s, 0, s, b"x") for s in seqs]).write.mode("append").parquet(f"{scratch}/in")
+        stream = read_record_stream(spark, f"{scratch}/in").withColumn("seq", counted("seq"))
+        jobs.run(each_record_once(stream, f"{scratch}/ck", lambda records, batch_id: taken.append(sorted(r.seq for r in records.collect()))))
+    assert taken == [[1, 2, 5], [3, 6]] and read.value == 7

@@ -48,3 +48,11 @@ def test_repeated_and_late_micro_batches(spark, scratch):
     buffers.close_all(spark)
     buffers.add(rows(132, 190), 3)
     assert calls == {0: [[1]], 1: [[61, 62], [61, 62]], 2: [[2], [130, 131]], 3: [[132]]}
+
+
+def test_new_records_are_not_read_back(spark, scratch):
+    read = []
+    buffers = OpenBuffers(scratch, lambda records, batch_id: read.append([f.split("/")[-2] for f in records.inputFiles()]))
+    for batch_id, seq in enumerate((1, 2, 200)):
+        buffers.add(envelopes(spark, [(seq, 0, seq, b"x")]).coalesce(1), batch_id)
+    assert read == [[], ["batch=0"], ["batch=0", "batch=1"]]

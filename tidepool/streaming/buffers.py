@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidepool.schemas import ENVELOPE
+from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from tidepool.streaming.progress import keep_state, state_before
 from tidepool.streaming.shard_clock import follow_shards, slowest
 
@@ -43,7 +43,9 @@ class OpenBuffers:
         before = next(iter(state_before(spark, f"{self.path}/left-off", _LEFT_OFF, batch_id)), None)
         first, since = (before.first_open, before.passed) if before else (batch_id, 0)
         passed = since if at is None else max(since, round(at.timestamp() * 1_000_000))
-        waiting = self._waiting(spark, first, batch_id)
+        waiting = _with_ends(records.select(*ENVELOPE_COLUMNS, F.lit(int(batch_id)).cast("bigint").alias("batch")))
+        if first < batch_id:
+            waiting = self._waiting(spark, first, batch_id - 1).unionByName(waiting)
         due = (F.col("ends") <= passed) & ((F.col("ends") > since) | (F.col("batch") == batch_id))
         self.land(waiting.where(F.coalesce(due, F.col("batch") == batch_id)).drop("ends", "batch"), batch_id)
         open_ = waiting.where(F.col("ends") > passed).agg(F.min("batch")).first()[0]
@@ -59,5 +61,8 @@ class OpenBuffers:
     def _waiting(self, spark: SparkSession, first: int, last: int) -> DataFrame:
         """The records of some micro-batches, with their ``batch`` and the end of their minute."""
         files = [f"{self.path}/waiting/batch={k}" for k in range(first, last + 1)]
-        rows = spark.read.schema(StructType([*ENVELOPE, StructField("batch", LongType())])).option("basePath", f"{self.path}/waiting").parquet(*files)
-        return rows.withColumn("ends", (F.floor(F.unix_micros("arrival_ts") / MINUTE) + 1) * MINUTE)
+        return _with_ends(spark.read.schema(StructType([*ENVELOPE, StructField("batch", LongType())])).option("basePath", f"{self.path}/waiting").parquet(*files))
+
+
+def _with_ends(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ends", (F.floor(F.unix_micros("arrival_ts") / MINUTE) + 1) * MINUTE)
